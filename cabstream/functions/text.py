@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIME_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+INTEGER_RE = r"\A[+-]?[0-9]+\z"
+DECIMAL_RE = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIME_RE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 _TWO32 = 4294967296
 _TWO31 = 2147483648
@@ -34,7 +34,7 @@ def split_keep_inner(s, sep: str) -> Column:
     """
     s = _c(s)
     esc = "\\" + sep if sep in ".|*+?()[]{}^$\\" else sep
-    stripped = F.regexp_replace(s, esc + "+$", "")
+    stripped = F.regexp_replace(s, esc + r"+\z", "")
     return (F.when(s == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, esc, -1)))
@@ -109,26 +109,10 @@ def format_float(x) -> Column:
     """Shortest decimal that reads back to the same float, with a digit after the point.
 
     Spark renders floats with the JDK's shortest-digit algorithm; values it writes
-    in scientific notation (below 1e-3 or from 1e7) are expanded to plain digits.
-    NaN stays ``NaN``.
+    in scientific notation (below 1e-3 or from 1e7) are expanded to plain digits
+    through an exact decimal.  NaN stays ``NaN``.
     """
     s = _c(x).cast("float").cast("string")
-    return F.when(~s.contains("E"), s).otherwise(_expand_exponent(s))
-
-
-def _expand_exponent(s: Column) -> Column:
-    """Write ``d.dddE±n`` in positional form (only reached for very small or large floats)."""
-    mant = F.split(s, "E").getItem(0)
-    exp = F.split(s, "E").getItem(1).cast("int")
-    neg = mant.startswith("-")
-    digits = F.regexp_replace(F.regexp_replace(mant, "-", ""), r"\.", "")
-    # position of the decimal point after shifting: 1 + exp
-    point = F.lit(1) + exp
-    whole = F.when(point <= 0, F.lit("0")).otherwise(
-        F.rpad(digits, F.greatest(point, F.length(digits)).cast("int"), "0").substr(F.lit(1), point))
-    frac_src = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), (-point).cast("int")), digits)) \
-        .otherwise(F.when(F.length(digits) > point, digits.substr(point + 1, F.lit(1000)))
-                   .otherwise(F.lit("")))
-    frac = F.regexp_replace(frac_src, "0+$", "")
-    body = F.concat(whole, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
-    return F.when(neg, F.concat(F.lit("-"), body)).otherwise(body)
+    digits = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"0+\z", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.when(~s.contains("E"), s).otherwise(F.coalesce(plain, s))
