@@ -85,13 +85,26 @@ def is_decimal(s) -> Column:
 
 
 def parse_utc_time(s) -> Column:
-    """Parse a zero-padded ``yyyy-MM-dd HH:mm:ss`` UTC time; null unless it is a real time."""
+    """Parse a zero-padded ``yyyy-MM-dd HH:mm:ss`` UTC time; null unless it is a real time.
+
+    The layout is checked once by regex; the parts then sit at fixed positions.
+    """
     s = _c(s)
-    part = lambda i: F.regexp_extract(s, TIME_RE, i).cast("int")
-    ok = s.rlike(TIME_RE)
-    ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5),
-                              part(6).cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(F.coalesce(ok, F.lit(False)), ts)
+    part = lambda pos, n: F.substring(s, pos, n).cast("int")
+    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                              F.substring(s, 18, 2).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(F.coalesce(s.rlike(TIME_RE), F.lit(False)), ts)
+
+
+def computed_once(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    Filters are pushed below projections by inlining their expressions, so an
+    expensive value (a split line) referenced by many checks would be recomputed
+    for each.  A one-element ``explode`` is a boundary the optimizer does not
+    inline through; it keeps whole-stage code generation.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
 def format_utc_time(ts) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstream.functions.text import is_integer, split_keep_inner
+from cabstream.functions.text import computed_once, is_integer, split_keep_inner
 
 
 def parse_action_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -16,11 +16,11 @@ def parse_action_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     are ordinary characters.  A line is valid with at least two tokens and an
     integer user id.
     """
-    tokens = split_keep_inner(F.col("line"), " ")
+    tagged = computed_once(log, "__tok", split_keep_inner(F.col("line"), " "))
+    tokens = F.col("__tok")
     valid = F.coalesce((F.size(tokens) >= 2) & is_integer(F.get(tokens, 0)), F.lit(False))
-    tagged = log.withColumn("__tok", tokens).withColumn("__valid", valid)
-    good = tagged.filter("__valid").select(
+    good = tagged.filter(valid).select(
         "seq", "logged_at", F.get("__tok", 0).try_cast("bigint").alias("user_id"),
         F.get("__tok", 1).alias("action"))
-    bad = tagged.filter(~F.col("__valid")).select("seq", "line")
+    bad = tagged.filter(~valid).select("seq", "line")
     return good, bad

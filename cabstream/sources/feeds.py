@@ -18,10 +18,10 @@ streams through whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstream.functions.text import is_decimal, is_integer, parse_utc_time, split_keep_inner
+from cabstream.functions.text import computed_once, is_decimal, is_integer, parse_utc_time, split_keep_inner
 
 RIDE_FIELDS = 11
 FARE_FIELDS = 8
@@ -39,9 +39,13 @@ def _float_or_zero(s: Column, allow_nan: bool) -> tuple[Column, Column]:
     return F.coalesce(ok, F.lit(False)), val
 
 
-def ride_fields(line: Column) -> tuple[Column, dict[str, Column]]:
-    """(valid, parsed columns) for a ride line column."""
-    f = F.split(line, ",", -1)
+def ride_split(line: Column) -> Column:
+    """A ride line's fields: every comma separates, empty fields are kept."""
+    return F.split(line, ",", -1)
+
+
+def ride_fields(f: Column) -> tuple[Column, dict[str, Column]]:
+    """(valid, parsed columns) for the split fields of a ride line."""
     g = lambda i: _field(f, i)
     tag = g(1)
     t1, t2 = parse_utc_time(g(2)), parse_utc_time(g(3))
@@ -66,9 +70,13 @@ def ride_fields(line: Column) -> tuple[Column, dict[str, Column]]:
     return F.coalesce(valid, F.lit(False)), cols
 
 
-def fare_fields(line: Column) -> tuple[Column, dict[str, Column]]:
-    """(valid, parsed columns) for a fare line column."""
-    f = split_keep_inner(line, ",")
+def fare_split(line: Column) -> Column:
+    """A fare line's fields: trailing empty fields are dropped."""
+    return split_keep_inner(line, ",")
+
+
+def fare_fields(f: Column) -> tuple[Column, dict[str, Column]]:
+    """(valid, parsed columns) for the split fields of a fare line."""
     g = lambda i: _field(f, i)
     t = parse_utc_time(g(3))
     tip_ok, tip = _float_or_zero(g(5), False)
@@ -88,44 +96,46 @@ def fare_fields(line: Column) -> tuple[Column, dict[str, Column]]:
     return F.coalesce(valid, F.lit(False)), cols
 
 
-def _split(lines: DataFrame, parser, id_cols: list[str], text_col: str) -> tuple[DataFrame, DataFrame]:
-    valid, cols = parser(F.col(text_col))
-    tagged = lines.withColumn("__valid", valid)
-    good = tagged.filter("__valid").select(*id_cols, *[c.alias(n) for n, c in cols.items()])
-    bad = tagged.filter(~F.col("__valid")).select(*id_cols, text_col)
+def _split(lines: DataFrame, splitter, parser, id_cols: list[str],
+           text_col: str) -> tuple[DataFrame, DataFrame]:
+    tagged = computed_once(lines, "__f", splitter(F.col(text_col)))
+    valid, cols = parser(F.col("__f"))
+    good = tagged.filter(valid).select(*id_cols, *[c.alias(n) for n, c in cols.items()])
+    bad = tagged.filter(~valid).select(*id_cols, text_col)
     return good, bad
 
 
 def parse_ride_lines(lines: DataFrame, text_col: str = "line",
                      id_cols: tuple[str, ...] = ("file", "line_no")) -> tuple[DataFrame, DataFrame]:
     """(rides, quarantine) from a DataFrame of raw ride lines."""
-    return _split(lines, ride_fields, list(id_cols), text_col)
+    return _split(lines, ride_split, ride_fields, list(id_cols), text_col)
 
 
 def parse_fare_lines(lines: DataFrame, text_col: str = "line",
                      id_cols: tuple[str, ...] = ("file", "line_no")) -> tuple[DataFrame, DataFrame]:
     """(fares, quarantine) from a DataFrame of raw fare lines."""
-    return _split(lines, fare_fields, list(id_cols), text_col)
+    return _split(lines, fare_split, fare_fields, list(id_cols), text_col)
 
 
 def first_by_position(parsed: DataFrame, keys: list[str], position: list[str]) -> DataFrame:
     """Keep, per key, the row that comes first by ``position`` (such as file, line_no).
 
-    ``min`` over a struct led by the position merges partially on the map side,
-    so repeated keys never gather in one task.
+    Repeats of a key are rare and small, so a partial aggregate would not shrink
+    the shuffle; one hash exchange on the key and a sort within it pick the row.
     """
-    others = [c for c in parsed.columns if c not in keys and c not in position]
-    best = F.min(F.struct(*[F.col(c) for c in position], *[F.col(c) for c in others])).alias("__b")
-    return parsed.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__b.{c}").alias(c)
-                                                          for c in position + others])
+    w = Window.partitionBy(*keys).orderBy(*position)
+    return parsed.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def validation_counts(feed_lines: DataFrame) -> DataFrame:
     """Per file: lines, lines its parser accepts, and the rest."""
-    ride_ok, _ = ride_fields(F.col("line"))
-    fare_ok, _ = fare_fields(F.col("line"))
+    fields = F.when(F.col("feed") == "rides", ride_split(F.col("line"))) \
+        .when(F.col("feed") == "fares", fare_split(F.col("line")))
+    tagged = computed_once(feed_lines.select("feed", "file", "line"), "__f", fields)
+    ride_ok, _ = ride_fields(F.col("__f"))
+    fare_ok, _ = fare_fields(F.col("__f"))
     ok = F.when(F.col("feed") == "rides", ride_ok).when(F.col("feed") == "fares", fare_ok) \
         .otherwise(F.lit(False))
-    return (feed_lines.groupBy("feed", "file")
+    return (tagged.groupBy("feed", "file")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(ok).alias("valid"))
             .withColumn("invalid", F.col("lines") - F.col("valid")))
