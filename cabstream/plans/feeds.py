@@ -78,3 +78,18 @@ def rides_with_fares_from_files(spark: SparkSession, folder: str) -> DataFrame:
     fares = first_by_position(fare_lines(spark, folder)[0].select(
         "file", "line_no", "ride_id", *pairing.PAIR_FARE_COLS), ["ride_id"], ["file", "line_no"])
     return pairing.join_starts_with_fares(starts, fares)
+
+
+def ride_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride lines the parser rejects, with their file and line number, for repair or audit."""
+    return ride_lines(spark, folder)[1]
+
+
+def fare_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare lines the parser rejects, with their file and line number."""
+    return fare_lines(spark, folder)[1]
+
+
+def action_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Action-log lines that cannot be read as ``user_id action``."""
+    return parse_action_log(read_table(spark, folder, "action_log"))[1]

@@ -118,3 +118,15 @@ def tips_per_driver_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Tip totals and fare counts per driver and hour."""
     f = fare_ops.distinct_fares(_fares(spark, folder).select("ride_id", "driver_id", "start_time", "tip"))
     return fare_ops.tips_per_driver(f, "1 hour")
+
+
+def ride_duration_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished in-area rides that end before they start: the rejects of the duration jobs."""
+    _kept, rejects = ride_ops.ride_durations(_rides(spark, folder))
+    return rejects
+
+
+def max_duration_by_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup cell, the longest finished ride in minutes (the max form of the ride-max job)."""
+    maxima, _rows = ride_ops.longest_ride_by_cell(_rides(spark, folder))
+    return maxima

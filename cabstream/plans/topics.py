@@ -54,3 +54,8 @@ def kafka_popular_places(spark: SparkSession, folder: str) -> DataFrame:
          .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
     events = first_by_position(located, ["ride_id", "is_start"], ["partition", "offset"])
     return places.count_places(events)
+
+
+def rides_topic_skipped(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the rides topic that are null, not UTF-8 or not a valid ride line."""
+    return ride_messages(_messages(spark, folder))[1]
