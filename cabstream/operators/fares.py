@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def distinct_fares(fares: DataFrame) -> DataFrame:
-    """One row per ride_id; the feed's copies are exact."""
-    return fares.dropDuplicates(["ride_id"])
+    """One row per ride_id.  The feed's copies are exact, so ``distinct`` over the
+    selected columns is the same and aggregates by hash even with string columns."""
+    return fares.distinct()
 
 
 def fares_view(fares: DataFrame) -> DataFrame:

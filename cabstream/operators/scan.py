@@ -63,7 +63,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     d = df.withColumn(blk, block)
     for i, s in enumerate(scans):
         d = d.withColumn(f"__v{i}", s.expr)
-    order_struct = F.struct(*[F.col(c) for c in order])
+    # a single order column keeps max_by's buffer fixed-width (hash aggregation)
+    order_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
 
     summary_aggs = []
     for i, s in enumerate(scans):
@@ -73,7 +74,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
         elif s.kind == "max":
             summary_aggs.append(F.max(v).alias(f"__b{i}"))
         elif s.kind == "lag":
-            summary_aggs.append(F.max_by(v, order_struct).alias(f"__b{i}"))
+            summary_aggs.append(F.max_by(v, order_key).alias(f"__b{i}"))
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
     summary = d.groupBy(*keys, blk).agg(*summary_aggs)
