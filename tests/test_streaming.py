@@ -160,3 +160,52 @@ def test_sorted_clock_stream_is_ordered(spark, src, tmp_path):
     assert times == sorted(times)
     seqs = [r.seq for r in rows]
     assert len(seqs) == len(set(seqs)) and len(seqs) > 0.9 * read_table(spark, src, "clock_events").count()
+
+
+def write_feed_files(spark, src: str, feed: str, out: str) -> None:
+    """Write the feed's lines back as gzip text files, one per original file, in name order."""
+    import gzip
+    rows = read_table(spark, src, "feed_lines").filter(F.col("feed") == feed).orderBy("file", "line_no").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file, []).append(r.line)
+    now = time.time() - 1000
+    for i, (name, lines) in enumerate(sorted(by_file.items())):
+        path = os.path.join(out, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wt", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        os.utime(path, (now + i, now + i))
+
+
+@pytest.mark.parametrize("feed", ["rides", "fares"])
+def test_feed_file_ingest_equals_batch(spark, src, tmp_path, feed):
+    from cabstream.plans import feeds as feed_jobs
+    from cabstream.streaming.feeds import ingest_feed
+    inp = str(tmp_path / "in")
+    write_feed_files(spark, src, feed, inp)
+    valid, quarantine = ingest_feed(spark, inp, feed, str(tmp_path / "valid"), str(tmp_path / "bad"),
+                                    str(tmp_path / "ck"), max_files_per_trigger=1)
+    run(valid)
+    run(quarantine)
+    good, bad = (feed_jobs.ride_lines if feed == "rides" else feed_jobs.fare_lines)(spark, src)
+    assert norm_rows(spark.read.parquet(str(tmp_path / "valid")).collect()) == norm_rows(good.collect())
+    assert norm_rows(spark.read.parquet(str(tmp_path / "bad")).collect()) == norm_rows(bad.collect())
+
+
+def test_popular_places_from_files_stream_equals_batch(spark, src, tmp_path):
+    from cabstream.plans import feeds as feed_jobs
+    from cabstream.streaming.feeds import popular_places_from_files
+    inp = str(tmp_path / "in")
+    write_feed_files(spark, src, "rides", inp)
+    # a far-future line closes every window
+    extra = os.path.join(inp, "rides", "zz-sentinel.csv")
+    with open(extra, "w") as fh:
+        fh.write("-1,START,2014-01-01 00:00:00,1970-01-01 00:00:00,-73.98,40.75,-73.98,40.75,1,1,1\n")
+    os.utime(extra, (time.time(), time.time()))
+    q, qq = popular_places_from_files(spark, inp, str(tmp_path / "out"), str(tmp_path / "bad"),
+                                      str(tmp_path / "ck"), delay="1 day", max_files_per_trigger=1)
+    run(q)
+    run(qq)
+    batch = feed_jobs.popular_places_from_files(spark, src)
+    assert norm_rows(spark.read.parquet(str(tmp_path / "out")).collect()) == norm_rows(batch.collect())
