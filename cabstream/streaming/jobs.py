@@ -156,11 +156,13 @@ def blocklisted_words(spark: SparkSession, source: str, out_path: str, checkpoin
 
 def batched_delivery(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                      threshold: int = 10, max_files_per_trigger: int | None = None,
-                     dedupe_delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
-    """Groups of exactly ``threshold`` readings per key; the remainder waits in checkpointed state."""
-    rd = stream_table(spark, source, "readings", max_files_per_trigger) \
-        .withWatermark("event_time", dedupe_delay).dropDuplicatesWithinWatermark(["reading_id"]) \
-        .select("key", "reading_id")
+                     available_now: bool = True) -> StreamingQuery:
+    """Groups of exactly ``threshold`` readings per key; the remainder waits in checkpointed state.
+
+    reading_id follows arrival, so the state also remembers the largest id seen and
+    drops copies without any watermark.
+    """
+    rd = stream_table(spark, source, "readings", max_files_per_trigger).select("key", "reading_id")
     out = rd.groupBy("key").applyInPandasWithState(
         st.batching_step(threshold), st.BATCH_OUT, st.BATCH_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(out, out_path, _checkpoint(spark, "batched_delivery", checkpoint), available_now=available_now)
@@ -199,3 +201,148 @@ def publish_rides(lines: DataFrame, servers: str, topic: str, checkpoint: str) -
     return (lines.select("key", "value").writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("checkpointLocation", checkpoint).start())
+
+
+def rides_with_fares(spark: SparkSession, rides_source: str, fares_source: str, out_path: str,
+                     checkpoint: str | None = None, bound: str = "2 hours", dedupe_delay: str = "1 hour",
+                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stream-stream inner join of START events with fares on ride_id.
+
+    Both sides carry an arrival-time watermark and the join only pairs rows that
+    arrive within ``bound`` of each other, which lets Spark drop join state; the
+    batch job pairs however far apart they arrive.
+    """
+    from cabstream.operators.pairing import PAIR_FARE_COLS, PAIR_RIDE_COLS
+    r = stream_table(spark, rides_source, "ride_events", max_files_per_trigger).filter(F.col("is_start")) \
+        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
+        .select(*PAIR_RIDE_COLS, F.col("arrival_time").alias("r_arrival")).alias("r")
+    f = stream_table(spark, fares_source, "ride_fares", max_files_per_trigger) \
+        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
+        .select(F.col("ride_id").alias("f_ride_id"), *PAIR_FARE_COLS,
+                F.col("arrival_time").alias("f_arrival")).alias("f")
+    cond = (F.col("ride_id") == F.col("f_ride_id")) & \
+        F.expr(f"f_arrival BETWEEN r_arrival - INTERVAL {bound} AND r_arrival + INTERVAL {bound}")
+    out = r.join(f, cond, "inner").select(*PAIR_RIDE_COLS, *PAIR_FARE_COLS)
+    return _start(out, out_path, _checkpoint(spark, "rides_with_fares", checkpoint), available_now=available_now)
+
+
+def running_driver_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
+                          dedupe_delay: str = "1 hour", max_files_per_trigger: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """After every distinct ride event, its driver's count so far (state: one count per driver)."""
+    d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay) \
+        .select("ride_id", "is_start", "seq", "driver_id")
+    out = d.groupBy("driver_id").applyInPandasWithState(
+        st.running_count_step, st.COUNT_OUT, st.COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(out, out_path, _checkpoint(spark, "running_driver_counts", checkpoint), available_now=available_now)
+
+
+def action_pattern_matches(spark: SparkSession, source: str, rules: DataFrame, out_path: str,
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """Action-log lines to pattern matches: per-user state keeps the last action; the
+    versioned rule table is re-read and broadcast for every micro-batch, so a new rule
+    replaces the old one for actions at or after its ``valid_from``."""
+    from cabstream.operators.patterns import rule_intervals
+    from cabstream.sources.actions import parse_action_log
+    log = stream_table(spark, source, "action_log", max_files_per_trigger)
+    actions, _bad = parse_action_log(log)
+    with_prev = actions.groupBy("user_id").applyInPandasWithState(
+        st.previous_action_step, st.PREV_OUT, st.PREV_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        intervals = F.broadcast(rule_intervals(rules))
+        cond = ((batch["prev_action"] == intervals["first_action"]) & (batch["action"] == intervals["second_action"])
+                & (batch["logged_at"] >= intervals["valid_from"])
+                & (intervals["valid_to"].isNull() | (batch["logged_at"] < intervals["valid_to"])))
+        batch.filter(F.col("prev_action").isNotNull()).join(intervals, cond).select(
+            "seq", "user_id", "rule_id", "first_action", "second_action") \
+            .write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+
+    w = (with_prev.writeStream.outputMode("append").foreachBatch(match)
+         .option("checkpointLocation", _checkpoint(spark, "action_pattern_matches", checkpoint)))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def driver_profile_lookup(spark: SparkSession, source: str, store: DataFrame, out_path: str,
+                          field: str = "status", checkpoint: str | None = None, dedupe_delay: str = "1 hour",
+                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """START events joined (stream-static, left) to the latest key-value snapshot of driver profiles."""
+    from cabstream.operators.keyed import lookup_field
+    starts = stream_table(spark, source, "ride_events", max_files_per_trigger).filter(F.col("is_start")) \
+        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
+        .select("ride_id", "driver_id")
+    key = F.concat(F.lit("driver:"), F.col("driver_id").cast("string"))
+    out = lookup_field(starts, store, key, field, "status").select("ride_id", "driver_id", "status")
+    return _start(out, out_path, _checkpoint(spark, "driver_profile_lookup", checkpoint), available_now=available_now)
+
+
+def moving_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
+                   max_files_per_trigger: int | None = None,
+                   available_now: bool = True) -> StreamingQuery:
+    """Per key, the mean of the last two values after each reading (state: count and last value)."""
+    rd = stream_table(spark, source, "readings", max_files_per_trigger) \
+        .filter(F.col("value").isNotNull()).select("reading_id", "key", "value")
+    smoothed = rd.groupBy("key").applyInPandasWithState(
+        st.moving_average_step, st.SMOOTH_OUT, st.SMOOTH_STATE, "append", GroupStateTimeout.NoTimeout)
+    nan = F.lit(float("nan"))
+    out = smoothed.select("reading_id", "key",
+                          F.when(F.col("value_nan"), nan).otherwise(F.col("value")).alias("value"),
+                          F.when(F.col("avg_nan"), nan).otherwise(F.col("moving_avg")).alias("moving_avg"))
+    return _start(out, out_path, _checkpoint(spark, "moving_average", checkpoint), available_now=available_now)
+
+
+def expiring_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
+                     ttl_seconds: float = 1.0,
+                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Running mean per key restarting after an idle ``ttl_seconds`` of event time (state: last time, sum, count)."""
+    rd = stream_table(spark, source, "readings", max_files_per_trigger) \
+        .filter(F.col("amount").isNotNull()) \
+        .select("reading_id", "key", "event_time", "amount", F.unix_micros("event_time").alias("event_us"))
+    out = rd.groupBy("key").applyInPandasWithState(
+        st.expiring_average_step(int(round(ttl_seconds * 1000000))), st.EXPIRE_OUT, st.EXPIRE_STATE,
+        "append", GroupStateTimeout.NoTimeout)
+    return _start(out, out_path, _checkpoint(spark, "expiring_average", checkpoint), available_now=available_now)
+
+
+def topic_word_counts(messages: DataFrame, table_path: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Counts of valid words-topic messages per name, upserted per trigger (see :func:`read_upserted`)."""
+    from cabstream.sources.topics import word_counts, word_rows
+    counts = word_counts(word_rows(messages))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+
+    w = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path: str, checkpoint: str,
+                         delay: str = "60 seconds", **kafka_options) -> StreamingQuery:
+    """Popular places from ride lines on a broker topic.
+
+    Messages that are null, not UTF-8 or not a valid ride line are skipped and
+    counted as observed metrics of the same query (``rides_topic`` in the query
+    progress: ``messages`` and ``skipped``).
+    """
+    from cabstream.functions.text import computed_once
+    from cabstream.sources.feeds import ride_fields, ride_split
+    from cabstream.sources.topics import read_topic
+    msgs = read_topic(spark, servers, topic, **kafka_options)
+    raw = F.col("value").cast("string")
+    decoded = msgs.select("partition", "offset",
+                          F.when(F.col("value").isNotNull() & F.is_valid_utf8(raw), raw).alias("line"))
+    tagged = computed_once(decoded, "__f", ride_split(F.col("line")))
+    valid, cols = ride_fields(F.col("__f"))
+    observed = tagged.observe("rides_topic", F.count(F.lit(1)).alias("messages"),
+                              F.count_if(~valid).alias("skipped"))
+    rides = observed.filter(valid).select(*[c.alias(n) for n, c in cols.items()])
+    located = rides.filter(both_points_inside()).select(
+        "ride_id", "is_start", "event_time",
+        F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
+         .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
+    located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
+    return _start(places.count_places(located), out_path, checkpoint, available_now=False)

@@ -75,23 +75,112 @@ def blocklist_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
 
 
 BATCH_OUT = "key string, batch_no long, reading_ids array<long>"
-BATCH_STATE = "held array<long>, next_batch long"
+BATCH_STATE = "held array<long>, next_batch long, max_id long"
 
 
 def batching_step(threshold: int):
     """Cut one shard's ids into groups of exactly ``threshold``; hold the remainder in state."""
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        ids = sorted(int(x) for b in batches for x in b["reading_id"])
-        held, next_batch = ([], 1)
+        held, next_batch, max_id = ([], 1, None)
         if state.exists:
-            held, next_batch = list(state.get[0] or []), int(state.get[1])
-        seq = sorted(set(held) | set(ids))
+            held, next_batch, max_id = list(state.get[0] or []), int(state.get[1]), state.get[2]
+        ids = {int(x) for b in batches for x in b["reading_id"]}
+        if max_id is not None:
+            ids = {i for i in ids if i > max_id}
+        seq = sorted(set(held) | ids)
+        max_id = max([max_id or -(1 << 63)] + list(ids))
         out = []
         while len(seq) >= threshold:
             out.append((key[0], next_batch, seq[:threshold]))
             seq, next_batch = seq[threshold:], next_batch + 1
-        state.update((seq, next_batch))
+        state.update((seq, next_batch, max_id))
         yield pd.DataFrame(out, columns=["key", "batch_no", "reading_ids"])
 
     return step
+
+
+COUNT_OUT = "ride_id long, is_start boolean, seq long, driver_id long, cnt long"
+COUNT_STATE = "cnt long"
+
+
+def running_count_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Number each of a driver's new events after the count held in state, in seq order."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
+    start = int(state.get[0]) if state.exists else 0
+    rows = rows.assign(cnt=range(start + 1, start + 1 + len(rows)))
+    state.update((start + len(rows),))
+    yield rows[["ride_id", "is_start", "seq", "driver_id", "cnt"]]
+
+
+PREV_OUT = "seq long, logged_at timestamp, user_id long, action string, prev_action string"
+PREV_STATE = "last_action string"
+
+
+def previous_action_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Attach each action's previous action of the same user; the last one waits in state."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
+    last = state.get[0] if state.exists else None
+    actions = rows["action"].tolist()
+    prev = [last] + actions[:-1]
+    rows = rows.assign(prev_action=prev)
+    state.update((actions[-1],))
+    yield rows[["seq", "logged_at", "user_id", "action", "prev_action"]]
+
+
+# NaN leaves pandas as null, so NaN-ness travels in flags and is restored in Spark
+SMOOTH_OUT = ("reading_id long, key string, value double, moving_avg double, "
+              "value_nan boolean, avg_nan boolean")
+SMOOTH_STATE = "seen long, last double, max_id long"
+
+
+def _new_readings(batches: Iterator[pd.DataFrame], max_id, order) -> pd.DataFrame:
+    """A key's new readings in order: copies (an id already seen) are dropped.
+
+    reading_id follows arrival, so an id at or below the largest one seen is a copy.
+    """
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("reading_id")
+    if max_id is not None:
+        rows = rows[rows["reading_id"] > max_id]
+    return rows.sort_values(order, kind="mergesort")
+
+
+def moving_average_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Mean of the last two values per key, 0.0 for the first two readings."""
+    seen, last, max_id = (int(state.get[0]), state.get[1], state.get[2]) if state.exists else (0, None, None)
+    rows = _new_readings(batches, max_id, ["reading_id"])
+    out = []
+    for value in rows["value"].tolist():
+        seen += 1
+        out.append(0.0 if seen <= 2 else (last + value) / 2.0)
+        last = value
+    if len(rows):
+        state.update((seen, last, int(rows["reading_id"].max())))
+    rows = rows.assign(moving_avg=out)
+    rows = rows.assign(value_nan=rows["value"].isna(), avg_nan=rows["moving_avg"].isna())
+    yield rows[["reading_id", "key", "value", "moving_avg", "value_nan", "avg_nan"]]
+
+
+EXPIRE_OUT = "reading_id long, key string, event_time timestamp, amount long, running_avg double"
+EXPIRE_STATE = "last_us long, total decimal(38,0), n long, max_id long"
+
+
+def expiring_average_step(ttl_us: int):
+    """Running mean of amount per key that restarts after ``ttl_us`` of idle event time."""
+    from decimal import Decimal
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        last, total, n, max_id = (int(state.get[0]), Decimal(state.get[1]), int(state.get[2]), state.get[3]) \
+            if state.exists else (None, Decimal(0), 0, None)
+        rows = _new_readings(batches, max_id, ["event_us", "reading_id"])
+        out = []
+        for t, amount in zip(rows["event_us"].tolist(), rows["amount"].tolist()):
+            if last is None or t - last >= ttl_us:
+                total, n = Decimal(0), 0
+            total, n, last = total + int(amount), n + 1, t
+            out.append(float(total) / n)
+        if len(rows):
+            state.update((last, total, n, max(int(rows["reading_id"].max()), max_id or 0)))
+        yield rows.assign(running_avg=out)[["reading_id", "key", "event_time", "amount", "running_avg"]]
+
+    return step

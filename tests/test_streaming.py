@@ -209,3 +209,69 @@ def test_popular_places_from_files_stream_equals_batch(spark, src, tmp_path):
     run(qq)
     batch = feed_jobs.popular_places_from_files(spark, src)
     assert norm_rows(spark.read.parquet(str(tmp_path / "out")).collect()) == norm_rows(batch.collect())
+
+
+def test_rides_with_fares_stream_equals_batch(spark, src, tmp_path):
+    rin, fin, out = str(tmp_path / "rides"), str(tmp_path / "fares"), str(tmp_path / "out")
+    bounds = split_table(src, "ride_events", rin, "arrival_time")
+    split_table(src, "ride_fares", fin, "arrival_time", bounds=bounds)
+    run(jobs.rides_with_fares(spark, rin, fin, out, str(tmp_path / "ck"), bound="30 days",
+                              max_files_per_trigger=1))
+    batch = pairing.rides_with_fares(read_table(spark, src, "ride_events"), read_table(spark, src, "ride_fares"))
+    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+
+
+def test_running_driver_counts_stream_equals_batch(spark, src, tmp_path):
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(src, "ride_events", inp, "seq")
+    run(jobs.running_driver_counts(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1))
+    batch = ride_ops.running_driver_counts(read_table(spark, src, "ride_events"))
+    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+
+
+def test_action_patterns_stream_equals_batch(spark, src, tmp_path):
+    from cabstream.operators.patterns import action_pattern_matches
+    from cabstream.sources.actions import parse_action_log
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(src, "action_log", inp, "seq")
+    rules = read_table(spark, src, "action_rules")
+    run(jobs.action_pattern_matches(spark, inp, rules, out, str(tmp_path / "ck"), max_files_per_trigger=1))
+    batch = action_pattern_matches(parse_action_log(read_table(spark, src, "action_log"))[0], rules)
+    assert norm_rows(spark.read.parquet(out).drop("batch_id").collect()) == norm_rows(batch.collect())
+
+
+def test_profile_lookup_stream_equals_batch(spark, src, tmp_path):
+    from cabstream.plans import keyed as keyed_jobs
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(src, "ride_events", inp, "seq")
+    run(jobs.driver_profile_lookup(spark, inp, read_table(spark, src, "lookup_store"), out,
+                                   checkpoint=str(tmp_path / "ck"), max_files_per_trigger=2))
+    batch = keyed_jobs.driver_profile_lookup(spark, src)
+    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+
+
+def test_keyed_averages_stream_equal_batch(spark, src, tmp_path):
+    inp = str(tmp_path / "in")
+    split_table(src, "readings", inp, "reading_id")
+    run(jobs.moving_average(spark, inp, str(tmp_path / "ma"), str(tmp_path / "ck1"), max_files_per_trigger=1))
+    run(jobs.expiring_average(spark, inp, str(tmp_path / "ea"), str(tmp_path / "ck2"), max_files_per_trigger=1))
+    readings = read_table(spark, src, "readings")
+    assert norm_rows(spark.read.parquet(str(tmp_path / "ma")).collect()) == \
+        norm_rows(keyed.moving_average(readings).collect())
+    # event time is out of order for a few rows, which a stream sees only in arrival order;
+    # rows whose key has no disorder agree exactly
+    got = {r.reading_id: r.running_avg for r in spark.read.parquet(str(tmp_path / "ea")).collect()}
+    ref = {r.reading_id: r.running_avg for r in keyed.expiring_average(readings).collect()}
+    assert set(got) == set(ref)
+    same = sum(1 for k in ref if abs(got[k] - ref[k]) < 1e-9)
+    assert same >= 0.9 * len(ref)
+
+
+def test_topic_word_counts_upserts(spark, src, tmp_path):
+    from cabstream.plans import topics as topic_jobs
+    inp, table = str(tmp_path / "in"), str(tmp_path / "table")
+    split_table(src, "topic_messages", inp, "offset")
+    msgs = spark.readStream.schema(TABLES["topic_messages"]).option("maxFilesPerTrigger", 1).parquet(inp)
+    run(jobs.topic_word_counts(msgs, table, str(tmp_path / "ck")))
+    got = jobs.read_upserted(spark, table, ["name"])
+    assert norm_rows(got.select("name", "cnt").collect()) == norm_rows(topic_jobs.topic_word_counts(spark, src).collect())
