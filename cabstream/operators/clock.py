@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstream.operators.audit import prior_max
-from cabstream.operators.scan import ROW_BLOCK, global_position, time_block
+from cabstream.operators.scan import ROW_BLOCK, global_position
 
 
 def late_under_global_bound(events: DataFrame, bound_seconds: float = 1.0,
