@@ -96,13 +96,14 @@ def duration_histogram(durations: DataFrame, width: int = 5) -> DataFrame:
     return durations.groupBy(b.alias("bin_start")).agg(F.count(F.lit(1)).alias("rides"))
 
 
-def longest_ride_by_cell(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
+def longest_ride_by_cell(rides: DataFrame, prepared: bool = False) -> tuple[DataFrame, DataFrame]:
     """Per pickup cell: (max minutes), and the whole row of the longest ride (lowest seq on ties).
 
     Both come from one aggregate: ``max(struct(minutes, -seq, row...))`` merges
-    partially on the map side, so a busy cell costs one row per task.
+    partially on the map side, so a busy cell costs one row per task.  With
+    ``prepared`` the input is already :func:`finished_rides`.
     """
-    fr = finished_rides(rides).filter(~F.col("bad"))
+    fr = (rides if prepared else finished_rides(rides)).filter(~F.col("bad"))
     best = F.max(F.struct(F.col("minutes"), (-F.col("seq")).alias("neg_seq"), "ride_id",
                           "taxi_id", "driver_id", "start_time", "end_time")).alias("best")
     agg = fr.groupBy("start_cell").agg(best)

@@ -93,3 +93,12 @@ def fare_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def action_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Action-log lines that cannot be read as ``user_id action``."""
     return parse_action_log(read_table(spark, folder, "action_log"))[1]
+
+
+def write_ingested_feed(spark: SparkSession, folder: str, feed: str, out_root: str) -> list[str]:
+    """Ingest one feed's raw lines into ``out_root/valid`` and ``out_root/quarantine`` from one read."""
+    from cabstream.streaming.fanout import write_labelled
+    parser = parse_ride_lines if feed == "rides" else parse_fare_lines
+    lines = _lines(spark, folder, feed).select("file", "line_no", "line")
+    return write_labelled(lines, {"valid": lambda d: parser(d)[0], "quarantine": lambda d: parser(d)[1]},
+                          out_root)

@@ -130,3 +130,18 @@ def max_duration_by_cell(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup cell, the longest finished ride in minutes (the max form of the ride-max job)."""
     maxima, _rows = ride_ops.longest_ride_by_cell(_rides(spark, folder))
     return maxima
+
+
+def write_ride_max_outputs(spark: SparkSession, folder: str, out_root: str) -> list[str]:
+    """The ride-max job's labelled outputs from one read of the finished rides:
+    ``max_minutes`` per cell, ``longest_ride`` rows, and ``rejects`` (rides ending
+    before they start)."""
+    from pyspark.sql import functions as F
+
+    from cabstream.streaming.fanout import write_labelled
+    finished = ride_ops.finished_rides(_rides(spark, folder))
+    return write_labelled(finished, {
+        "max_minutes": lambda d: ride_ops.longest_ride_by_cell(d, prepared=True)[0],
+        "longest_ride": lambda d: ride_ops.longest_ride_by_cell(d, prepared=True)[1],
+        "rejects": lambda d: d.filter(F.col("bad")).select(*ride_ops.RIDE_OUT, "seq"),
+    }, out_root)

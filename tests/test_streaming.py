@@ -275,3 +275,42 @@ def test_topic_word_counts_upserts(spark, src, tmp_path):
     run(jobs.topic_word_counts(msgs, table, str(tmp_path / "ck")))
     got = jobs.read_upserted(spark, table, ["name"])
     assert norm_rows(got.select("name", "cnt").collect()) == norm_rows(topic_jobs.topic_word_counts(spark, src).collect())
+
+
+def test_labelled_outputs_from_one_read(spark, src, tmp_path):
+    from cabstream.plans import keyed as keyed_jobs
+    from cabstream.plans import taxi as taxi_jobs
+    paths = taxi_jobs.write_ride_max_outputs(spark, src, str(tmp_path / "ridemax"))
+    assert [os.path.basename(p) for p in paths] == ["max_minutes", "longest_ride", "rejects"]
+    assert norm_rows(spark.read.parquet(paths[0]).collect()) == \
+        norm_rows(taxi_jobs.max_duration_by_cell(spark, src).collect())
+    assert norm_rows(spark.read.parquet(paths[1]).collect()) == \
+        norm_rows(taxi_jobs.longest_ride_by_cell(spark, src).collect())
+    assert norm_rows(spark.read.parquet(paths[2]).collect()) == \
+        norm_rows(taxi_jobs.ride_duration_rejects(spark, src).collect())
+    paths = keyed_jobs.write_window_max_outputs(spark, src, str(tmp_path / "wmax"))
+    both = keyed_jobs.window_max_words(spark, src)
+    assert norm_rows(spark.read.parquet(paths[1]).collect()) == \
+        norm_rows(both.select("window_start", "window_end", "max_word", "max_by_n").collect())
+
+
+def test_stream_fanout_per_batch(spark, src, tmp_path):
+    from cabstream.streaming.fanout import stream_labelled
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(src, "ride_events", inp, "seq")
+    stream = spark.readStream.schema(TABLES["ride_events"]).option("maxFilesPerTrigger", 1).parquet(inp)
+    run(stream_labelled(stream, {"starts": lambda d: d.filter("is_start"),
+                                 "ends": lambda d: d.filter("NOT is_start")}, out, str(tmp_path / "ck")))
+    rides = read_table(spark, src, "ride_events")
+    assert spark.read.parquet(os.path.join(out, "starts")).count() == rides.filter("is_start").count()
+    assert spark.read.parquet(os.path.join(out, "ends")).count() == rides.filter("NOT is_start").count()
+
+
+def test_ingest_writes_valid_and_quarantine(spark, src, tmp_path):
+    from cabstream.plans import feeds as feed_jobs
+    valid, quarantine = feed_jobs.write_ingested_feed(spark, src, "fares", str(tmp_path / "fares"))
+    good, bad = feed_jobs.fare_lines(spark, src)
+    assert norm_rows(spark.read.parquet(valid).collect()) == norm_rows(good.collect())
+    assert norm_rows(spark.read.parquet(quarantine).collect()) == norm_rows(bad.collect())
+    lines = read_table(spark, src, "feed_lines").filter("feed = 'fares'").count()
+    assert good.count() + bad.count() == lines
