@@ -346,3 +346,30 @@ def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path
          .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
     located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
     return _start(places.count_places(located), out_path, checkpoint, available_now=False)
+
+
+def watermarked_ride_windows(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
+                             delay: str = "60 seconds", size: str = "1 hour",
+                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Distinct ride events per tumbling window under an event-time watermark.
+
+    Windows are appended once the watermark (greatest event time minus ``delay``)
+    passes their end; rows arriving for closed windows are dropped and counted by
+    the engine (``numRowsDroppedByWatermark`` in the query progress).
+    """
+    rides = stream_table(spark, source, "ride_events", max_files_per_trigger)
+    ev = rides.select("ride_id", "is_start", event_time().alias("event_time")) \
+        .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
+    counts = ev.groupBy(F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("events"))
+    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
+    return _start(out, out_path, _checkpoint(spark, "watermarked_ride_windows", checkpoint),
+                  available_now=available_now)
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, summed over its progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators:
+            total += int(op.numRowsDroppedByWatermark or 0)
+    return total

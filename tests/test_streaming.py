@@ -314,3 +314,27 @@ def test_ingest_writes_valid_and_quarantine(spark, src, tmp_path):
     assert norm_rows(spark.read.parquet(quarantine).collect()) == norm_rows(bad.collect())
     lines = read_table(spark, src, "feed_lines").filter("feed = 'fares'").count()
     assert good.count() + bad.count() == lines
+
+
+def test_watermarked_windows_stream_reports_drops(spark, src, tmp_path):
+    from cabstream.plans import audits as audit_jobs
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(src, "ride_events", inp, "seq", extra_rows=_sentinel_ride(None))
+    q = jobs.watermarked_ride_windows(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1)
+    run(q)
+    got = {r.window_start: r.events for r in spark.read.parquet(out).collect()}
+    batch = {r.window_start: (r.events, r.dropped) for r in audit_jobs.watermarked_ride_windows(spark, src).collect()}
+    total = sum(e + d for e, d in batch.values())
+    # the stream advances its watermark per micro-batch, so it drops at most what the
+    # per-row replay drops; kept and dropped rows add up to every distinct event
+    assert sum(got.get(k, 0) for k in batch) + jobs.dropped_by_watermark(q) == total
+    for k, (events, dropped) in batch.items():
+        assert events <= got.get(k, 0) <= events + dropped
+
+
+def test_cleansing_observes_stage_counts(spark, src, tmp_path):
+    from cabstream.plans import metrics as metric_jobs
+    counts = metric_jobs.cleanse_with_observed_counts(spark, src, str(tmp_path / "clean"))
+    expected = {r.stage: r.rows for r in metric_jobs.observed_row_counts(spark, src).collect()}
+    assert counts == expected
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == expected["cleansed"]
