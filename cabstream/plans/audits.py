@@ -17,32 +17,39 @@ def _clock(spark, folder):
 
 
 def audit_bounded_lateness(spark: SparkSession, folder: str, bound_seconds: float = 3.5) -> DataFrame:
+    """Per feed partition in seq order, rows at or below (greatest earlier event time - bound)."""
     return audit.bounded_lateness(_clock(spark, folder), bound_seconds)
 
 
 def audit_ascending_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed partition in seq order, rows at least 1 ms older than an earlier row."""
     return audit.ascending_lateness(_clock(spark, folder))
 
 
 def audit_marker_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed partition, rows at or below the greatest event time of earlier marker rows."""
     return audit.marker_lateness(_clock(spark, folder))
 
 
 def audit_declared_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed partition, rows at or below the greatest watermark declared by earlier marker rows."""
     return audit.declared_lateness(_clock(spark, folder))
 
 
 def audit_arrival_lag(spark: SparkSession, folder: str, lag_seconds: float = 5.0) -> DataFrame:
+    """Rows whose event time is at or below their own arrival time minus ``lag_seconds``."""
     return audit.arrival_lag_lateness(_clock(spark, folder), lag_seconds)
 
 
 def ride_lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ride events late under a 60-second disorder bound, per feed partition in seq order."""
     ev = distinct_events(read_table(spark, folder, "ride_events").select(
         "ride_id", "is_start", "start_time", "end_time", "source_partition", "seq"))
     return audit.ride_event_lateness(ev.withColumn("event_time", event_time()))
 
 
 def feed_lateness_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and partition: rows, rows late under a 60-second bound, and their largest lag."""
     rides = distinct_events(read_table(spark, folder, "ride_events").select(
         "ride_id", "is_start", "start_time", "end_time", "source_partition", "seq"))
     rides = rides.select(F.lit("rides").alias("feed"), "source_partition", "seq",
@@ -65,6 +72,7 @@ def sorted_clock_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subsecond_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clock event with its millisecond part as a timestamp after the epoch."""
     return clock.subsecond_offsets(_clock(spark, folder))
 
 

@@ -19,10 +19,12 @@ def _lines(spark, folder, feed):
 
 
 def ride_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(valid rides, quarantined lines) of the rides feed."""
     return parse_ride_lines(_lines(spark, folder, "rides").select("file", "line_no", "line"))
 
 
 def fare_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(valid fares, quarantined lines) of the fares feed."""
     return parse_fare_lines(_lines(spark, folder, "fares").select("file", "line_no", "line"))
 
 
