@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -44,10 +45,15 @@ def training_rides(rides: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, reg: float = 0.01) -> PipelineModel:
+    """Fit the model; the training rows are persisted while the solver passes over them."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="minutes", regParam=reg,
                           predictionCol="predicted_minutes")
-    return Pipeline(stages=[assembler, lr]).fit(train)
+    kept = train.select(*FEATURES, "minutes").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[assembler, lr]).fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def predict_travel_times(rides: DataFrame) -> DataFrame:

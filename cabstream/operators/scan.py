@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 # Default block width for order columns that count rows (seq, reading_id).
 ROW_BLOCK = 1 << 20
-# Default block width, in microseconds, for event-time orders.
-TIME_BLOCK_MICROS = 3600 * 1000000
+# Default block width, in microseconds, for event-time orders: one minute keeps a
+# hot key's block small even at high event rates.
+TIME_BLOCK_MICROS = 60 * 1000000
 
 
 @dataclass(frozen=True)
