@@ -373,3 +373,41 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
         for op in progress.stateOperators:
             total += int(op.numRowsDroppedByWatermark or 0)
     return total
+
+
+def register_ride_stream_view(spark: SparkSession, source: str, delay: str = "60 seconds",
+                              max_files_per_trigger: int | None = None, name: str = "taxi_rides") -> DataFrame:
+    """Register new ride events as the streaming SQL view ``taxi_rides``.
+
+    Ten columns (start and end times replaced by ``event_time``), copies removed,
+    ``event_time`` watermarked by ``delay`` so SQL windows over the view can close.
+    """
+    rides = stream_table(spark, source, "ride_events", max_files_per_trigger)
+    view = rides.select("ride_id", "taxi_id", "driver_id", "is_start", "start_lon", "start_lat", "end_lon",
+                        "end_lat", "passenger_cnt", event_time().alias("event_time")) \
+        .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def register_fare_stream_view(spark: SparkSession, source: str, delay: str = "60 seconds",
+                              max_files_per_trigger: int | None = None, name: str = "taxi_fares") -> DataFrame:
+    """Register new fares as the streaming SQL view ``taxi_fares`` with a watermarked ``event_time``."""
+    fares = stream_table(spark, source, "ride_fares", max_files_per_trigger)
+    view = fares.select("ride_id", "taxi_id", "driver_id", "payment_type", "tip", "tolls", "total_fare",
+                        F.col("start_time").alias("event_time")) \
+        .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def popular_places_sql(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
+                       delay: str = "60 seconds", threshold: int = 20,
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """The popular-places SQL statement over the streaming ``taxi_rides`` view, appended as windows close."""
+    from cabstream.functions.geo import register_sql_functions
+    register_sql_functions(spark)
+    register_ride_stream_view(spark, source, delay, max_files_per_trigger)
+    result = spark.sql(places.POPULAR_PLACES_SQL.format(size="15 minutes", slide="5 minutes",
+                                                        threshold=int(threshold)))
+    return _start(result, out_path, _checkpoint(spark, "popular_places_sql", checkpoint), available_now=available_now)

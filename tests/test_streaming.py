@@ -338,3 +338,30 @@ def test_cleansing_observes_stage_counts(spark, src, tmp_path):
     expected = {r.stage: r.rows for r in metric_jobs.observed_row_counts(spark, src).collect()}
     assert counts == expected
     assert spark.read.parquet(str(tmp_path / "clean")).count() == expected["cleansed"]
+
+
+def test_popular_places_sql_over_stream_equals_batch(spark, src, tmp_path):
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    split_table(src, "ride_events", inp, "seq", extra_rows=_sentinel_ride(None))
+    run(jobs.popular_places_sql(spark, inp, out, str(tmp_path / "ck"), delay="1 day", max_files_per_trigger=1))
+    batch = places.popular_places(read_table(spark, src, "ride_events"))
+    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+
+
+def test_fare_stream_view_windows(spark, src, tmp_path):
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    far = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
+    sentinel = [dict(ride_id=-1, taxi_id=-1, driver_id=-1, start_time=far, payment_type="CSH", tip=0.0,
+                     tolls=0.0, total_fare=1.0, arrival_time=far, source_partition=0, seq=10 ** 12)]
+    split_table(src, "ride_fares", inp, "seq", extra_rows=sentinel)
+    jobs.register_fare_stream_view(spark, inp, delay="1 day", max_files_per_trigger=1)
+    hourly = spark.sql("""SELECT window(event_time, '1 hour').end AS window_end, count(*) AS fares
+                          FROM taxi_fares GROUP BY window(event_time, '1 hour')""")
+    q = (hourly.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "ck"))
+         .outputMode("append").trigger(availableNow=True).start())
+    run(q)
+    got = {r.window_end: r.fares for r in spark.read.parquet(out).collect()}
+    ref = {r.window_end: r.fares for r in fare_ops.tips_per_driver(
+        fare_ops.distinct_fares(read_table(spark, src, "ride_fares")), "1 hour")
+        .groupBy("window_end").agg(F.sum("fares").alias("fares")).collect()}
+    assert {k: v for k, v in got.items() if k in ref} == ref
