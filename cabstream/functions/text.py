@@ -121,11 +121,16 @@ def format_utc_time(ts) -> Column:
 def format_float(x) -> Column:
     """Shortest decimal that reads back to the same float, with a digit after the point.
 
-    Spark renders floats with the JDK's shortest-digit algorithm; values it writes
-    in scientific notation (below 1e-3 or from 1e7) are expanded to plain digits
-    through an exact decimal.  NaN stays ``NaN``.
+    Spark renders floats with the JDK's digit algorithm; values it writes in
+    scientific notation (below 1e-3 or from 1e7) are expanded to plain digits
+    through an exact decimal: scale 38 below one, whole numbers above (every float
+    from 2^23 up is a whole number).  NaN stays ``NaN``.  From 1e7 up the JDK's
+    digits can be one longer than the shortest form.
     """
-    s = _c(x).cast("float").cast("string")
-    digits = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"0+\z", "")
-    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
-    return F.when(~s.contains("E"), s).otherwise(F.coalesce(plain, s))
+    c = _c(x).cast("float")
+    s = c.cast("string")
+    small = F.regexp_replace(s.try_cast("decimal(38,38)").cast("string"), r"0+\z", "")
+    small = F.when(small.endswith("."), F.concat(small, F.lit("0"))).otherwise(small)
+    large = F.concat(s.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    expanded = F.when(F.abs(c) < 1, F.when(small.rlike("[1-9]"), small)).otherwise(large)
+    return F.when(~s.contains("E"), s).otherwise(F.coalesce(expanded, s))

@@ -198,3 +198,14 @@ def test_travel_time_model_no_worse_than_mean_on_tables(spark):
     data = predict.training_rides(read_table(spark, folder("sf0.01"), "ride_events"))
     err = _held_out_errors(data)
     assert err.m <= 1.02 * err.b
+
+
+def test_float_layout_across_magnitudes(spark):
+    from cabstream.functions.text import format_float
+    rng = random.Random(9)
+    # made-up floats from 1e-28 to 1e6, plus zero, negative zero and NaN
+    xs = [float(np.float32(rng.uniform(-1, 1) * 10 ** rng.randint(-28, 6))) for _ in range(3000)]
+    xs += [0.0, -0.0, 1e-4, 0.001, 0.00099999, 5.25, -73.9855, float("nan")]
+    df = spark.createDataFrame([(x,) for x in xs], "v float")
+    for r in df.select("v", format_float("v").alias("s")).collect():
+        assert r.s == shortest_float(r.v), r.v
