@@ -3,8 +3,8 @@ writes a checkpointed sink, so a stopped query resumes without losing or repeati
 rows.
 
 Sinks are Parquet folders (the file sink commits each micro-batch exactly once
-through its metadata log) or ``foreachBatch`` writers that overwrite one folder
-per batch id, which makes a replayed batch idempotent.  Checkpoints default to a
+through its metadata log) or ``foreachBatch`` writers that write one folder per
+batch id once (a replayed batch finds its commit marker and is skipped).  Checkpoints default to a
 folder under the session's ``spark.checkpoint.dir``.
 """
 
@@ -23,6 +23,7 @@ from cabstream.operators.rides import RIDE_OUT, both_points_inside, event_time
 from cabstream.session import checkpoint_root
 from cabstream.sources.tables import stream_table
 from cabstream.streaming import state as st
+from cabstream.streaming.fanout import write_batch_once
 
 
 def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None) -> str:
@@ -101,15 +102,15 @@ def driver_event_counts(spark: SparkSession, source: str, table_path: str, check
                         available_now: bool = True) -> StreamingQuery:
     """Keep per-driver event counts current by upserts.
 
-    Each trigger's changed counts are written to ``table_path/batch_id=<n>``
-    (overwritten on replay, so a restart never double counts);
+    Each trigger's changed counts are written once to ``table_path/batch_id=<n>``
+    (a replayed batch is skipped, so a restart never double counts);
     :func:`read_upserted` gives the latest count per driver.
     """
     d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay)
     counts = d.groupBy("driver_id").agg(F.count(F.lit(1)).alias("cnt"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        write_batch_once(batch, os.path.join(table_path, f"batch_id={batch_id}"))
 
     w = (counts.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", _checkpoint(spark, "driver_event_counts", checkpoint)))
@@ -187,8 +188,8 @@ def sorted_clock_events(spark: SparkSession, source: str, out_path: str, checkpo
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         flat = batch.select(F.explode("rows").alias("r")).select("r.seq", "r.event_time")
-        flat.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("event_time", "seq") \
-            .write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+        write_batch_once(flat.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("event_time", "seq"),
+                         os.path.join(out_path, f"batch_id={batch_id}"))
 
     w = (bucketed.writeStream.outputMode("append").foreachBatch(emit)
          .option("checkpointLocation", _checkpoint(spark, "sorted_clock_events", checkpoint)))
@@ -255,9 +256,9 @@ def action_pattern_matches(spark: SparkSession, source: str, rules: DataFrame, o
         cond = ((batch["prev_action"] == intervals["first_action"]) & (batch["action"] == intervals["second_action"])
                 & (batch["logged_at"] >= intervals["valid_from"])
                 & (intervals["valid_to"].isNull() | (batch["logged_at"] < intervals["valid_to"])))
-        batch.filter(F.col("prev_action").isNotNull()).join(intervals, cond).select(
-            "seq", "user_id", "rule_id", "first_action", "second_action") \
-            .write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+        write_batch_once(batch.filter(F.col("prev_action").isNotNull()).join(intervals, cond).select(
+            "seq", "user_id", "rule_id", "first_action", "second_action"),
+            os.path.join(out_path, f"batch_id={batch_id}"))
 
     w = (with_prev.writeStream.outputMode("append").foreachBatch(match)
          .option("checkpointLocation", _checkpoint(spark, "action_pattern_matches", checkpoint)))
@@ -313,7 +314,7 @@ def topic_word_counts(messages: DataFrame, table_path: str, checkpoint: str,
     counts = word_counts(word_rows(messages))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        write_batch_once(batch, os.path.join(table_path, f"batch_id={batch_id}"))
 
     w = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")

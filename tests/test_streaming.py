@@ -365,3 +365,12 @@ def test_fare_stream_view_windows(spark, src, tmp_path):
         fare_ops.distinct_fares(read_table(spark, src, "ride_fares")), "1 hour")
         .groupBy("window_end").agg(F.sum("fares").alias("fares")).collect()}
     assert {k: v for k, v in got.items() if k in ref} == ref
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from cabstream.streaming.fanout import write_batch_once
+    df = spark.range(5)
+    path = str(tmp_path / "batch_id=0")
+    write_batch_once(df, path)
+    write_batch_once(df, path)
+    assert spark.read.parquet(path).count() == 5
