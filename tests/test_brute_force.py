@@ -23,7 +23,7 @@ T0 = dt.datetime(2013, 1, 1)
 
 def test_blocked_scan_equals_plain_window(spark):
     rng = random.Random(7)
-    # one hot key holding about a third of the rows, values with nulls
+    # made-up rows for the test: one hot key holding about a third of the rows, values with nulls
     rows = [(i, "hot" if rng.random() < 0.34 else f"k{rng.randrange(20)}",
              None if rng.random() < 0.1 else rng.randrange(-50, 50)) for i in range(600)]
     df = spark.createDataFrame(rows, "seq bigint, key string, v int")
@@ -64,6 +64,7 @@ def pair_model(events, ttl=None):
 
 @pytest.mark.parametrize("ttl", [None, 5])
 def test_pair_once_matches_sequential_model(spark, ttl):
+    # made-up rides and fares for the test
     rng = random.Random(11 if ttl is None else 12)
     rides, fares, expected = [], [], []
     seq = 0

@@ -39,6 +39,7 @@ def test_area_and_cells(spark):
                                                               F.lit(40.758125).cast("float")).first()[0:2])
 
 
+# made-up ride lines for the test
 SAMPLE_RIDE_LINES = [
     "1,START,2013-01-01 00:00:00,1970-01-01 00:00:00,-73.9855,40.758,-73.7781,40.6413,2,101,201",
     "1,END,2013-01-01 00:30:59,2013-01-01 00:00:00,-73.9855,40.758,-73.7781,40.6413,2,101,201",
@@ -67,6 +68,7 @@ def test_sample_rides_cleanse_enrich_duration(spark):
 
 
 def test_ride_line_rejections(spark):
+    # deliberately broken variants of a made-up line
     good = SAMPLE_RIDE_LINES[0]
     cases = [good + ",", ",".join(good.split(",")[:10]), good.replace("START", "start"),
              "1,START,2013-01-01 00:00:00,1970-01-01 00:00:00,-73.9855,40.758,-73.7781,40.6413,,101,201",
@@ -77,6 +79,7 @@ def test_ride_line_rejections(spark):
 
 
 def test_fare_lines(spark):
+    # made-up fare lines for the test, some deliberately invalid
     lines = ["1,101,201,2013-01-01 00:00:00,CRD,10.5,5.25,67.75",
              "2,102,202,2013-01-01 00:31:00,CSH,,,8.0",
              "3,102,202,2013-01-01 00:31:00,CSH,1,1,8.0,",
@@ -140,6 +143,7 @@ def test_pair_once_cases(spark):
 
 
 def test_blocklist(spark):
+    # made-up control and data words for the test
     rows = [(1, T0, "control", "DROP", 0), (2, T0, "control", "IGNORE", 0), (3, T0, "data", "data", 0),
             (4, T0, "data", "DROP", 0), (5, T0, "data", "artisans", 0), (6, T0, "data", "IGNORE", 0),
             (7, T0, "data", "x", 0), (8, T0, "control", "x", 0), (9, T0, "data", "x", 0),
