@@ -27,10 +27,14 @@ def _micros(seconds: float) -> int:
 
 
 def prior_max(df: DataFrame, keys: list[str], value: Column, name: str,
-              order: str = "seq", block_rows: int = ROW_BLOCK) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among earlier rows (by ``order``) of the same keys."""
+              order: str = "seq", block_rows: int = ROW_BLOCK,
+              copies_of: list[str] | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among earlier rows (by ``order``) of the same keys.
+
+    ``copies_of`` drops exact copies inside the scan's own partitioning.
+    """
     return ordered_scan(df, keys, [order], row_block(order, block_rows),
-                        [Scan(name, "max", value, inclusive=False)])
+                        [Scan(name, "max", value, inclusive=False)], copies_of)
 
 
 def _finish(df: DataFrame, wm: Column, cols: list[str]) -> DataFrame:
@@ -74,17 +78,18 @@ def arrival_lag_lateness(log: DataFrame, lag_seconds: float = 5.0) -> DataFrame:
 
 def ride_event_lateness(events: DataFrame, bound_seconds: float = 60.0,
                         block_rows: int = ROW_BLOCK) -> DataFrame:
-    """Distinct ride events (with ``event_time``) audited per source partition."""
-    d = prior_max(events, ["source_partition"], F.col("event_time"), "__max", block_rows=block_rows)
+    """Ride events (with ``event_time``; exact copies allowed) audited per source partition."""
+    d = prior_max(events, ["source_partition"], F.col("event_time"), "__max", block_rows=block_rows,
+                  copies_of=["ride_id", "is_start"])
     wm = F.timestamp_micros(F.unix_micros("__max") - F.lit(_micros(bound_seconds)))
     return _finish(d, wm, ["ride_id", "is_start", "source_partition", "seq", "event_time"])
 
 
 def lateness_summary(rows: DataFrame, bound_seconds: float = 60.0,
-                     block_rows: int = ROW_BLOCK) -> DataFrame:
+                     block_rows: int = ROW_BLOCK, copies_of: list[str] | None = None) -> DataFrame:
     """Per (feed, source_partition): rows, late rows and the largest lag among late rows."""
     d = prior_max(rows, ["feed", "source_partition"], F.col("event_time"), "__max",
-                  block_rows=block_rows)
+                  block_rows=block_rows, copies_of=copies_of)
     lag_micros = F.unix_micros("__max") - F.unix_micros("event_time")
     late = F.coalesce(lag_micros >= F.lit(_micros(bound_seconds)), F.lit(False))
     lag = lag_micros / F.lit(1000000.0)

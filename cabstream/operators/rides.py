@@ -127,9 +127,9 @@ def running_max_duration(rides: DataFrame, block_rows: int = ROW_BLOCK) -> DataF
 
 def running_driver_counts(rides: DataFrame, block_rows: int = ROW_BLOCK) -> DataFrame:
     """After each distinct event (by seq), how many events its driver has had so far."""
-    d = distinct_events(rides.select("ride_id", "is_start", "seq", "driver_id"))
+    d = rides.select("ride_id", "is_start", "seq", "driver_id")
     scanned = ordered_scan(d, ["driver_id"], ["seq"], row_block("seq", block_rows),
-                           [Scan("cnt", "sum", F.lit(1).cast("long"))])
+                           [Scan("cnt", "sum", F.lit(1).cast("long"))], copies_of=["ride_id", "is_start"])
     return scanned.select("ride_id", "is_start", "seq", "driver_id", "cnt")
 
 
@@ -140,11 +140,10 @@ def driver_event_counts(rides: DataFrame) -> DataFrame:
 
 def ordered_events(rides: DataFrame, bucket_micros: int = 60 * 1000000) -> DataFrame:
     """Distinct events numbered by (event_time, START first, ride_id)."""
-    d = distinct_events(rides.select("ride_id", "is_start", "start_time", "end_time"))
-    d = d.select("ride_id", "is_start", event_time().alias("event_time"),
-                 F.when(F.col("is_start"), 0).otherwise(1).alias("__end_first"))
+    d = rides.select("ride_id", "is_start", event_time().alias("event_time"),
+                     F.when(F.col("is_start"), 0).otherwise(1).alias("__end_first"))
     out = global_position(d, ["event_time", "__end_first", "ride_id"],
-                          time_block("event_time", bucket_micros))
+                          time_block("event_time", bucket_micros), copies_of=["ride_id", "is_start"])
     return out.select("ride_id", "is_start", "event_time", "pos")
 
 

@@ -53,15 +53,23 @@ def time_block(col: str, width_micros: int = TIME_BLOCK_MICROS) -> Column:
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column,
-                 scans: list[Scan]) -> DataFrame:
+                 scans: list[Scan], copies_of: list[str] | None = None) -> DataFrame:
     """Add one column per ``Scan`` computed along ``order`` within each key.
 
     ``order`` columns are ascending and should be unique within a key; ``block``
     must never decrease along the order.  ``keys`` may be empty for one global
     sequence.
+
+    ``copies_of`` names the columns that identify a row when the input holds exact
+    copies.  Copies share key, order and block, so the rows are hash-partitioned
+    once by (key, block) and copies are dropped inside those partitions: the
+    de-duplication, the block summary and the in-block window all reuse that one
+    exchange instead of shuffling the data twice.
     """
     blk = "__blk"
     d = df.withColumn(blk, block)
+    if copies_of:
+        d = d.repartition(*[F.col(k) for k in keys], F.col(blk)).dropDuplicates([*keys, blk, *copies_of])
     for i, s in enumerate(scans):
         d = d.withColumn(f"__v{i}", s.expr)
     # a single order column keeps max_by's buffer fixed-width (hash aggregation)
@@ -91,9 +99,14 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
             prior_cols.append(F.max(b).over(before).alias(f"__p{i}"))
         else:
             prior_cols.append(F.lag(b).over(wb).alias(f"__p{i}"))
-    prior = summary.select(*keys, blk, *prior_cols)
-
-    joined = d.join(prior, [*keys, blk], "inner")
+    prior = summary.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+                           F.col(blk).alias("__pblk"), *prior_cols)
+
+    # null-safe equality keeps rows whose key is null (they form their own key)
+    cond = F.col(blk) == F.col("__pblk")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__k{i}"))
+    joined = d.join(prior, cond, "inner").drop("__pblk", *[f"__k{i}" for i in range(len(keys))])
     wi = Window.partitionBy(*keys, blk).orderBy(*order)
     upto = wi.rowsBetween(Window.unboundedPreceding, 0)
     upto_before = wi.rowsBetween(Window.unboundedPreceding, -1)
@@ -115,10 +128,11 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     return out.drop(*drop)
 
 
-def global_position(df: DataFrame, order: list[str], block: Column, name: str = "pos") -> DataFrame:
+def global_position(df: DataFrame, order: list[str], block: Column, name: str = "pos",
+                    copies_of: list[str] | None = None) -> DataFrame:
     """Number rows 1, 2, 3... along ``order`` without gathering them in one task.
 
     Rows are bucketed by ``block`` (which must not decrease along the order); a
     running count over the small bucket table gives each bucket its offset.
     """
-    return ordered_scan(df, [], order, block, [Scan(name, "sum", F.lit(1).cast("long"))])
+    return ordered_scan(df, [], order, block, [Scan(name, "sum", F.lit(1).cast("long"))], copies_of)

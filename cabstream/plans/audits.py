@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstream.operators import audit, clock
-from cabstream.operators.rides import distinct_events, event_time
-from cabstream.operators.fares import distinct_fares
+from cabstream.operators.rides import event_time
 from cabstream.operators.scan import Scan, ordered_scan, row_block
 from cabstream.sources.tables import read_table
 
@@ -43,22 +42,21 @@ def audit_arrival_lag(spark: SparkSession, folder: str, lag_seconds: float = 5.0
 
 def ride_lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ride events late under a 60-second disorder bound, per feed partition in seq order."""
-    ev = distinct_events(read_table(spark, folder, "ride_events").select(
-        "ride_id", "is_start", "start_time", "end_time", "source_partition", "seq"))
+    ev = read_table(spark, folder, "ride_events").select(
+        "ride_id", "is_start", "start_time", "end_time", "source_partition", "seq")
     return audit.ride_event_lateness(ev.withColumn("event_time", event_time()))
 
 
 def feed_lateness_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and partition: rows, rows late under a 60-second bound, and their largest lag."""
-    rides = distinct_events(read_table(spark, folder, "ride_events").select(
-        "ride_id", "is_start", "start_time", "end_time", "source_partition", "seq"))
-    rides = rides.select(F.lit("rides").alias("feed"), "source_partition", "seq",
-                         event_time().alias("event_time"))
-    fares = distinct_fares(read_table(spark, folder, "ride_fares").select(
-        "ride_id", "start_time", "source_partition", "seq"))
-    fares = fares.select(F.lit("fares").alias("feed"), "source_partition", "seq",
-                         F.col("start_time").alias("event_time"))
-    return audit.lateness_summary(rides.unionByName(fares))
+    rides = read_table(spark, folder, "ride_events").select(
+        F.lit("rides").alias("feed"), "ride_id", "is_start", "source_partition", "seq",
+        event_time().alias("event_time"))
+    fares = read_table(spark, folder, "ride_fares").select(
+        F.lit("fares").alias("feed"), "ride_id", F.lit(None).cast("boolean").alias("is_start"),
+        "source_partition", "seq", F.col("start_time").alias("event_time"))
+    # copies are exact, so (ride_id, is_start) identifies an event within its feed
+    return audit.lateness_summary(rides.unionByName(fares), copies_of=["ride_id", "is_start"])
 
 
 def sorted_clock_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,11 +82,11 @@ def watermarked_ride_windows(spark: SparkSession, folder: str, bound_seconds: fl
     greatest earlier event time minus the bound.  A row whose window has already
     closed (window end <= watermark) is dropped and counted in ``dropped``.
     """
-    ev = distinct_events(read_table(spark, folder, "ride_events").select(
-        "ride_id", "is_start", "start_time", "end_time", "seq"))
-    ev = ev.select("seq", event_time().alias("event_time"))
+    ev = read_table(spark, folder, "ride_events").select(
+        "ride_id", "is_start", "seq", event_time().alias("event_time"))
     d = ordered_scan(ev, [], ["seq"], row_block("seq"),
-                     [Scan("__max", "max", F.col("event_time"), inclusive=False)])
+                     [Scan("__max", "max", F.col("event_time"), inclusive=False)],
+                     copies_of=["ride_id", "is_start"])
     wm = F.unix_micros("__max") - F.lit(int(bound_seconds * 1000000))
     d = d.withColumn("w", F.window("event_time", size))
     closed = F.coalesce(F.unix_micros(F.col("w.end")) <= wm, F.lit(False))

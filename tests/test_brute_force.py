@@ -24,7 +24,7 @@ T0 = dt.datetime(2013, 1, 1)
 def test_blocked_scan_equals_plain_window(spark):
     rng = random.Random(7)
     # made-up rows for the test: one hot key holding about a third of the rows, values with nulls
-    rows = [(i, "hot" if rng.random() < 0.34 else f"k{rng.randrange(20)}",
+    rows = [(i, "hot" if rng.random() < 0.34 else (None if rng.random() < 0.05 else f"k{rng.randrange(20)}"),
              None if rng.random() < 0.1 else rng.randrange(-50, 50)) for i in range(600)]
     df = spark.createDataFrame(rows, "seq bigint, key string, v int")
     got = ordered_scan(df, ["key"], ["seq"], row_block("seq", 17), [
@@ -40,6 +40,12 @@ def test_blocked_scan_equals_plain_window(spark):
     assert a == b
     pos = global_position(df, ["seq"], row_block("seq", 13)).orderBy("seq").collect()
     assert [r.pos for r in pos] == list(range(1, 601))
+    # exact copies dropped inside the scan's partitioning give the same result
+    doubled = df.unionByName(df.filter(F.col("seq") % 7 == 0))
+    again = ordered_scan(doubled, ["key"], ["seq"], row_block("seq", 17), [
+        Scan("cnt", "sum", F.lit(1).cast("long")), Scan("s", "sum", F.col("v").cast("long")),
+        Scan("mx", "max", F.col("v"), inclusive=False), Scan("prev", "lag", F.col("v"))], copies_of=["seq"])
+    assert sorted(tuple(r) for r in again.select("seq", "cnt", "s", "mx", "prev").collect()) == b
 
 
 def pair_model(events, ttl=None):
