@@ -68,13 +68,15 @@ def touched_cells(rides: DataFrame) -> DataFrame:
     return with_cell_centres(cells).select("cell", "lon", "lat")
 
 
-def finished_rides(rides: DataFrame) -> DataFrame:
-    """Distinct END events in the area with whole minutes and pickup cell; includes bad rows.
+def finished_rides(rides: DataFrame, distinct: bool = True) -> DataFrame:
+    """END events in the area with whole minutes and pickup cell; includes bad rows.
 
-    ``bad`` marks rides that end before they start.
+    ``bad`` marks rides that end before they start.  Copies are removed unless
+    ``distinct`` is false (for callers that drop them in their own partitioning).
     """
     ends = rides.filter(~F.col("is_start") & both_points_inside())
-    ends = ends.dropDuplicates(["ride_id"])
+    if distinct:
+        ends = ends.dropDuplicates(["ride_id"])
     micros = F.unix_micros("end_time") - F.unix_micros("start_time")
     return ends.withColumns({
         "minutes": (micros / F.lit(60000000)).cast("long").cast("int"),
@@ -116,10 +118,11 @@ def longest_ride_by_cell(rides: DataFrame, prepared: bool = False) -> tuple[Data
 
 def running_max_duration(rides: DataFrame, block_rows: int = ROW_BLOCK) -> DataFrame:
     """Per kept finished ride, the running maximum in its pickup cell by seq and who holds it."""
-    fr = finished_rides(rides).filter(~F.col("bad")).select("ride_id", "seq", "start_cell", "minutes")
+    fr = finished_rides(rides, distinct=False).filter(~F.col("bad")).select("ride_id", "seq", "start_cell",
+                                                                            "minutes")
     best = F.struct(F.col("minutes"), (-F.col("seq")).alias("neg_seq"), F.col("ride_id"))
     scanned = ordered_scan(fr, ["start_cell"], ["seq"], row_block("seq", block_rows),
-                           [Scan("best", "max", best)])
+                           [Scan("best", "max", best)], copies_of=["ride_id"])
     return scanned.select("ride_id", "seq", "start_cell", "minutes",
                           F.col("best.minutes").alias("running_max"),
                           F.col("best.ride_id").alias("best_ride_id"))
