@@ -329,10 +329,22 @@ def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path
     counted as observed metrics of the same query (``rides_topic`` in the query
     progress: ``messages`` and ``skipped``).
     """
-    from cabstream.functions.text import computed_once
-    from cabstream.sources.feeds import ride_fields, ride_split
     from cabstream.sources.topics import read_topic
     msgs = read_topic(spark, servers, topic, **kafka_options)
+    return popular_places_from_messages(msgs, out_path, checkpoint, delay, available_now=False)
+
+
+def popular_places_from_messages(messages: DataFrame, out_path: str, checkpoint: str,
+                                 delay: str = "60 seconds", topic: str | None = None,
+                                 available_now: bool = True) -> StreamingQuery:
+    """Popular places from a stream of broker-shaped records (partition, offset, value).
+
+    With ``topic`` only that topic's records are used (for captured multi-topic
+    streams).  Skipped records are counted as observed metrics ``rides_topic``.
+    """
+    from cabstream.functions.text import computed_once
+    from cabstream.sources.feeds import ride_fields, ride_split
+    msgs = messages if topic is None else messages.filter(F.col("topic") == topic)
     raw = F.col("value").cast("string")
     decoded = msgs.select("partition", "offset",
                           F.when(F.col("value").isNotNull() & F.is_valid_utf8(raw), raw).alias("line"))
@@ -346,7 +358,7 @@ def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path
         F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
          .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
     located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
-    return _start(places.count_places(located), out_path, checkpoint, available_now=False)
+    return _start(places.count_places(located), out_path, checkpoint, available_now=available_now)
 
 
 def watermarked_ride_windows(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,

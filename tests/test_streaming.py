@@ -374,3 +374,20 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     write_batch_once(df, path)
     write_batch_once(df, path)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_broker_flagship_on_captured_messages(spark, src, tmp_path):
+    from cabstream.plans import topics as topic_jobs
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    far = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
+    sentinel = [dict(topic="rides", partition=0, offset=10 ** 12, timestamp=far, key=None,
+                     value=b"-1,START,2014-01-01 00:00:00,1970-01-01 00:00:00,-73.98,40.75,-73.98,40.75,1,1,1")]
+    split_table(src, "topic_messages", inp, "offset", extra_rows=sentinel)
+    msgs = spark.readStream.schema(TABLES["topic_messages"]).option("maxFilesPerTrigger", 1).parquet(inp)
+    q = jobs.popular_places_from_messages(msgs, out, str(tmp_path / "ck"), delay="1 day", topic="rides")
+    run(q)
+    batch = topic_jobs.kafka_popular_places(spark, src)
+    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+    skipped = sum(p.observedMetrics["rides_topic"]["skipped"] for p in q.recentProgress
+                  if "rides_topic" in p.observedMetrics)
+    assert skipped == topic_jobs.rides_topic_skipped(spark, src).count()
