@@ -424,3 +424,38 @@ def popular_places_sql(spark: SparkSession, source: str, out_path: str, checkpoi
     result = spark.sql(places.POPULAR_PLACES_SQL.format(size="15 minutes", slide="5 minutes",
                                                         threshold=int(threshold)))
     return _start(result, out_path, _checkpoint(spark, "popular_places_sql", checkpoint), available_now=available_now)
+
+
+def cleansed_ride_messages(rides: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+    """Cleansed ride events of a ride stream as (key, value) broker messages.
+
+    The key (``ride_id,START|END``) is stable, so readers keep one message per key
+    even though the broker sink delivers at least once.
+    """
+    from cabstream.operators import export
+    d = rides.withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
+    return d.filter(both_points_inside()).select(
+        export.ride_message_key().alias("key"), F.encode(export.ride_line("display"), "UTF-8").alias("value"))
+
+
+def cleansed_rides_to_topic(spark: SparkSession, source: str, servers: str, topic: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Cleanse new ride events and publish them as text lines to a broker topic."""
+    rides = stream_table(spark, source, "ride_events", max_files_per_trigger)
+    return publish_rides(cleansed_ride_messages(rides), servers, topic, checkpoint)
+
+
+def register_words_view(messages: DataFrame, name: str = "words") -> DataFrame:
+    """Register valid ``id,name`` records of the words topic (batch or stream) as the SQL view ``words``."""
+    from cabstream.sources.topics import word_rows
+    rows = word_rows(messages)
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
+def topic_text_values(spark: SparkSession, servers: str, topic: str, out_path: str, checkpoint: str,
+                      **kafka_options) -> StreamingQuery:
+    """Decode a topic's values as UTF-8 text (null values pass through) into a Parquet table."""
+    from cabstream.sources.topics import read_topic, text_values
+    msgs = read_topic(spark, servers, topic, **kafka_options)
+    return _start(text_values(msgs), out_path, checkpoint, available_now=False)

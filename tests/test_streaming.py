@@ -391,3 +391,25 @@ def test_broker_flagship_on_captured_messages(spark, src, tmp_path):
     skipped = sum(p.observedMetrics["rides_topic"]["skipped"] for p in q.recentProgress
                   if "rides_topic" in p.observedMetrics)
     assert skipped == topic_jobs.rides_topic_skipped(spark, src).count()
+
+
+def test_cleansed_messages_and_words_view_on_streams(spark, src, tmp_path):
+    from cabstream.plans import exports as export_jobs
+    from cabstream.plans import topics as topic_jobs
+    rin, out = str(tmp_path / "rides"), str(tmp_path / "out")
+    split_table(src, "ride_events", rin, "seq")
+    rides = spark.readStream.schema(TABLES["ride_events"]).option("maxFilesPerTrigger", 1).parquet(rin)
+    q = (jobs.cleansed_ride_messages(rides).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ck1")).trigger(availableNow=True).start())
+    run(q)
+    assert norm_rows(spark.read.parquet(out).collect()) == \
+        norm_rows(export_jobs.cleansed_rides_to_topic(spark, src).collect())
+    tin, wout = str(tmp_path / "topic"), str(tmp_path / "words")
+    split_table(src, "topic_messages", tin, "offset")
+    msgs = spark.readStream.schema(TABLES["topic_messages"]).option("maxFilesPerTrigger", 1).parquet(tin)
+    jobs.register_words_view(msgs)
+    q = (spark.sql("SELECT partition, offset, id, name FROM words").writeStream.format("parquet")
+         .option("path", wout).option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start())
+    run(q)
+    assert norm_rows(spark.read.parquet(wout).collect()) == \
+        norm_rows(topic_jobs.words_topic_table(spark, src).collect())
