@@ -89,4 +89,4 @@ def assert_same_rows(spark_rows, duck_rows, label=""):
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
         raise AssertionError(f"{label}: {sum(a.values())} vs {sum(b.values())} rows; "
-                             f"only in Spark {only_a}; only in reference {only_b}")
+                             f"only in Spark {only_a}; only in expected {only_b}")

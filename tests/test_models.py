@@ -1,4 +1,4 @@
-"""Randomised inputs with a hot key, small scan blocks, and sequential Python models as the reference.
+"""Randomised inputs with a hot key, small scan blocks, and sequential Python models giving the expected rows.
 
 All rows here are made up for the tests by seeded random generators.
 """
