@@ -129,23 +129,36 @@ def pair_once(spark: SparkSession, rides_source: str, fares_source: str, out_pat
               checkpoint: str | None = None, ttl_seconds: float | None = None,
               max_files_per_trigger: int | None = None, dedupe_delay: str = "1 hour",
               available_now: bool = True) -> StreamingQuery:
-    """The pair-once rule with per-ride state (waiting row, expired count) in the state store."""
+    """The pair-once rule with per-ride state (the waiting row) in the state store.
+
+    Rows of the output have ``kind`` 'pair', or 'expired' for waiting rows evicted
+    by ``ttl_seconds`` (then ``paired_at`` is the evicted row's arrival time);
+    :func:`pairs_only` keeps the pairs.
+    """
     r = stream_table(spark, rides_source, "ride_events", max_files_per_trigger) \
         .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"]) \
-        .select("ride_id", "is_start", "seq", F.unix_micros("arrival_time").alias("arrival_us"),
+        .select("ride_id", "is_start", "seq", "arrival_time", F.unix_micros("arrival_time").alias("arrival_us"),
                 F.lit(0).alias("side"))
     f = stream_table(spark, fares_source, "ride_fares", max_files_per_trigger) \
         .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
-        .select("ride_id", F.lit(None).cast("boolean").alias("is_start"), "seq",
+        .select("ride_id", F.lit(None).cast("boolean").alias("is_start"), "seq", "arrival_time",
                 F.unix_micros("arrival_time").alias("arrival_us"), F.lit(1).alias("side"))
     ttl_us = None if ttl_seconds is None else int(round(ttl_seconds * 1000000))
+    timeout = GroupStateTimeout.NoTimeout if ttl_us is None else GroupStateTimeout.EventTimeTimeout
+    # both inputs carry the arrival-time watermark of their de-duplication; the
+    # time-to-live timeouts fire against it
     pairs = r.unionByName(f).groupBy("ride_id").applyInPandasWithState(
-        st.pair_once_step(ttl_us), st.PAIR_OUT, st.PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = pairs.select("ride_id", "is_start", "ride_seq", "fare_seq",
+        st.pair_once_step(ttl_us), st.PAIR_OUT, st.PAIR_STATE, "append", timeout)
+    out = pairs.select("kind", "ride_id", "is_start", "ride_seq", "fare_seq",
                        F.timestamp_micros("paired_at_us").alias("paired_at"))
     return _start(out, out_path, _checkpoint(spark, "pair_once", checkpoint), available_now=available_now)
 
 
+def pairs_only(written: DataFrame) -> DataFrame:
+    """The completed pairs of a :func:`pair_once` output table."""
+    return written.filter(F.col("kind") == "pair").drop("kind")
+
+
 def blocklisted_words(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Control and data words on one stream; each word's block lives in keyed state forever."""

@@ -14,14 +14,30 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-PAIR_OUT = "ride_id long, is_start boolean, ride_seq long, fare_seq long, paired_at_us long"
+# kind is 'pair' for a completed pair, 'expired' for a waiting row evicted by its time-to-live
+PAIR_OUT = "kind string, ride_id long, is_start boolean, ride_seq long, fare_seq long, paired_at_us long"
 PAIR_STATE = "side int, seq long, is_start boolean, arrival_us long, expired long"
 
 
 def pair_once_step(ttl_us: int | None):
-    """State machine of the pair-once rule for one ride_id, with optional expiry."""
+    """State machine of the pair-once rule for one ride_id, with optional expiry.
+
+    With a time-to-live the waiting row also carries an event-time timeout at its
+    arrival plus the ttl; when the arrival-time watermark passes it, the row is
+    evicted and reported as ``expired``, so rides that never complete hold no state.
+    """
+    cols = ["kind", "ride_id", "is_start", "ride_seq", "fare_seq", "paired_at_us"]
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            side, seq, is_start, arrival, _expired = state.get
+            state.remove()
+            if side is None:
+                yield pd.DataFrame([], columns=cols)
+            else:
+                yield pd.DataFrame([("expired", key[0], is_start, seq if side == 0 else None,
+                                     seq if side == 1 else None, arrival)], columns=cols)
+            return
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.sort_values(["arrival_us", "side", "seq"], kind="mergesort")
         waiting = state.get if state.exists else None
@@ -36,17 +52,23 @@ def pair_once_step(ttl_us: int | None):
                 waiting, expired = None, expired + 1
             if waiting is not None and waiting[0] != side:
                 if side == 1:
-                    out.append((key[0], waiting[2], waiting[1], seq, arrival))
+                    out.append(("pair", key[0], waiting[2], waiting[1], seq, arrival))
                 else:
-                    out.append((key[0], is_start, seq, waiting[1], arrival))
+                    out.append(("pair", key[0], is_start, seq, waiting[1], arrival))
                 waiting = None
             else:
                 waiting = (side, seq, is_start, arrival, expired)
         if waiting is None:
-            state.update((None, None, None, None, expired))
+            if ttl_us is None:
+                state.update((None, None, None, None, expired))
+            else:
+                state.remove()
         else:
             state.update((waiting[0], waiting[1], waiting[2], waiting[3], expired))
-        yield pd.DataFrame(out, columns=["ride_id", "is_start", "ride_seq", "fare_seq", "paired_at_us"])
+            if ttl_us is not None:
+                due_ms = (waiting[3] + ttl_us) // 1000
+                state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=cols)
 
     return step
 

@@ -127,7 +127,25 @@ def test_pair_once_stream_equals_batch(spark, src, tmp_path):
     split_table(src, "ride_fares", fin, "arrival_time", bounds=bounds)
     run(jobs.pair_once(spark, rin, fin, out, str(tmp_path / "ck"), max_files_per_trigger=1))
     batch = pairing.pair_once(read_table(spark, src, "ride_events"), read_table(spark, src, "ride_fares"))
-    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+    assert norm_rows(jobs.pairs_only(spark.read.parquet(out)).collect()) == norm_rows(batch.collect())
+
+
+def test_pair_once_with_ttl_evicts_state(spark, src, tmp_path):
+    rin, fin, out = str(tmp_path / "rides"), str(tmp_path / "fares"), str(tmp_path / "out")
+    bounds = split_table(src, "ride_events", rin, "arrival_time")
+    split_table(src, "ride_fares", fin, "arrival_time", bounds=bounds)
+    q = jobs.pair_once(spark, rin, fin, out, str(tmp_path / "ck"), ttl_seconds=120,
+                       max_files_per_trigger=1, dedupe_delay="10 minutes")
+    run(q)
+    written = spark.read.parquet(out)
+    got = norm_rows(jobs.pairs_only(written).collect())
+    rides, fares = read_table(spark, src, "ride_events"), read_table(spark, src, "ride_fares")
+    batch = norm_rows(pairing.pair_once(rides, fares, ttl_seconds=120).collect())
+    # every streamed pair is a pair of the batch rule; the stream can only miss pairs
+    # whose rows arrived later than the watermark delay
+    assert not (got - batch)
+    assert sum(got.values()) >= 0.95 * sum(batch.values())
+    assert written.filter("kind = 'expired'").count() > 0
 
 
 def test_blocklist_stream_equals_batch(spark, src, tmp_path):
