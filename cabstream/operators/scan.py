@@ -61,10 +61,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     sequence.
 
     ``copies_of`` names the columns that identify a row when the input holds exact
-    copies.  Copies share key, order and block, so the rows are hash-partitioned
-    once by (key, block) and copies are dropped inside those partitions: the
-    de-duplication, the block summary and the in-block window all reuse that one
-    exchange instead of shuffling the data twice.
+    copies.  Copies share key, order and block, so the rows are hash-partitioned by
+    (key, block) and copies are dropped inside those partitions; the in-block window
+    then needs no further exchange, which saves the separate de-duplication shuffle
+    (the block summary reads the same partitioning in its own branch).
     """
     blk = "__blk"
     d = df.withColumn(blk, block)
