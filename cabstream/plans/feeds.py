@@ -11,11 +11,12 @@ from cabstream.functions.geo import cell_id
 from cabstream.operators.rides import both_points_inside
 from cabstream.sources.actions import parse_action_log
 from cabstream.sources.feeds import first_by_position, parse_fare_lines, parse_ride_lines, validation_counts
-from cabstream.sources.tables import read_table
+from cabstream.sources.tables import read_table, spread
 
 
 def _lines(spark, folder, feed):
-    return read_table(spark, folder, "feed_lines").filter(F.col("feed") == feed)
+    return spread(read_table(spark, folder, "feed_lines").filter(F.col("feed") == feed).select(
+        "feed", "file", "line_no", "line"))
 
 
 def ride_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +41,7 @@ def ingest_fare_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines read, accepted and rejected per raw file."""
-    return validation_counts(read_table(spark, folder, "feed_lines")).select(
+    return validation_counts(spread(read_table(spark, folder, "feed_lines"))).select(
         "feed", "file", "lines", "valid", "invalid")
 
 

@@ -10,11 +10,11 @@ from cabstream.operators import places
 from cabstream.operators.rides import both_points_inside
 from cabstream.sources import topics
 from cabstream.sources.feeds import first_by_position, parse_ride_lines
-from cabstream.sources.tables import read_table
+from cabstream.sources.tables import read_table, spread
 
 
 def _messages(spark, folder):
-    return read_table(spark, folder, "topic_messages")
+    return spread(read_table(spark, folder, "topic_messages"))
 
 
 def topic_text_values(spark: SparkSession, folder: str) -> DataFrame:
