@@ -134,3 +134,25 @@ def format_float(x) -> Column:
     large = F.concat(s.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
     expanded = F.when(F.abs(c) < 1, F.when(small.rlike("[1-9]"), small)).otherwise(large)
     return F.when(~s.contains("E"), s).otherwise(F.coalesce(expanded, s))
+
+
+# The same checks as SQL text, for parsers that build many columns at once: one
+# expression string per output column keeps plan construction cheap.
+_SQL_INTEGER_RE = r"\\A[+-]?[0-9]+\\z"
+_SQL_DECIMAL_RE = r"\\A[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+_SQL_TIME_RE = r"\\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\\z"
+
+
+def sql_is_integer(x: str, type_name: str = "bigint") -> str:
+    return f"coalesce(({x}) RLIKE '{_SQL_INTEGER_RE}' AND try_cast({x} AS {type_name}) IS NOT NULL, false)"
+
+
+def sql_is_decimal(x: str) -> str:
+    return f"coalesce(({x}) RLIKE '{_SQL_DECIMAL_RE}', false)"
+
+
+def sql_parse_utc_time(x: str) -> str:
+    part = lambda pos, n, t="int": f"CAST(substring({x}, {pos}, {n}) AS {t})"
+    ts = (f"try_make_timestamp({part(1, 4)}, {part(6, 2)}, {part(9, 2)}, {part(12, 2)}, {part(15, 2)}, "
+          f"{part(18, 2, 'decimal(16,6)')}, 'UTC')")
+    return f"CASE WHEN coalesce(({x}) RLIKE '{_SQL_TIME_RE}', false) THEN {ts} END"

@@ -21,22 +21,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstream.functions.text import computed_once, is_decimal, is_integer, parse_utc_time, split_keep_inner
+from cabstream.functions.text import computed_once, split_keep_inner, sql_is_decimal, sql_is_integer, sql_parse_utc_time
 
 RIDE_FIELDS = 11
 FARE_FIELDS = 8
 
 
-def _field(arr: Column, i: int) -> Column:
-    return F.get(arr, i)
-
-
-def _float_or_zero(s: Column, allow_nan: bool) -> tuple[Column, Column]:
-    ok = (s == F.lit("")) | is_decimal(s)
-    if allow_nan:
-        ok = ok | (s == F.lit("NaN"))
-    val = F.when(s == F.lit(""), F.lit(0.0).cast("float")).otherwise(s.try_cast("float"))
-    return F.coalesce(ok, F.lit(False)), val
+def _money_or_zero(x: str, allow_nan: bool) -> tuple[str, str]:
+    """(valid, value) SQL for a float field where empty means 0.0."""
+    ok = f"(({x}) = '' OR {sql_is_decimal(x)}" + (f" OR ({x}) = 'NaN'" if allow_nan else "") + ")"
+    val = f"CASE WHEN ({x}) = '' THEN CAST(0.0 AS FLOAT) ELSE try_cast({x} AS FLOAT) END"
+    return f"coalesce({ok}, false)", val
 
 
 def ride_split(line: Column) -> Column:
@@ -45,29 +40,28 @@ def ride_split(line: Column) -> Column:
 
 
 def ride_fields(f: Column) -> tuple[Column, dict[str, Column]]:
-    """(valid, parsed columns) for the split fields of a ride line."""
-    g = lambda i: _field(f, i)
-    tag = g(1)
-    t1, t2 = parse_utc_time(g(2)), parse_utc_time(g(3))
-    coords = [_float_or_zero(g(i), True) for i in range(4, 8)]
-    valid = ((F.size(f) == RIDE_FIELDS) & is_integer(g(0)) & tag.isin("START", "END")
-             & t1.isNotNull() & t2.isNotNull()
-             & coords[0][0] & coords[1][0] & coords[2][0] & coords[3][0]
-             & is_integer(g(8), "smallint") & is_integer(g(9)) & is_integer(g(10)))
-    is_start = tag == F.lit("START")
+    """(valid, parsed columns) for the split fields of a ride line (the ``__f`` column)."""
+    g = lambda i: f"get(__f, {i})"
+    t1, t2 = sql_parse_utc_time(g(2)), sql_parse_utc_time(g(3))
+    coords = [_money_or_zero(g(i), True) for i in range(4, 8)]
+    valid = " AND ".join([
+        f"size(__f) = {RIDE_FIELDS}", sql_is_integer(g(0)), f"{g(1)} IN ('START', 'END')",
+        f"({t1}) IS NOT NULL", f"({t2}) IS NOT NULL", *[ok for ok, _ in coords],
+        sql_is_integer(g(8), "smallint"), sql_is_integer(g(9)), sql_is_integer(g(10))])
+    start = f"{g(1)} = 'START'"
     cols = {
-        "ride_id": g(0).try_cast("bigint"),
-        "is_start": is_start,
-        "start_time": F.when(is_start, t1).otherwise(t2),
-        "end_time": F.when(is_start, t2).otherwise(t1),
+        "ride_id": f"try_cast({g(0)} AS BIGINT)",
+        "is_start": start,
+        "start_time": f"CASE WHEN {start} THEN {t1} ELSE {t2} END",
+        "end_time": f"CASE WHEN {start} THEN {t2} ELSE {t1} END",
         "start_lon": coords[0][1], "start_lat": coords[1][1],
         "end_lon": coords[2][1], "end_lat": coords[3][1],
-        "passenger_cnt": g(8).try_cast("smallint"),
-        "taxi_id": g(9).try_cast("bigint"),
-        "driver_id": g(10).try_cast("bigint"),
+        "passenger_cnt": f"try_cast({g(8)} AS SMALLINT)",
+        "taxi_id": f"try_cast({g(9)} AS BIGINT)",
+        "driver_id": f"try_cast({g(10)} AS BIGINT)",
         "event_time": t1,
     }
-    return F.coalesce(valid, F.lit(False)), cols
+    return _exprs(f, valid, cols)
 
 
 def fare_split(line: Column) -> Column:
@@ -76,24 +70,30 @@ def fare_split(line: Column) -> Column:
 
 
 def fare_fields(f: Column) -> tuple[Column, dict[str, Column]]:
-    """(valid, parsed columns) for the split fields of a fare line."""
-    g = lambda i: _field(f, i)
-    t = parse_utc_time(g(3))
-    tip_ok, tip = _float_or_zero(g(5), False)
-    tolls_ok, tolls = _float_or_zero(g(6), False)
-    valid = ((F.size(f) == FARE_FIELDS) & is_integer(g(0)) & is_integer(g(1)) & is_integer(g(2))
-             & t.isNotNull() & tip_ok & tolls_ok & is_decimal(g(7)))
+    """(valid, parsed columns) for the split fields of a fare line (the ``__f`` column)."""
+    g = lambda i: f"get(__f, {i})"
+    t = sql_parse_utc_time(g(3))
+    tip_ok, tip = _money_or_zero(g(5), False)
+    tolls_ok, tolls = _money_or_zero(g(6), False)
+    valid = " AND ".join([
+        f"size(__f) = {FARE_FIELDS}", sql_is_integer(g(0)), sql_is_integer(g(1)), sql_is_integer(g(2)),
+        f"({t}) IS NOT NULL", tip_ok, tolls_ok, sql_is_decimal(g(7))])
     cols = {
-        "ride_id": g(0).try_cast("bigint"),
-        "taxi_id": g(1).try_cast("bigint"),
-        "driver_id": g(2).try_cast("bigint"),
+        "ride_id": f"try_cast({g(0)} AS BIGINT)",
+        "taxi_id": f"try_cast({g(1)} AS BIGINT)",
+        "driver_id": f"try_cast({g(2)} AS BIGINT)",
         "start_time": t,
         "payment_type": g(4),
         "tip": tip, "tolls": tolls,
-        "total_fare": g(7).try_cast("float"),
+        "total_fare": f"try_cast({g(7)} AS FLOAT)",
         "event_time": t,
     }
-    return F.coalesce(valid, F.lit(False)), cols
+    return _exprs(f, valid, cols)
+
+
+def _exprs(f: Column, valid: str, cols: dict[str, str]) -> tuple[Column, dict[str, Column]]:
+    """Turn SQL text over ``__f`` into columns; the fields must be in a column named ``__f``."""
+    return F.expr(f"coalesce({valid}, false)"), {n: F.expr(e) for n, e in cols.items()}
 
 
 def _split(lines: DataFrame, splitter, parser, id_cols: list[str],
