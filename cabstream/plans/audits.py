@@ -16,32 +16,32 @@ def _clock(spark, folder):
 
 
 def audit_bounded_lateness(spark: SparkSession, folder: str, bound_seconds: float = 3.5) -> DataFrame:
-    """Per feed partition in seq order, rows at or below (greatest earlier event time - bound)."""
+    """Every clock event with its watermark (greatest earlier event time in its partition - bound) and late flag."""
     return audit.bounded_lateness(_clock(spark, folder), bound_seconds)
 
 
 def audit_ascending_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed partition in seq order, rows at least 1 ms older than an earlier row."""
+    """Every clock event with its watermark (greatest earlier event time in its partition - 1 ms) and late flag."""
     return audit.ascending_lateness(_clock(spark, folder))
 
 
 def audit_marker_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed partition, rows at or below the greatest event time of earlier marker rows."""
+    """Every clock event with its watermark (greatest event time of earlier marker rows) and late flag."""
     return audit.marker_lateness(_clock(spark, folder))
 
 
 def audit_declared_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed partition, rows at or below the greatest watermark declared by earlier marker rows."""
+    """Every clock event with its watermark (greatest one declared by earlier marker rows) and late flag."""
     return audit.declared_lateness(_clock(spark, folder))
 
 
 def audit_arrival_lag(spark: SparkSession, folder: str, lag_seconds: float = 5.0) -> DataFrame:
-    """Rows whose event time is at or below their own arrival time minus ``lag_seconds``."""
+    """Every clock event with its watermark (its arrival time minus ``lag_seconds``) and late flag."""
     return audit.arrival_lag_lateness(_clock(spark, folder), lag_seconds)
 
 
 def ride_lateness_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct ride events late under a 60-second disorder bound, per feed partition in seq order."""
+    """Every distinct ride event with its watermark under a 60-second disorder bound and late flag."""
     ev = read_table(spark, folder, "ride_events").select(
         "ride_id", "is_start", "start_time", "end_time", "source_partition", "seq")
     return audit.ride_event_lateness(ev.withColumn("event_time", event_time()))
