@@ -34,20 +34,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+# private checkpoint folders of local sessions, per SparkContext
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only a local session (tests,
-    a laptop) may run without it: there a fresh private folder is created and
-    recorded in the session, so later calls agree.  On a cluster an unset value
-    is an error, because a machine-local folder would not survive a lost executor.
+    a laptop) may run without it: there one fresh private folder is created per
+    SparkContext and reused by later calls (the setting itself cannot change at
+    runtime).  On a cluster an unset value is an error, because a machine-local
+    folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="cabstream-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="cabstream-ckpt-")
+        root = _LOCAL_ROOTS[key]
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
