@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstream.functions.geo import cell_id
 from cabstream.operators import places
 from cabstream.operators.rides import both_points_inside
-from cabstream.session import checkpoint_root
+from cabstream.streaming.jobs import _checkpoint
 from cabstream.sources.feeds import parse_fare_lines, parse_ride_lines
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
@@ -59,7 +59,7 @@ def ingest_feed(spark: SparkSession, source: str, feed: str, valid_out: str, qua
                 checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Ingest a folder of ride (``feed='rides'``) or fare files: (valid query, quarantine query)."""
-    ck = checkpoint or os.path.join(checkpoint_root(spark), f"ingest_{feed}")
+    ck = _checkpoint(spark, f"ingest_{feed}", checkpoint, valid_out)
     lines = file_lines(spark, source, max_files_per_trigger)
     parser = parse_ride_lines if feed == "rides" else parse_fare_lines
     good, bad = parser(lines)
@@ -77,7 +77,7 @@ def popular_places_from_files(spark: SparkSession, source: str, out_path: str, q
     first by (file, line_no) when repeats land in different micro-batches and is
     identical to it when repeats are copies of one line.
     """
-    ck = checkpoint or os.path.join(checkpoint_root(spark), "popular_places_from_files")
+    ck = _checkpoint(spark, "popular_places_from_files", checkpoint, out_path)
     good, bad = parse_ride_lines(file_lines(spark, source, max_files_per_trigger))
     located = good.filter(both_points_inside()).select(
         "ride_id", "is_start", "event_time",
@@ -93,7 +93,7 @@ def top_tipped_driver_from_files(spark: SparkSession, source: str, out_path: str
                                  delay: str = "60 seconds", max_files_per_trigger: int | None = None,
                                  available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Top-tipped driver per window straight from raw fare files, with a quarantine."""
-    ck = checkpoint or os.path.join(checkpoint_root(spark), "top_tipped_driver_from_files")
+    ck = _checkpoint(spark, "top_tipped_driver_from_files", checkpoint, out_path)
     good, bad = parse_fare_lines(file_lines(spark, source, max_files_per_trigger))
     fares = good.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
     tips = fares.groupBy(F.window("start_time", size).alias("w"), "driver_id").agg(

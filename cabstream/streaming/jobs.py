@@ -10,6 +10,7 @@ folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,13 @@ from cabstream.streaming import state as st
 from cabstream.streaming.fanout import write_batch_once
 
 
-def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None) -> str:
-    return checkpoint or os.path.join(checkpoint_root(spark), name)
+def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None, sink: str = "") -> str:
+    """The given checkpoint, or one under the shared root named for the job and its sink,
+    so two deployments of a job that write to different places never share state."""
+    if checkpoint:
+        return checkpoint
+    tag = hashlib.sha1(os.path.abspath(sink).encode("utf-8")).hexdigest()[:12] if sink else "default"
+    return os.path.join(checkpoint_root(spark), f"{name}-{tag}")
 
 
 def _start(df: DataFrame, out_path: str, checkpoint: str, mode: str = "append",
@@ -42,7 +48,7 @@ def archive_rides(spark: SparkSession, source: str, out_path: str, checkpoint: s
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append every delivered ride row, unchanged, to a Parquet archive."""
     rides = stream_table(spark, source, "ride_events", max_files_per_trigger)
-    return _start(rides, out_path, _checkpoint(spark, "archive_rides", checkpoint),
+    return _start(rides, out_path, _checkpoint(spark, "archive_rides", checkpoint, out_path),
                   available_now=available_now)
 
 
@@ -62,7 +68,7 @@ def cleanse_rides(spark: SparkSession, source: str, out_path: str, checkpoint: s
     """
     d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay)
     out = d.filter(both_points_inside()).select(*RIDE_OUT).withColumn("event_time", event_time())
-    return _start(out, out_path, _checkpoint(spark, "cleanse_rides", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "cleanse_rides", checkpoint, out_path), available_now=available_now)
 
 
 def popular_places(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -79,7 +85,7 @@ def popular_places(spark: SparkSession, source: str, out_path: str, checkpoint:
          .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
     located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
     result = places.count_places(located, threshold)
-    return _start(result, out_path, _checkpoint(spark, "popular_places", checkpoint), available_now=available_now)
+    return _start(result, out_path, _checkpoint(spark, "popular_places", checkpoint, out_path), available_now=available_now)
 
 
 def top_tipped_driver(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -94,7 +100,7 @@ def top_tipped_driver(spark: SparkSession, source: str, out_path: str, checkpoin
         F.max(F.struct(F.col("tips"), (-F.col("driver_id")).alias("neg_driver"))).alias("best"))
     out = best.select(F.col("w2.end").alias("window_end"), (-F.col("best.neg_driver")).alias("driver_id"),
                       F.col("best.tips").alias("tips"))
-    return _start(out, out_path, _checkpoint(spark, "top_tipped_driver", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "top_tipped_driver", checkpoint, out_path), available_now=available_now)
 
 
 def driver_event_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str | None = None,
@@ -113,7 +119,7 @@ def driver_event_counts(spark: SparkSession, source: str, table_path: str, check
         write_batch_once(batch, os.path.join(table_path, f"batch_id={batch_id}"))
 
     w = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", _checkpoint(spark, "driver_event_counts", checkpoint)))
+         .option("checkpointLocation", _checkpoint(spark, "driver_event_counts", checkpoint, table_path)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
 
@@ -151,7 +157,7 @@ def pair_once(spark: SparkSession, rides_source: str, fares_source: str, out_pat
         st.pair_once_step(ttl_us), st.PAIR_OUT, st.PAIR_STATE, "append", timeout)
     out = pairs.select("kind", "ride_id", "is_start", "ride_seq", "fare_seq",
                        F.timestamp_micros("paired_at_us").alias("paired_at"))
-    return _start(out, out_path, _checkpoint(spark, "pair_once", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "pair_once", checkpoint, out_path), available_now=available_now)
 
 
 def pairs_only(written: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ def blocklisted_words(spark: SparkSession, source: str, out_path: str, checkpoin
     words = stream_table(spark, source, "word_stream", max_files_per_trigger)
     out = words.groupBy("word").applyInPandasWithState(
         st.blocklist_step, st.BLOCK_OUT, st.BLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "blocklisted_words", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "blocklisted_words", checkpoint, out_path), available_now=available_now)
 
 
 def batched_delivery(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -179,7 +185,7 @@ def batched_delivery(spark: SparkSession, source: str, out_path: str, checkpoint
     rd = stream_table(spark, source, "readings", max_files_per_trigger).select("key", "reading_id")
     out = rd.groupBy("key").applyInPandasWithState(
         st.batching_step(threshold), st.BATCH_OUT, st.BATCH_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "batched_delivery", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "batched_delivery", checkpoint, out_path), available_now=available_now)
 
 
 def sorted_clock_events(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -205,7 +211,7 @@ def sorted_clock_events(spark: SparkSession, source: str, out_path: str, checkpo
                          os.path.join(out_path, f"batch_id={batch_id}"))
 
     w = (bucketed.writeStream.outputMode("append").foreachBatch(emit)
-         .option("checkpointLocation", _checkpoint(spark, "sorted_clock_events", checkpoint)))
+         .option("checkpointLocation", _checkpoint(spark, "sorted_clock_events", checkpoint, out_path)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
 
@@ -237,7 +243,7 @@ def rides_with_fares(spark: SparkSession, rides_source: str, fares_source: str,
     cond = (F.col("ride_id") == F.col("f_ride_id")) & \
         F.expr(f"f_arrival BETWEEN r_arrival - INTERVAL {bound} AND r_arrival + INTERVAL {bound}")
     out = r.join(f, cond, "inner").select(*PAIR_RIDE_COLS, *PAIR_FARE_COLS)
-    return _start(out, out_path, _checkpoint(spark, "rides_with_fares", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "rides_with_fares", checkpoint, out_path), available_now=available_now)
 
 
 def running_driver_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -248,7 +254,7 @@ def running_driver_counts(spark: SparkSession, source: str, out_path: str, check
         .select("ride_id", "is_start", "seq", "driver_id")
     out = d.groupBy("driver_id").applyInPandasWithState(
         st.running_count_step, st.COUNT_OUT, st.COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "running_driver_counts", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "running_driver_counts", checkpoint, out_path), available_now=available_now)
 
 
 def action_pattern_matches(spark: SparkSession, source: str, rules: DataFrame, out_path: str,
@@ -274,7 +280,7 @@ def action_pattern_matches(spark: SparkSession, source: str, rules: DataFrame, o
             os.path.join(out_path, f"batch_id={batch_id}"))
 
     w = (with_prev.writeStream.outputMode("append").foreachBatch(match)
-         .option("checkpointLocation", _checkpoint(spark, "action_pattern_matches", checkpoint)))
+         .option("checkpointLocation", _checkpoint(spark, "action_pattern_matches", checkpoint, out_path)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
 
@@ -289,7 +295,7 @@ def driver_profile_lookup(spark: SparkSession, source: str, store: DataFrame, ou
         .select("ride_id", "driver_id")
     key = F.concat(F.lit("driver:"), F.col("driver_id").cast("string"))
     out = lookup_field(starts, store, key, field, "status").select("ride_id", "driver_id", "status")
-    return _start(out, out_path, _checkpoint(spark, "driver_profile_lookup", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "driver_profile_lookup", checkpoint, out_path), available_now=available_now)
 
 
 def moving_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -304,7 +310,7 @@ def moving_average(spark: SparkSession, source: str, out_path: str, checkpoint:
     out = smoothed.select("reading_id", "key",
                           F.when(F.col("value_nan"), nan).otherwise(F.col("value")).alias("value"),
                           F.when(F.col("avg_nan"), nan).otherwise(F.col("moving_avg")).alias("moving_avg"))
-    return _start(out, out_path, _checkpoint(spark, "moving_average", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "moving_average", checkpoint, out_path), available_now=available_now)
 
 
 def expiring_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -317,7 +323,7 @@ def expiring_average(spark: SparkSession, source: str, out_path: str, checkpoint
     out = rd.groupBy("key").applyInPandasWithState(
         st.expiring_average_step(int(round(ttl_seconds * 1000000))), st.EXPIRE_OUT, st.EXPIRE_STATE,
         "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "expiring_average", checkpoint), available_now=available_now)
+    return _start(out, out_path, _checkpoint(spark, "expiring_average", checkpoint, out_path), available_now=available_now)
 
 
 def topic_word_counts(messages: DataFrame, table_path: str, checkpoint: str,
@@ -388,7 +394,7 @@ def watermarked_ride_windows(spark: SparkSession, source: str, out_path: str, ch
         .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
     counts = ev.groupBy(F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("events"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
-    return _start(out, out_path, _checkpoint(spark, "watermarked_ride_windows", checkpoint),
+    return _start(out, out_path, _checkpoint(spark, "watermarked_ride_windows", checkpoint, out_path),
                   available_now=available_now)
 
 
@@ -436,7 +442,7 @@ def popular_places_sql(spark: SparkSession, source: str, out_path: str, checkpoi
     register_ride_stream_view(spark, source, delay, max_files_per_trigger)
     result = spark.sql(places.POPULAR_PLACES_SQL.format(size="15 minutes", slide="5 minutes",
                                                         threshold=int(threshold)))
-    return _start(result, out_path, _checkpoint(spark, "popular_places_sql", checkpoint), available_now=available_now)
+    return _start(result, out_path, _checkpoint(spark, "popular_places_sql", checkpoint, out_path), available_now=available_now)
 
 
 def cleansed_ride_messages(rides: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
