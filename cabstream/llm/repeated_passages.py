@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     runs = texts.mapInArrow(run_rows(word_grams, length, linked=True),
-                            "doc_id long, bucket long, name long, span long, before long, after long").repartition("bucket")
+                            "doc_id long, bucket long, name long, span long, before long, after long, windows long").repartition("bucket")
     bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "name")
     found = settle(
         runs.withColumns({"source": F.min("doc_id").over(same), "latest": F.max("doc_id").over(same),
@@ -87,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         .withColumn("copied", F.col("latest") > F.col("source"))
         .where("copied or branches").drop("bucket", "latest", "after"))
 
-    ends = found.where("branches and doc_id = source").groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+    ends = found.where("branches and doc_id = source").groupBy("doc_id").agg(F.collect_set(F.struct("span", "windows")).alias("runs"))
     windows = (texts.join(ends, "doc_id").mapInArrow(window_rows(word_grams, length), "doc_id long, name long, span long")
                .withColumn("source", F.min("doc_id").over(Window.partitionBy("name"))).where("doc_id > source"))
     spans = _copied_passages(found.where("copied")).union(windows.select("doc_id", "span")).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))

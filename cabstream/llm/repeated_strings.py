@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstream.llm.repeats import covered, double, removed_runs, run_rows, window_rows
+from cabstream.llm.repeats import SIZE_BITS, covered, double, removed_runs, run_rows, window_rows
 from cabstream.llm.texts import blocks, settle, text_array
 
 
@@ -51,15 +51,17 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     not remove each other.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    runs = texts.mapInArrow(run_rows(byte_grams, length), "doc_id long, bucket long, name long, span long").repartition("bucket")
+    runs = texts.mapInArrow(run_rows(byte_grams, length), "doc_id long, bucket long, name long, span long, again boolean").repartition("bucket")
     bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "name").orderBy("doc_id", "span")
     found = settle(
         runs.withColumns({"first_doc": F.first("doc_id").over(same), "first_span": F.first("span").over(same)})
         .withColumns({"refine": F.min("name").over(bucket) != F.max("name").over(bucket),
-                      "again": (F.col("doc_id") != F.col("first_doc")) | (F.col("span") != F.col("first_span"))})
+                      "again": F.col("again") | (F.col("doc_id") != F.col("first_doc")) | (F.col("span") != F.col("first_span"))})
         .where("again or refine").select("doc_id", "span", "again"))
 
-    unsure = found.where("not again").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    size = F.col("span").bitwiseAND((1 << SIZE_BITS) - 1)
+    unsure = (found.where("not again").withColumn("windows", size - length + 1)
+              .groupBy("doc_id").agg(F.collect_list(F.struct("span", "windows")).alias("runs")))
     by_name = Window.partitionBy("name").orderBy("doc_id", "span")
     strings = (texts.join(unsure, "doc_id").mapInArrow(window_rows(byte_grams, length), "doc_id long, name long, span long")
                .withColumns({"first_doc": F.first("doc_id").over(by_name), "first_span": F.first("span").over(by_name)})

@@ -9,7 +9,11 @@ Neighbouring windows with one anchor form a *run*: a few dozen windows in one ro
 - Two different runs with the same anchor gram may still share some windows.  Only
   these runs are opened: each of their windows gets a row of its own.
 
-A span is packed into one long, ``start << 16 | size``, which also sorts by start.
+A text that repeats a short pattern has a new anchor at every repetition.  Such
+neighbouring runs have equal names and are taken together, so that a long row of
+dashes costs no more than other text.
+
+A span is packed into one long, ``start << 31 | size``, which also sorts by start.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pyarrow as pa
 
 from cabstream.llm.texts import blocks, longs, pair_name
 
-SIZE_BITS = 16
+SIZE_BITS = 31
 PLACE = np.uint64((1 << 31) - 1)
 # Gives the names of all grams of a block and the bounds of its texts, counted in symbols.
 Reader = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
@@ -74,7 +78,12 @@ def anchored_runs(grams: np.ndarray, bounds: np.ndarray, gram: int, length: int)
 
 
 def run_rows(read: Reader, length: int, linked: bool = False):
-    """For ``mapInArrow``: a row for each run, with its neighbours' names if ``linked``."""
+    """For ``mapInArrow``: a row for each run, or for each chain of neighbouring runs with one name.
+
+    If ``linked``, a chain is one row with all its span and its neighbours' names.
+    Otherwise its first run is a row like any other and the rest of it a second row,
+    marked ``again`` and with a bucket of its own: it repeats what stands before it.
+    """
     gram = gram_size(length)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,40 +93,56 @@ def run_rows(read: Reader, length: int, linked: bool = False):
             if not len(text):
                 continue
             name = pair_name(pair_name(string_names(grams, gram, first, length), string_names(grams, gram, last, length)), (last - first).astype(np.uint64))
-            span = ((first - bounds[text]) << SIZE_BITS) | (last - first + length)
-            out = {"doc_id": docs.column("doc_id").take(pa.array(text)), "bucket": longs(grams[anchor]), "name": longs(name), "span": pa.array(span)}
+            head = np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))
+            begin = np.flatnonzero(head)
+            end = np.append(begin[1:], len(head)) - 1
+            bucket = grams[anchor]
             if linked:
+                stop, windows = last[end], (last - first + 1)[begin]
+                text, first, name, bucket = text[begin], first[begin], name[begin], bucket[begin]
                 same = text[1:] == text[:-1]
-                out["before"] = longs(np.append(np.uint64(0), np.where(same, name[:-1], np.uint64(0))))
-                out["after"] = longs(np.append(np.where(same, name[1:], np.uint64(0)), np.uint64(0)))
-            yield pa.RecordBatch.from_pydict(out)
+                more = {"before": longs(np.append(np.uint64(0), np.where(same, name[:-1], np.uint64(0)))),
+                        "after": longs(np.append(np.where(same, name[1:], np.uint64(0)), np.uint64(0))), "windows": pa.array(windows)}
+            else:
+                begin, rest, end = np.append(begin, begin[end > begin] + 1), end > begin, end
+                stop = np.append(last[begin[:len(rest)]], last[end[rest]])
+                again = np.arange(len(begin)) >= len(rest)
+                text, first, name = text[begin], first[begin], name[begin]
+                bucket = np.where(again, pair_name(name, first.astype(np.uint64)), bucket[begin])
+                more = {"again": pa.array(again)}
+            span = ((first - bounds[text]) << SIZE_BITS) | (stop - first + length)
+            yield pa.RecordBatch.from_pydict({"doc_id": docs.column("doc_id").take(pa.array(text)), "bucket": longs(bucket), "name": longs(name), "span": pa.array(span)} | more)
 
     return rows
 
 
-def flat_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_lists(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The row of each list element, and the elements."""
     sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    return np.repeat(np.arange(len(sizes)), sizes), column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.repeat(np.arange(len(sizes)), sizes), column.flatten()
 
 
 def window_rows(read: Reader, length: int):
-    """For ``mapInArrow``: a row for each window of the runs listed in ``spans``."""
+    """For ``mapInArrow``: a row for each window of the chains of runs listed in ``runs`` (span and windows of a run).
+
+    A window that recurs in every run of its chain is one row, whose span covers them all.
+    """
     gram = gram_size(length)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, data, bounds in blocks(batches):
-            text, span = flat_lists(docs.column("spans"))
-            if not len(span):
+            text, runs = flat_lists(docs.column("runs"))
+            if not len(text):
                 continue
             grams, bounds = read(data, bounds, gram)
-            start, count = span >> SIZE_BITS, (span & ((1 << SIZE_BITS) - 1)) - length + 1
-            fits = bounds[text] + start + count + length - 1 <= bounds[text + 1]
-            text, start, count = text[fits], start[fits], count[fits]
-            at = np.repeat(start - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
-            text = np.repeat(text, count)
+            span, count = (runs.field(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in ("span", "windows"))
+            start, size = span >> SIZE_BITS, span & ((1 << SIZE_BITS) - 1)
+            fits = bounds[text] + start + size <= bounds[text + 1]
+            text, start, size, count = text[fits], start[fits], size[fits], count[fits]
+            at = np.repeat(start - np.append(0, np.cumsum(count))[:len(count)], count) + np.arange(count.sum())
+            text, size = np.repeat(text, count), np.repeat(size - count + 1, count)
             name = string_names(grams, gram, at + bounds[text], length)
-            yield pa.RecordBatch.from_pydict({"doc_id": docs.column("doc_id").take(pa.array(text)), "name": longs(name), "span": pa.array((at << SIZE_BITS) | length)})
+            yield pa.RecordBatch.from_pydict({"doc_id": docs.column("doc_id").take(pa.array(text)), "name": longs(name), "span": pa.array((at << SIZE_BITS) | size)})
 
     return rows
 
@@ -125,6 +150,7 @@ def window_rows(read: Reader, length: int):
 def covered(column: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """Which symbols of a block lie in a span of their text's list (spans end with the text)."""
     text, span = flat_lists(column)
+    span = span.to_numpy(zero_copy_only=False).astype(np.int64)
     change = np.zeros(bounds[-1] + 1, np.int64)
     if len(span):
         start = np.minimum(bounds[text] + (span >> SIZE_BITS), bounds[text + 1])
