@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstream.llm.repeats import SIZE_BITS, covered, double, removed_runs, run_rows, window_rows
-from cabstream.llm.texts import blocks, settle, text_array, word_names, words
+from cabstream.llm.repeats import SIZE_BITS, covered, removed_runs, run_rows, window_rows
+from cabstream.llm.texts import blocks, double, settle, text_array, word_names, words
 
 
 def word_grams(data: np.ndarray, bounds: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:

@@ -36,14 +36,6 @@ def gram_size(length: int) -> int:
     return 1 << max(3, (length // 3).bit_length() - 1)
 
 
-def double(names: np.ndarray, size: int, to: int) -> np.ndarray:
-    """Names of longer grams: each pairs its own name with the one ``size`` symbols later."""
-    while size < to:
-        names = pair_name(names[:-size], names[size:]) if len(names) > size else names[:0]
-        size *= 2
-    return names
-
-
 def string_names(grams: np.ndarray, gram: int, at: np.ndarray, length: int) -> np.ndarray:
     """Names of the strings of ``length`` symbols at ``at``, from the names of their overlapping halves."""
     if length == gram:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cabstream.session import checkpoint_root
 
 BLOCK_BYTES = 1 << 19
+BLOCK_TEXTS = 1 << 12
 # Words are maximal runs of other bytes than these (space, tab to carriage return).
 GAPS = np.zeros(256, bool)
 GAPS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -57,7 +58,7 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         content = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
         at = 0
         while at < len(text):
-            to = max(at + 1, int(np.searchsorted(places, places[at] + BLOCK_BYTES, "right")) - 1)
+            to = min(at + BLOCK_TEXTS, max(at + 1, int(np.searchsorted(places, places[at] + BLOCK_BYTES, "right")) - 1))
             yield batch.slice(at, to - at), content[places[at]:places[to]], places[at:to + 1] - places[at]
             at = to
 
@@ -77,6 +78,14 @@ def pair_name(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return x
 
 
+def double(names: np.ndarray, size: int, to: int) -> np.ndarray:
+    """Names of longer grams: each pairs its own name with the one ``size`` symbols later."""
+    while size < to:
+        names = pair_name(names[:-size], names[size:]) if len(names) > size else names[:0]
+        size *= 2
+    return names
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
