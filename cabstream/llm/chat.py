@@ -19,7 +19,8 @@ class Template:
     ``follows`` is the state machine of roles: for the start and each role, the roles that
     may come next.  A conversation may stop after the roles in ``final``.  ``control`` lists
     further strings that a tokenizer gives a meaning of their own.  Texts must not contain
-    them nor the marks, so ``escape`` and a letter stand for each.
+    them nor the marks, so ``escape`` and a letter stand for each.  The end mark must not begin
+    as it ends: after a text with that beginning, it would be found too early.
     """
 
     begin: str = "<|turn|>"
@@ -31,6 +32,10 @@ class Template:
     control: tuple[str, ...] = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
     escape: str = "\\"
 
+    def __post_init__(self) -> None:
+        if any(self.end.startswith(self.end[k:]) for k in range(1, len(self.end))):
+            raise ValueError(f"the end mark {self.end!r} begins as it ends")
+
     def codes(self) -> list[tuple[str, str]]:
         """What is replaced, in this order: the escape sign first, then every control string."""
         strings = [self.escape, self.begin, self.end, *self.control]

@@ -3,7 +3,7 @@
 Both sides are turned into templates: a number, a name and a unit after a number each
 become a placeholder.  Windows of template words are hash-joined.  Matches of a document
 and an item along one alignment count together, and what fills the placeholders must
-agree: one value of the item always stands for the same value of the document.
+agree: a value of the item always stands for the same value of the document.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstream.llm.repeats import anchored_runs
@@ -20,6 +20,9 @@ from cabstream.llm.texts import LOWER, blocks, double, longs, settle, word_names
 
 # A window has 8 words.  Only anchors are looked up: any 13 words in a row hold one, the same wherever they stand.
 WINDOW, SEEN = 8, 13
+# Placeholders up to this far around a window are compared too, so that those at an item's ends are.
+REACH = SEEN - WINDOW
+PLACE_BITS = 5
 # A window needs so many words that aren't placeholders, and a leak this share of its item's windows.
 PLAIN_WORDS, SHARE = 4, 0.5
 # Item windows up to this number are sent to every executor (about 50 MB); more are joined by a shuffle.
@@ -73,20 +76,24 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchored template windows of each text, their number in it, and the words in their placeholders."""
+    """Anchored template windows of each text, their number in it, and what fills the placeholders in and near them.
+
+    A filling is a word's name, whose last bits tell its place.
+    """
     for docs, data, bounds in blocks(batches):
         template, actual, first = templates(data, bounds)
         names = double(template, 1, WINDOW)
         at = np.unique(anchored_runs(names, first, WINDOW, SEEN)[3])
-        slots = (template < 4)[at[:, None] + np.arange(WINDOW)]
-        plain = slots.sum(1) <= WINDOW - PLAIN_WORDS
-        at, slots = at[plain], slots[plain]
+        at = at[(template < 4)[at[:, None] + np.arange(WINDOW)].sum(1) <= WINDOW - PLAIN_WORDS]
         text = np.searchsorted(first, at, "right") - 1
-        fills = actual[at[:, None] + np.arange(WINDOW)][slots]
+        near = at[:, None] + np.arange(-REACH, WINDOW + REACH)
+        inside = (near >= first[text][:, None]) & (near < first[text + 1][:, None])
+        window, place = np.nonzero(inside & (np.append(template, NUMBER)[np.clip(near, 0, len(template))] < 4))
+        fills = actual[near[window, place]] >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | place.astype(np.uint64)
         yield pa.RecordBatch.from_pydict({
             "id": docs.column("id").take(pa.array(text)), "windows": pa.array(np.bincount(text, minlength=len(first))[text]),
             "place": pa.array(at - first[text]), "name": longs(names[at]),
-            "fills": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(slots.sum(1))).astype(np.int32)), longs(fills))})
+            "fills": pa.ListArray.from_arrays(pa.array(np.searchsorted(window, np.arange(len(at) + 1)).astype(np.int32)), longs(fills))})
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -105,11 +112,19 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     hits = told.join(F.broadcast(asked) if asked.count() <= BROADCAST_WINDOWS else asked, "name")
 
     line = ["id", "item_id", "windows", (F.col("place") - F.col("item_place")).alias("shift")]
-    hits = hits.select(*line, "place", F.arrays_zip(F.col("item_fills").alias("item"), F.col("fills").alias("doc")).alias("pairs"))
+
+    def value(fill: Column) -> Column:
+        return F.shiftright(fill, PLACE_BITS)
+
+    def same_place(fill: Column) -> Column:
+        return F.filter("fills", lambda other: other.bitwiseAND((1 << PLACE_BITS) - 1) == fill.bitwiseAND((1 << PLACE_BITS) - 1))
+
+    pairs = F.flatten(F.transform("item_fills", lambda one: F.transform(same_place(one), lambda other: F.struct(value(one).alias("item"), value(other).alias("doc")))))
+    hits = hits.select(*line, "place", pairs.alias("pairs"))
     pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
     found = hits.groupBy("id", "item_id", "windows", "shift").agg(F.count_distinct("place").alias("met"), F.min("place").alias("first_word"), (F.max("place") + WINDOW).alias("stop"), pairs.alias("pairs"))
-    values = [F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))), F.size(F.array_distinct(F.transform("pairs", lambda p: p["doc"])))]
-    return (found.where((F.col("met") >= SHARE * F.col("windows")) & (values[0] == F.size("pairs")) & (values[1] == F.size("pairs")))
+    agree = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) == F.size("pairs")
+    return (found.where((F.col("met") >= SHARE * F.col("windows")) & agree)
             .groupBy(F.col("id").alias("doc_id"), "item_id")
             .agg(F.min("first_word").alias("first_word"), F.max(F.col("stop") - F.col("first_word")).alias("n_words"), F.max(F.forall("pairs", lambda p: p["item"] == p["doc"])).alias("exact")))
 

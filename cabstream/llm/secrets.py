@@ -26,8 +26,9 @@ CLASSES = [
     ("hexadecimal", r"(?<![A-Za-z0-9+/_=-])[0-9A-F]{20,}(?![A-Za-z0-9+/_=-])", DIGITS + "ABCDEF", 3.0),
     ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,80}[0-9])(?=[^A-Z\s]{0,80}[A-Z])(?=[^a-z\s]{0,80}[a-z])[A-Za-z0-9+/_=-]{20,}", DIGITS + SMALL + CAPITALS + "+/_=-", 3.7),
 ]
-# Random-looking strings that are no secrets: paths and addresses, and integrity digests that pages publish.
-ALLOWED = [r"^/?([A-Za-z0-9_=-]+/){2,}", r"^sha(256|384|512)-"]
+# Random-looking strings that are no secrets: paths and addresses, integrity digests that pages
+# publish, and names put together from words, in which a small letter follows every capital.
+ALLOWED = [r"^/?([A-Za-z0-9_=-]+/){2}", r"^sha(256|384|512)-", r"^(?!.*[A-Z](?![a-z]))[A-Za-z0-9_-]+$"]
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
@@ -72,15 +73,15 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.char_length(value) - 1), begin, step, lambda state: math.log2(window) - state["least"] / window)
 
 
-def find_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame:
-    """Add ``secrets``: spans (kind, start, stop) by start, then kind in the order of ``FORMS``.
+def find_secrets(docs: DataFrame, allowed: list[str] | None = None, column: str = "secrets") -> DataFrame:
+    """Add ``column``: spans (kind, start, stop) by start, then kind in the order of ``FORMS``.
 
     Known forms always count.  Other strings count, as kind ``random``, if the entropy of
     some window exceeds what their character class allows, unless they match one of
     ``allowed`` (patterns, ``ALLOWED`` by default) or touch a known form.
 
-    A null text counts as empty and has no secrets.  All rows and columns are kept; a column
-    that is called ``secrets`` already is replaced.
+    A null text counts as empty and has no secrets.  All rows and columns are kept, but for an
+    earlier one called ``column``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     allow = "|".join(f"(?:{x})" for x in (ALLOWED if allowed is None else allowed))
@@ -103,24 +104,24 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame
         return F.transform(F.array_sort(keyed), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
 
     # the spans pass through a generator, so that later uses do not repeat the scan
-    scanned = docs.drop("secrets").select("*", F.explode(F.array(F.struct(known.alias("known"), strange.alias("strange")))).alias("secrets"))
-    spans = F.col("secrets")
+    scanned = docs.drop(column).select("*", F.explode(F.array(F.struct(known.alias("known"), strange.alias("strange")))).alias(column))
+    spans = F.col(column)
     fresh = F.filter(spans["strange"], lambda s: ~F.exists(spans["known"], lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])))
-    return scanned.withColumn("secrets", ordered(F.concat(spans["known"], fresh)))
+    return scanned.withColumn(column, ordered(F.concat(spans["known"], fresh)))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "<SECRET>") -> DataFrame:
     """Documents with every secret in their text replaced by ``mask``; ``n_chars`` follows the text if it is there."""
-    text = F.col("text")
+    text, spans = F.col("text"), "found secrets"
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
         piece = F.when(span["start"] >= done["at"], F.concat(gap, F.lit(mask))).otherwise("")
         return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.concat(done["text"], piece).alias("text"))
 
-    clean = F.aggregate("secrets", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), step,
+    clean = F.aggregate(F.col(spans), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), step,
                         lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text))))
-    masked = find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text))
+    masked = find_secrets(docs, column=spans).withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
+        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
     return masked.select(docs.columns)
