@@ -8,8 +8,9 @@ with a probability of about 1.5 in 100,000; for 0.9 it is below 1 in 10 million.
 
 Documents with equal shingle sets count as one from the start.  In each table bucket a
 document is compared with the first and with the previous one, which is enough for
-any bucket whose members turn out to be linked.  Only documents of larger buckets
-that are still in different components are then compared with each other.
+any bucket whose members turn out to be linked.  Documents of larger buckets that are
+still in different components are candidates of each other, unless their rare shingles
+rule that out: many versions of one text, each with edits of its own, are too far apart.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstream.llm.components import connected_components
@@ -78,6 +79,24 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "right": pa.ListArray.from_arrays(lists, pa.array((right >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs, data, bounds in blocks(batches):
+        sets, places = shingle_sets(data, bounds)
+        text = np.repeat(np.arange(len(places) - 1), np.diff(places))
+        yield pa.RecordBatch.from_pydict({"doc_id": docs.column("doc_id").take(pa.array(text)), "shingle": longs(sets)})
+
+
+def _rare_shingles(texts: DataFrame, among: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shingles that one or two of the documents ``among`` have: their number in each document, and in both of a pair.
+
+    The least and the greatest id name both documents, so counting needs no list of documents.
+    """
+    shingles = texts.join(among, "doc_id").mapInArrow(_list_shingles, "doc_id long, shingle long")
+    rare = settle(shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("n <= 2"))
+    own = rare.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("rare"))
+    return own, rare.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
 def _similar(percent: int):
     """For ``mapInArrow``: the pairs whose full sets are similar enough."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,10 +167,25 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     split = (met.where("members > 3").select("bucket", "doc_id", "n_shingles").join(labels, "doc_id", "left")
              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
     mixed = split.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    split = split.join(mixed.select("bucket"), "bucket")
-    other = split.select("bucket", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component_id").alias("component_b"))
-    rest = (split.join(other, "bucket").where((F.col("doc_id") < F.col("b")) & (F.col("component_id") != F.col("component_b")) & sizes_allow("n_shingles", "size_b"))
-            .select(F.col("doc_id").alias("a"), "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+    split = settle(split.join(mixed.select("bucket"), "bucket"))
+    rare, shared = _rare_shingles(texts, split.select("doc_id").distinct())
+    split = split.join(rare, "doc_id", "left").select("bucket", "component_id", F.struct("doc_id", "n_shingles", F.coalesce("rare", F.lit(0)).alias("rare")).alias("doc"))
+
+    def may_link(one: str, other: str, common: Column) -> Column:
+        """Whether the sets can differ in few enough shingles, given how many rare ones are common."""
+        sizes, rares = [F.col(f"{x}.n_shingles") for x in (one, other)], [F.col(f"{x}.rare") for x in (one, other)]
+        differ = rares[0] + rares[1] - 2 * common + F.abs(sizes[0] - rares[0] - sizes[1] + rares[1])
+        return (100 + percent) * differ <= (100 - percent) * (sizes[0] + sizes[1])
+
+    other = split.select("bucket", F.col("doc").alias("other"), F.col("component_id").alias("other_component"))
+    strangers = (split.join(other, "bucket")
+                 .where((F.col("doc.doc_id") < F.col("other.doc_id")) & (F.col("component_id") != F.col("other_component")) & may_link("doc", "other", F.lit(0)))
+                 .select(F.col("doc.doc_id").alias("a"), F.col("other.doc_id").alias("b")))
+    each = split.select("doc", "component_id").distinct()
+    relatives = (shared.join(each.select(F.col("doc.doc_id").alias("a"), F.col("doc").alias("one"), F.col("component_id").alias("one_component")), "a")
+                 .join(each.select(F.col("doc.doc_id").alias("b"), F.col("doc").alias("other"), F.col("component_id").alias("other_component")), "b")
+                 .where((F.col("one_component") != F.col("other_component")) & may_link("one", "other", F.col("shared"))).select("a", "b"))
+    rest = strangers.union(relatives).distinct().join(pairs, ["a", "b"], "left_anti")
     parts = connected_components(links.union(_confirmed(rest, texts, percent)))
 
     groups = (sets.join(parts.withColumnRenamed("id", "first_id"), "first_id", "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,22 @@ def test_near_copies(docs, found):
     assert {r.doc_id for r in kept.select("doc_id").collect()} - {None} == {i for i, (_, group) in expected.items() if i == group}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_many_versions_of_one_text(spark, seed):
+    """Versions with edits of their own or inherited ones, most of them too far apart to be linked."""
+    rng = random.Random(seed)
+    found = {0: " ".join(f"w{rng.randrange(500)}" for _ in range(150))}
+    for i in range(1, 250):
+        words = found[rng.choice([0, 0, 0, rng.randrange(i)])].split()
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.choice([1, 1, 1, 6])] = [f"w{rng.randrange(20)}"] * rng.choice([0, 1, 1, 2])
+        found[i] = " ".join(words)
+    del found[0]
+    docs = spark.createDataFrame(list(found.items()), "doc_id long, text string")
+    assert by_id(find_near_copies(docs, 85)) == plain.near_copy_groups(found, 85)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], plain.SCHEMA)
     assert remove_repeated_strings(none).count() == remove_repeated_passages(none).count() == find_near_copies(none).count() == 0
