@@ -87,14 +87,17 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _rare_shingles(texts: DataFrame, among: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Shingles that one or two of the documents ``among`` have: their number in each document, and in both of a pair.
+    """Shingles that at most three of the documents ``among`` have: their number in each document, and in both of a pair.
 
-    The least and the greatest id name both documents, so counting needs no list of documents.
+    The least id, the greatest and the exclusive or of all ids name up to three documents, so
+    that counting needs no list of documents.
     """
-    shingles = texts.join(among, "doc_id").mapInArrow(_list_shingles, "doc_id long, shingle long")
-    rare = settle(shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("n <= 2"))
-    own = rare.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("rare"))
-    return own, rare.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    shingles = texts.join(among, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_list_shingles, "doc_id long, shingle long")
+    rare = settle(shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("c"), F.bit_xor("doc_id").alias("all"))
+                  .where("n <= 3").select("n", "a", "c", F.when(F.col("n") == 3, F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("c"))).otherwise(F.col("a")).alias("b")))
+    own = rare.select(F.explode(F.array_distinct(F.array("a", "b", "c"))).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("rare"))
+    both = F.array_distinct(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ac", "bc")]))
+    return own, rare.select(F.explode(both).alias("pair")).where("pair.a < pair.b").groupBy("pair.a", "pair.b").agg(F.count("*").alias("shared"))
 
 
 def _similar(percent: int):
@@ -152,7 +155,7 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         .withColumns({"members": F.count("*").over(table), "first": F.first(F.struct("doc_id", "n_shingles")).over(table.orderBy("doc_id")),
                       "previous": F.lag(F.struct("doc_id", "n_shingles")).over(table.orderBy("doc_id"))})
         .where("members > 1")
-        .select("doc_id", "n_shingles", "members", "first", "previous", F.xxhash64("band", "key", "other_band", "other_key").alias("bucket")))
+        .select("doc_id", "n_shingles", "members", "first", "previous", F.xxhash64("band", "key").alias("half"), F.xxhash64("band", "key", "other_band", "other_key").alias("bucket")))
 
     def sizes_allow(one: str, other: str):
         return F.least(one, other) * 100 >= F.greatest(one, other) * percent
@@ -164,12 +167,13 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     parts = connected_components(links)
 
     labels = parts.select(F.col("id").alias("doc_id"), "component_id")
-    split = (met.where("members > 3").select("bucket", "doc_id", "n_shingles").join(labels, "doc_id", "left")
+    split = (met.where("members > 3").select("bucket", "half", "doc_id", "n_shingles").join(labels, "doc_id", "left")
              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
     mixed = split.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    split = settle(split.join(mixed.select("bucket"), "bucket"))
+    # a pair shares many tables, but few keys of the first collection: one row for each key will do
+    split = settle(split.join(mixed.select("bucket"), "bucket").select("half", "doc_id", "n_shingles", "component_id").distinct())
     rare, shared = _rare_shingles(texts, split.select("doc_id").distinct())
-    split = split.join(rare, "doc_id", "left").select("bucket", "component_id", F.struct("doc_id", "n_shingles", F.coalesce("rare", F.lit(0)).alias("rare")).alias("doc"))
+    split = split.join(rare, "doc_id", "left").select("half", "component_id", F.struct("doc_id", "n_shingles", F.coalesce("rare", F.lit(0)).alias("rare")).alias("doc"))
 
     def may_link(one: str, other: str, common: Column) -> Column:
         """Whether the sets can differ in few enough shingles, given how many rare ones are common."""
@@ -177,8 +181,8 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         differ = rares[0] + rares[1] - 2 * common + F.abs(sizes[0] - rares[0] - sizes[1] + rares[1])
         return (100 + percent) * differ <= (100 - percent) * (sizes[0] + sizes[1])
 
-    other = split.select("bucket", F.col("doc").alias("other"), F.col("component_id").alias("other_component"))
-    strangers = (split.join(other, "bucket")
+    other = split.select("half", F.col("doc").alias("other"), F.col("component_id").alias("other_component"))
+    strangers = (split.join(other, "half")
                  .where((F.col("doc.doc_id") < F.col("other.doc_id")) & (F.col("component_id") != F.col("other_component")) & may_link("doc", "other", F.lit(0)))
                  .select(F.col("doc.doc_id").alias("a"), F.col("other.doc_id").alias("b")))
     each = split.select("doc", "component_id").distinct()
