@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from cabstream.operators.scan import ROW_BLOCK, Scan, ordered_scan, row_block
 
-# Rule tables up to this many rows are broadcast to every task (checked by count).
-BROADCAST_RULES_LIMIT = 100_000
-
 
 def rule_intervals(rules: DataFrame) -> DataFrame:
     """Each rule with ``valid_to``, the next rule's ``valid_from`` (null for the last)."""
@@ -36,8 +33,6 @@ def action_pattern_matches(actions: DataFrame, rules: DataFrame,
     prev = with_previous_action(actions, block_rows).filter(F.col("__i") > 1)
     intervals = rule_intervals(rules).select("rule_id", "first_action", "second_action",
                                              "valid_from", "valid_to")
-    if intervals.count() <= BROADCAST_RULES_LIMIT:
-        intervals = F.broadcast(intervals)
     cond = ((prev["prev_action"] == intervals["first_action"])
             & (prev["action"] == intervals["second_action"])
             & (prev["logged_at"] >= intervals["valid_from"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstream.functions.geo import cell_id, cell_lat, cell_lon, register_sql_functions
@@ -11,16 +11,19 @@ from cabstream.operators.rides import both_points_inside, distinct_events, event
 OUT = ["cell", "lon", "lat", "window_start", "window_end", "is_start", "pop_cnt"]
 
 
+def event_cell() -> Column:
+    """The pickup cell of a START, the drop-off cell of an END; null unless both points are in the area."""
+    inside = both_points_inside()
+    return F.when(inside & F.col("is_start"), cell_id("start_lon", "start_lat")).when(inside, cell_id("end_lon", "end_lat"))
+
+
 def located_events(rides: DataFrame) -> DataFrame:
     """Distinct in-area events reduced to (ride_id, is_start, event_time, cell).
 
     The cell is the pickup cell on START and the drop-off cell on END.  Columns
     are cut to four before the de-duplicating shuffle.
     """
-    located = rides.filter(both_points_inside()).select(
-        "ride_id", "is_start", event_time().alias("event_time"),
-        F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
-         .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
+    located = rides.filter(both_points_inside()).select("ride_id", "is_start", event_time().alias("event_time"), event_cell().alias("cell"))
     return distinct_events(located)
 
 
@@ -40,23 +43,15 @@ def popular_places(rides: DataFrame, threshold: int = 20, size: str = "15 minute
     return count_places(located_events(rides), threshold, size, slide)
 
 
-# The popular-places question as one SQL statement over the ``taxi_rides`` view,
-# calling the registered area, cell and centre functions by name.
+# Busy cells as one grouped query over the ``taxi_rides`` view and the registered area functions.
 POPULAR_PLACES_SQL = """
-SELECT cell, cell_centre_lon(cell) AS lon, cell_centre_lat(cell) AS lat,
-       w.start AS window_start, w.end AS window_end, is_start, pop_cnt
-FROM (
-  SELECT window(event_time, '{size}', '{slide}') AS w, cell, is_start, count(*) AS pop_cnt
-  FROM (
-    SELECT event_time, is_start,
-           CASE WHEN is_start THEN to_cell_id(start_lon, start_lat)
-                ELSE to_cell_id(end_lon, end_lat) END AS cell
-    FROM taxi_rides
-    WHERE is_in_area(start_lon, start_lat) AND is_in_area(end_lon, end_lat)
-  )
-  GROUP BY window(event_time, '{size}', '{slide}'), cell, is_start
-)
-WHERE pop_cnt > {threshold}
+SELECT to_cell_id(if(is_start, start_lon, end_lon), if(is_start, start_lat, end_lat)) AS cell,
+       cell_centre_lon(cell) AS lon, cell_centre_lat(cell) AS lat,
+       window.start AS window_start, window.end AS window_end, is_start, count(*) AS pop_cnt
+FROM taxi_rides
+WHERE is_in_area(start_lon, start_lat) AND is_in_area(end_lon, end_lat)
+GROUP BY cell, is_start, window(event_time, '{size}', '{slide}')
+HAVING pop_cnt > {threshold}
 """
 
 

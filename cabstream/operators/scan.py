@@ -67,9 +67,13 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     (the block summary reads the same partitioning in its own branch).
     """
     blk = "__blk"
-    d = df.withColumn(blk, block)
+    # a null key forms a group of its own: the groups themselves are never null, so that plain
+    # equality joins them in the partitioning they have
+    groups = [f"__g{i}" for i in range(2 * len(keys))]
+    filled = [x for k in keys for x in (F.coalesce(F.col(k), F.lit("0").cast(df.schema[k].dataType)), F.col(k).isNull())]
+    d = df.withColumns({blk: F.coalesce(block, F.lit(-(1 << 62)))} | dict(zip(groups, filled, strict=True)))
     if copies_of:
-        d = d.repartition(*[F.col(k) for k in keys], F.col(blk)).dropDuplicates([*keys, blk, *copies_of])
+        d = d.repartition(*[F.col(k) for k in groups], F.col(blk)).dropDuplicates([*groups, blk, *copies_of])
     for i, s in enumerate(scans):
         d = d.withColumn(f"__v{i}", s.expr)
     # a single order column keeps max_by's buffer fixed-width (hash aggregation)
@@ -86,9 +90,9 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
             summary_aggs.append(F.max_by(v, order_key).alias(f"__b{i}"))
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
-    summary = d.groupBy(*keys, blk).agg(*summary_aggs)
+    summary = d.groupBy(*groups, blk).agg(*summary_aggs)
 
-    wb = Window.partitionBy(*keys).orderBy(blk) if keys else Window.orderBy(blk)
+    wb = Window.partitionBy(*groups).orderBy(blk) if keys else Window.orderBy(blk)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     prior_cols = []
     for i, s in enumerate(scans):
@@ -99,15 +103,14 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
             prior_cols.append(F.max(b).over(before).alias(f"__p{i}"))
         else:
             prior_cols.append(F.lag(b).over(wb).alias(f"__p{i}"))
-    prior = summary.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+    prior = summary.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(groups)],
                            F.col(blk).alias("__pblk"), *prior_cols)
 
-    # null-safe equality keeps rows whose key is null (they form their own key)
     cond = F.col(blk) == F.col("__pblk")
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__k{i}"))
-    joined = d.join(prior, cond, "inner").drop("__pblk", *[f"__k{i}" for i in range(len(keys))])
-    wi = Window.partitionBy(*keys, blk).orderBy(*order)
+    for i, k in enumerate(groups):
+        cond = cond & (F.col(k) == F.col(f"__k{i}"))
+    joined = d.join(prior, cond, "inner").drop("__pblk", *[f"__k{i}" for i in range(len(groups))])
+    wi = Window.partitionBy(*groups, blk).orderBy(*order)
     upto = wi.rowsBetween(Window.unboundedPreceding, 0)
     upto_before = wi.rowsBetween(Window.unboundedPreceding, -1)
     out = joined
@@ -124,7 +127,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
         else:
             col = F.when(first_in_block, p).otherwise(F.lag(v).over(wi))
         out = out.withColumn(s.name, col)
-    drop = [blk] + [f"__v{i}" for i in range(len(scans))] + [f"__p{i}" for i in range(len(scans))]
+    drop = [blk, *groups] + [f"__v{i}" for i in range(len(scans))] + [f"__p{i}" for i in range(len(scans))]
     return out.drop(*drop)
 
 

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from cabstream.operators import fares as fare_ops
 from cabstream.operators import pairing, places
-from cabstream.functions.geo import cell_id
-from cabstream.operators.rides import both_points_inside
 from cabstream.sources.actions import parse_action_log
 from cabstream.sources.feeds import first_by_position, parse_fare_lines, parse_ride_lines, validation_counts
-from cabstream.sources.tables import read_table, spread
+from cabstream.sources.tables import read_table
 
 
 def _lines(spark, folder, feed):
-    return spread(read_table(spark, folder, "feed_lines").filter(F.col("feed") == feed).select(
-        "feed", "file", "line_no", "line"))
+    return read_table(spark, folder, "feed_lines").filter(F.col("feed") == feed).select("feed", "file", "line_no", "line")
 
 
 def ride_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +38,7 @@ def ingest_fare_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines read, accepted and rejected per raw file."""
-    return validation_counts(spread(read_table(spark, folder, "feed_lines"))).select(
+    return validation_counts(read_table(spark, folder, "feed_lines")).select(
         "feed", "file", "lines", "valid", "invalid")
 
 
@@ -50,19 +47,12 @@ def ingest_action_log(spark: SparkSession, folder: str) -> DataFrame:
     return parse_action_log(read_table(spark, folder, "action_log"))[0]
 
 
-def first_ride_events(rides: DataFrame) -> DataFrame:
-    """Valid ride lines, one per (ride_id, tag): the first by (file, line_no)."""
-    return first_by_position(rides, ["ride_id", "is_start"], ["file", "line_no"])
-
-
 def popular_places_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Popular places from raw ride lines: validate, keep the first line per event, count."""
-    rides = ride_lines(spark, folder)[0].filter(both_points_inside())
-    located = rides.select("file", "line_no", "ride_id", "is_start", "event_time",
-                           F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
-                            .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
-    events = first_by_position(located, ["ride_id", "is_start"], ["file", "line_no"])
-    return places.count_places(events)
+    rides = ride_lines(spark, folder)[0].select("file", "line_no", "ride_id", "is_start", "event_time", places.event_cell().alias("cell"))
+    # the first line of an event decides, so the area is tested after it is chosen
+    events = first_by_position(rides, ["ride_id", "is_start"], ["file", "line_no"])
+    return places.count_places(events.where("cell is not null"))
 
 
 def top_tipped_driver_from_files(spark: SparkSession, folder: str) -> DataFrame:

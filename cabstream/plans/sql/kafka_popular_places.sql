@@ -20,14 +20,15 @@ WITH lines AS (
          CAST(f[9] AS SMALLINT) AS passenger_cnt, CAST(f[10] AS BIGINT) AS taxi_id,
          CAST(f[11] AS BIGINT) AS driver_id, (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(CAST(epoch_us(try_strptime(f[3], '%Y-%m-%d %H:%M:%S')) AS BIGINT))) AS event_time
   FROM checked
+), firsts AS (
+  SELECT * FROM rides QUALIFY row_number() OVER (PARTITION BY ride_id, is_start ORDER BY file, line_no) = 1
 ), located AS (
   SELECT ride_id, is_start, epoch_us(event_time) AS t,
          CASE WHEN is_start THEN CAST(floor((74.05::DOUBLE - abs(CAST(start_lon AS DOUBLE))) / 0.0014::DOUBLE) + 250 * floor((41.0::DOUBLE - CAST(start_lat AS DOUBLE)) / 0.00125::DOUBLE) AS INTEGER)
               ELSE CAST(floor((74.05::DOUBLE - abs(CAST(end_lon AS DOUBLE))) / 0.0014::DOUBLE) + 250 * floor((41.0::DOUBLE - CAST(end_lat AS DOUBLE)) / 0.00125::DOUBLE) AS INTEGER) END AS cell
-  FROM rides
+  FROM firsts
   WHERE (CAST(start_lon AS DOUBLE) BETWEEN -74.05::DOUBLE AND -73.7::DOUBLE AND CAST(start_lat AS DOUBLE) BETWEEN 40.5::DOUBLE AND 41.0::DOUBLE AND NOT isnan(start_lon) AND NOT isnan(start_lat))
     AND (CAST(end_lon AS DOUBLE) BETWEEN -74.05::DOUBLE AND -73.7::DOUBLE AND CAST(end_lat AS DOUBLE) BETWEEN 40.5::DOUBLE AND 41.0::DOUBLE AND NOT isnan(end_lon) AND NOT isnan(end_lat))
-  QUALIFY row_number() OVER (PARTITION BY ride_id, is_start ORDER BY file, line_no) = 1
 ), win AS (
   SELECT cell, is_start, (floor(t / 300000000) - k) * 300000000 AS ws
   FROM located, range(3) AS r(k)

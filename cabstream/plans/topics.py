@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstream.functions.geo import cell_id
 from cabstream.operators import places
-from cabstream.operators.rides import both_points_inside
 from cabstream.sources import topics
 from cabstream.sources.feeds import first_by_position, parse_ride_lines
-from cabstream.sources.tables import read_table, spread
+from cabstream.sources.tables import read_table
 
 
 def _messages(spark, folder):
-    return spread(read_table(spark, folder, "topic_messages"))
+    return read_table(spark, folder, "topic_messages")
 
 
 def topic_text_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +46,9 @@ def ride_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def kafka_popular_places(spark: SparkSession, folder: str) -> DataFrame:
     """Popular places from ride lines on the rides topic (first message per event by partition, offset)."""
     rides, _skipped = ride_messages(_messages(spark, folder))
-    located = rides.filter(both_points_inside()).select(
-        "partition", "offset", "ride_id", "is_start", "event_time",
-        F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
-         .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
+    located = rides.select("partition", "offset", "ride_id", "is_start", "event_time", places.event_cell().alias("cell"))
     events = first_by_position(located, ["ride_id", "is_start"], ["partition", "offset"])
-    return places.count_places(events)
+    return places.count_places(events.where("cell is not null"))
 
 
 def rides_topic_skipped(spark: SparkSession, folder: str) -> DataFrame:

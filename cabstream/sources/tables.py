@@ -31,17 +31,3 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy per-row work.
-
-    A small table can arrive as a single split (one Parquet row group), which would
-    parse in one task.  Inputs that already have at least as many partitions as the
-    session's parallelism (any large table) are returned unchanged, so this never
-    adds a shuffle at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
