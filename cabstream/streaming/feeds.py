@@ -68,9 +68,8 @@ def ingest_feed(spark: SparkSession, source: str, feed: str, valid_out: str, qua
 
 
 def popular_places_from_files(spark: SparkSession, source: str, out_path: str, quarantine_out: str,
-                              checkpoint: str | None = None, delay: str = "60 seconds",
-                              max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                              checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                              available_now: bool = True, *, delay: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Busy cells per sliding window straight from raw ride files, with a quarantine.
 
     Repeated valid lines of one event count once: the first one seen, which is the
@@ -90,8 +89,8 @@ def popular_places_from_files(spark: SparkSession, source: str, out_path: str, q
 
 def top_tipped_driver_from_files(spark: SparkSession, source: str, out_path: str, quarantine_out: str,
                                  checkpoint: str | None = None, size: str = "5 seconds",
-                                 delay: str = "60 seconds", max_files_per_trigger: int | None = None,
-                                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                                 *, delay: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Top-tipped driver per window straight from raw fare files, with a quarantine."""
     ck = _checkpoint(spark, "top_tipped_driver_from_files", checkpoint, out_path)
     good, bad = parse_fare_lines(file_lines(spark, source, max_files_per_trigger))

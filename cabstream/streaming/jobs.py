@@ -52,19 +52,29 @@ def archive_rides(spark: SparkSession, source: str, out_path: str, checkpoint: s
                   available_now=available_now)
 
 
+def _distinct(rows: DataFrame, keys: list[str], delay: str | None) -> DataFrame:
+    """The first row of each key.
+
+    Without a ``delay`` all keys are remembered and no other row is dropped.  With one, keys
+    are forgotten after that much arrival time, and rows that arrive even later are dropped.
+    """
+    if delay is None:
+        return rows.dropDuplicates(keys)
+    return rows.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(keys)
+
+
 def _distinct_ride_stream(spark, source, max_files, dedupe_delay):
     rides = stream_table(spark, source, "ride_events", max_files_per_trigger=max_files)
-    return (rides.withWatermark("arrival_time", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["ride_id", "is_start"]))
+    return (rides.transform(_distinct, ["ride_id", "is_start"], dedupe_delay))
 
 
 def cleanse_rides(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
-                  max_files_per_trigger: int | None = None, dedupe_delay: str = "1 hour",
+                  max_files_per_trigger: int | None = None, dedupe_delay: str | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Cleansed ride events to a Parquet table.
 
-    Copies are recognised while both lie within ``dedupe_delay`` of arrival time;
-    de-duplication state older than that is dropped.
+    With a ``dedupe_delay``, copies are recognised only within that much arrival time,
+    which bounds the state, and rows that arrive later still are dropped.
     """
     d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay)
     out = d.filter(both_points_inside()).select(*RIDE_OUT).withColumn("event_time", event_time())
@@ -72,8 +82,8 @@ def cleanse_rides(spark: SparkSession, source: str, out_path: str, checkpoint: s
 
 
 def popular_places(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
-                   max_files_per_trigger: int | None = None, delay: str = "60 seconds",
-                   threshold: int = 20, available_now: bool = True) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, threshold: int = 20,
+                   available_now: bool = True, *, delay: str) -> StreamingQuery:
     """The flagship as a stream: windows are appended once the event-time watermark
     (greatest event time minus ``delay``) passes their end; rows later than that are
     dropped and reported in the query progress as ``numRowsDroppedByWatermark``.
@@ -89,8 +99,8 @@ def popular_places(spark: SparkSession, source: str, out_path: str, checkpoint:
 
 
 def top_tipped_driver(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
-                      size: str = "5 seconds", delay: str = "60 seconds",
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      size: str = "5 seconds", max_files_per_trigger: int | None = None,
+                      available_now: bool = True, *, delay: str) -> StreamingQuery:
     """Two chained window aggregates in append mode: tips per driver, then the best driver per window."""
     fares = stream_table(spark, source, "ride_fares", max_files_per_trigger)
     fares = fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
@@ -104,7 +114,7 @@ def top_tipped_driver(spark: SparkSession, source: str, out_path: str, checkpoin
 
 
 def driver_event_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str | None = None,
-                        max_files_per_trigger: int | None = None, dedupe_delay: str = "1 hour",
+                        max_files_per_trigger: int | None = None, dedupe_delay: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Keep per-driver event counts current by upserts.
 
@@ -133,26 +143,27 @@ def read_upserted(spark: SparkSession, table_path: str, keys: list[str]) -> Data
 
 def pair_once(spark: SparkSession, rides_source: str, fares_source: str, out_path: str,
               checkpoint: str | None = None, ttl_seconds: float | None = None,
-              max_files_per_trigger: int | None = None, dedupe_delay: str = "1 hour",
+              max_files_per_trigger: int | None = None, dedupe_delay: str | None = None,
               available_now: bool = True) -> StreamingQuery:
     """The pair-once rule with per-ride state (the waiting row) in the state store.
 
     Rows of the output have ``kind`` 'pair', or 'expired' for waiting rows evicted
     by ``ttl_seconds`` (then ``paired_at`` is the evicted row's arrival time);
-    :func:`pairs_only` keeps the pairs.
+    :func:`pairs_only` keeps the pairs.  Expiry goes by the arrival-time watermark, so it
+    needs a ``dedupe_delay``; rows that arrive later than that are dropped.
     """
+    if ttl_seconds is not None and dedupe_delay is None:
+        raise ValueError("expiry needs a dedupe_delay, the time that rows may arrive late")
     r = stream_table(spark, rides_source, "ride_events", max_files_per_trigger) \
-        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"]) \
+        .transform(_distinct, ["ride_id", "is_start"], dedupe_delay) \
         .select("ride_id", "is_start", "seq", "arrival_time", F.unix_micros("arrival_time").alias("arrival_us"),
                 F.lit(0).alias("side"))
     f = stream_table(spark, fares_source, "ride_fares", max_files_per_trigger) \
-        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
+        .transform(_distinct, ["ride_id"], dedupe_delay) \
         .select("ride_id", F.lit(None).cast("boolean").alias("is_start"), "seq", "arrival_time",
                 F.unix_micros("arrival_time").alias("arrival_us"), F.lit(1).alias("side"))
     ttl_us = None if ttl_seconds is None else int(round(ttl_seconds * 1000000))
     timeout = GroupStateTimeout.NoTimeout if ttl_us is None else GroupStateTimeout.EventTimeTimeout
-    # both inputs carry the arrival-time watermark of their de-duplication; the
-    # time-to-live timeouts fire against it
     pairs = r.unionByName(f).groupBy("ride_id").applyInPandasWithState(
         st.pair_once_step(ttl_us), st.PAIR_OUT, st.PAIR_STATE, "append", timeout)
     out = pairs.select("kind", "ride_id", "is_start", "ride_seq", "fare_seq",
@@ -224,30 +235,31 @@ def publish_rides(lines: DataFrame, servers: str, topic: str, checkpoint: str) -
 
 
 def rides_with_fares(spark: SparkSession, rides_source: str, fares_source: str, out_path: str,
-                     checkpoint: str | None = None, bound: str = "2 hours", dedupe_delay: str = "1 hour",
+                     checkpoint: str | None = None, bound: str | None = None, dedupe_delay: str | None = None,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream-stream inner join of START events with fares on ride_id.
 
-    Both sides carry an arrival-time watermark and the join only pairs rows that
-    arrive within ``bound`` of each other, which lets Spark drop join state; the
-    batch job pairs however far apart they arrive.
+    Pairs are made however far apart they arrive, which keeps unmatched rows in state.  A
+    ``bound`` together with a ``dedupe_delay`` limits that: rows pair only if they arrive
+    within ``bound`` of each other.
     """
     from cabstream.operators.pairing import PAIR_FARE_COLS, PAIR_RIDE_COLS
     r = stream_table(spark, rides_source, "ride_events", max_files_per_trigger).filter(F.col("is_start")) \
-        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
+        .transform(_distinct, ["ride_id"], dedupe_delay) \
         .select(*PAIR_RIDE_COLS, F.col("arrival_time").alias("r_arrival")).alias("r")
     f = stream_table(spark, fares_source, "ride_fares", max_files_per_trigger) \
-        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
+        .transform(_distinct, ["ride_id"], dedupe_delay) \
         .select(F.col("ride_id").alias("f_ride_id"), *PAIR_FARE_COLS,
                 F.col("arrival_time").alias("f_arrival")).alias("f")
-    cond = (F.col("ride_id") == F.col("f_ride_id")) & \
-        F.expr(f"f_arrival BETWEEN r_arrival - INTERVAL {bound} AND r_arrival + INTERVAL {bound}")
+    cond = F.col("ride_id") == F.col("f_ride_id")
+    if bound is not None:
+        cond = cond & F.expr(f"f_arrival BETWEEN r_arrival - INTERVAL {bound} AND r_arrival + INTERVAL {bound}")
     out = r.join(f, cond, "inner").select(*PAIR_RIDE_COLS, *PAIR_FARE_COLS)
     return _start(out, out_path, _checkpoint(spark, "rides_with_fares", checkpoint, out_path), available_now=available_now)
 
 
 def running_driver_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
-                          dedupe_delay: str = "1 hour", max_files_per_trigger: int | None = None,
+                          dedupe_delay: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """After every distinct ride event, its driver's count so far (state: one count per driver)."""
     d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay) \
@@ -286,12 +298,12 @@ def action_pattern_matches(spark: SparkSession, source: str, rules: DataFrame, o
 
 
 def driver_profile_lookup(spark: SparkSession, source: str, store: DataFrame, out_path: str,
-                          field: str = "status", checkpoint: str | None = None, dedupe_delay: str = "1 hour",
+                          field: str = "status", checkpoint: str | None = None, dedupe_delay: str | None = None,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """START events joined (stream-static, left) to the latest key-value snapshot of driver profiles."""
     from cabstream.operators.keyed import lookup_field
     starts = stream_table(spark, source, "ride_events", max_files_per_trigger).filter(F.col("is_start")) \
-        .withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id"]) \
+        .transform(_distinct, ["ride_id"], dedupe_delay) \
         .select("ride_id", "driver_id")
     key = F.concat(F.lit("driver:"), F.col("driver_id").cast("string"))
     out = lookup_field(starts, store, key, field, "status").select("ride_id", "driver_id", "status")
@@ -341,7 +353,7 @@ def topic_word_counts(messages: DataFrame, table_path: str, checkpoint: str,
 
 
 def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path: str, checkpoint: str,
-                         delay: str = "60 seconds", **kafka_options) -> StreamingQuery:
+                         delay: str, **kafka_options) -> StreamingQuery:
     """Popular places from ride lines on a broker topic.
 
     Messages that are null, not UTF-8 or not a valid ride line are skipped and
@@ -354,7 +366,7 @@ def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path
 
 
 def popular_places_from_messages(messages: DataFrame, out_path: str, checkpoint: str,
-                                 delay: str = "60 seconds", topic: str | None = None,
+                                 delay: str, topic: str | None = None,
                                  available_now: bool = True) -> StreamingQuery:
     """Popular places from a stream of broker-shaped records (partition, offset, value).
 
@@ -407,7 +419,7 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
-def register_ride_stream_view(spark: SparkSession, source: str, delay: str = "60 seconds",
+def register_ride_stream_view(spark: SparkSession, source: str, delay: str,
                               max_files_per_trigger: int | None = None, name: str = "taxi_rides") -> DataFrame:
     """Register new ride events as the streaming SQL view ``taxi_rides``.
 
@@ -422,7 +434,7 @@ def register_ride_stream_view(spark: SparkSession, source: str, delay: str = "60
     return view
 
 
-def register_fare_stream_view(spark: SparkSession, source: str, delay: str = "60 seconds",
+def register_fare_stream_view(spark: SparkSession, source: str, delay: str,
                               max_files_per_trigger: int | None = None, name: str = "taxi_fares") -> DataFrame:
     """Register new fares as the streaming SQL view ``taxi_fares`` with a watermarked ``event_time``."""
     fares = stream_table(spark, source, "ride_fares", max_files_per_trigger)
@@ -434,8 +446,8 @@ def register_fare_stream_view(spark: SparkSession, source: str, delay: str = "60
 
 
 def popular_places_sql(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
-                       delay: str = "60 seconds", threshold: int = 20,
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       threshold: int = 20, max_files_per_trigger: int | None = None,
+                       available_now: bool = True, *, delay: str) -> StreamingQuery:
     """The popular-places SQL statement over the streaming ``taxi_rides`` view, appended as windows close."""
     from cabstream.functions.geo import register_sql_functions
     register_sql_functions(spark)
@@ -445,14 +457,14 @@ def popular_places_sql(spark: SparkSession, source: str, out_path: str, checkpoi
     return _start(result, out_path, _checkpoint(spark, "popular_places_sql", checkpoint, out_path), available_now=available_now)
 
 
-def cleansed_ride_messages(rides: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+def cleansed_ride_messages(rides: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
     """Cleansed ride events of a ride stream as (key, value) broker messages.
 
     The key (``ride_id,START|END``) is stable, so readers keep one message per key
     even though the broker sink delivers at least once.
     """
     from cabstream.operators import export
-    d = rides.withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
+    d = rides.transform(_distinct, ["ride_id", "is_start"], dedupe_delay)
     return d.filter(both_points_inside()).select(
         export.ride_message_key().alias("key"), F.encode(export.ride_line("display"), "UTF-8").alias("value"))
 

@@ -233,7 +233,7 @@ def test_rides_with_fares_stream_equals_batch(spark, src, tmp_path):
     rin, fin, out = str(tmp_path / "rides"), str(tmp_path / "fares"), str(tmp_path / "out")
     bounds = split_table(src, "ride_events", rin, "arrival_time")
     split_table(src, "ride_fares", fin, "arrival_time", bounds=bounds)
-    run(jobs.rides_with_fares(spark, rin, fin, out, str(tmp_path / "ck"), bound="30 days",
+    run(jobs.rides_with_fares(spark, rin, fin, out, str(tmp_path / "ck"),
                               max_files_per_trigger=1))
     batch = pairing.rides_with_fares(read_table(spark, src, "ride_events"), read_table(spark, src, "ride_fares"))
     assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
