@@ -95,3 +95,13 @@ def expired_waiting_rows(rides: DataFrame, fares: DataFrame, ttl_seconds: float)
     # arrives more than the ttl later; otherwise it is paired or replaced
     return u.filter((F.col("__pos") % 2 == 1) & (F.col("__next_gap") > ttl)).select(
         "ride_id", "side", "seq", "arrival_time")
+
+
+def pairs_by_partition(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Per feed ('rides', 'fares') and source partition: distinct rows, and those in a pair of the pair-once rule."""
+    pairs = pair_once(rides, fares).select("ride_id", "is_start", F.lit(1).alias("paired"))
+    events = distinct_events(rides.select("ride_id", "is_start", "source_partition")).join(pairs, ["ride_id", "is_start"], "left")
+    paid = distinct_fares(fares.select("ride_id", "source_partition")).join(pairs.drop("is_start"), "ride_id", "left")
+    return (events.select(F.lit("rides").alias("feed"), "source_partition", "paired")
+            .unionByName(paid.select(F.lit("fares").alias("feed"), "source_partition", "paired"))
+            .groupBy("feed", "source_partition").agg(F.count("*").alias("rows"), F.count("paired").alias("pairs")))
