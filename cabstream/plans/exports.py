@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstream.operators import export
 from cabstream.operators.fares import distinct_fares
 from cabstream.operators.rides import cleanse, distinct_events
-from cabstream.sources.tables import read_table
+from cabstream.schemas import TABLES
+from cabstream.session import checkpoint_root
+from cabstream.sources.tables import read_table, table_path
+from cabstream.streaming.jobs import archive_rides
 
 
 def export_ride_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,5 +47,13 @@ def cleansed_rides_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ride_archive_restartable(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived ride stream: every delivered row once, copies included, columns unchanged."""
-    return read_table(spark, folder, "ride_events")
+    """The ride feed archived through a checkpointed stream: every delivered row once, copies included.
+
+    The stream is started a second time from its checkpoint, which picks up what came in
+    meanwhile and repeats nothing.  The archive lies under the shared checkpoint folder.
+    """
+    archive = f"{checkpoint_root(spark).rstrip('/')}/archives/{uuid.uuid4().hex}"
+    for _ in range(2):
+        # as a pattern, since a stream reads a table that is one file only that way
+        archive_rides(spark, table_path(folder, "ride_events") + "*", archive).awaitTermination()
+    return spark.read.schema(TABLES["ride_events"]).parquet(archive)

@@ -20,8 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstream.functions.geo import cell_id
 from cabstream.operators import places
 from cabstream.operators.rides import both_points_inside
-from cabstream.streaming.jobs import _checkpoint
+from cabstream.operators.pairing import PAIR_FARE_COLS, PAIR_RIDE_COLS
+from cabstream.sources.actions import parse_action_log
 from cabstream.sources.feeds import parse_fare_lines, parse_ride_lines
+from cabstream.sources.tables import stream_table
+from cabstream.streaming.jobs import _checkpoint
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
@@ -37,7 +40,7 @@ def file_lines(spark: SparkSession, source: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.load(source)
-    root = os.path.abspath(source).rstrip("/") + "/"
+    root = (source if "://" in source else os.path.abspath(source)).rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     rel = F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})")
     text = F.col("value")
@@ -103,3 +106,30 @@ def top_tipped_driver_from_files(spark: SparkSession, source: str, out_path: str
                       F.col("best.tips").alias("tips"))
     return (_sink(out, out_path, os.path.join(ck, "top"), available_now),
             _sink(bad, quarantine_out, os.path.join(ck, "quarantine"), available_now))
+
+
+def rides_with_fares_from_files(spark: SparkSession, rides_source: str, fares_source: str, out_path: str, quarantine_out: str,
+                                checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                                available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
+    """Each ride's START line paired with its fare line, straight from raw files.
+
+    Pairs are made however far apart the lines arrive.  Invalid lines go to ``rides`` and
+    ``fares`` under ``quarantine_out``.
+    """
+    ck = _checkpoint(spark, "rides_with_fares_from_files", checkpoint, out_path)
+    rides, bad_rides = parse_ride_lines(file_lines(spark, rides_source, max_files_per_trigger))
+    fares, bad_fares = parse_fare_lines(file_lines(spark, fares_source, max_files_per_trigger))
+    starts = rides.filter("is_start").select(*PAIR_RIDE_COLS).dropDuplicates(["ride_id"])
+    pairs = starts.join(fares.select("ride_id", *PAIR_FARE_COLS).dropDuplicates(["ride_id"]), "ride_id").select(*PAIR_RIDE_COLS, *PAIR_FARE_COLS)
+    return (_sink(pairs, out_path, os.path.join(ck, "pairs"), available_now),
+            _sink(bad_rides, os.path.join(quarantine_out, "rides"), os.path.join(ck, "bad_rides"), available_now),
+            _sink(bad_fares, os.path.join(quarantine_out, "fares"), os.path.join(ck, "bad_fares"), available_now))
+
+
+def ingest_actions(spark: SparkSession, source: str, valid_out: str, quarantine_out: str, checkpoint: str | None = None,
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """The action log as a table of actions and a quarantine of lines that cannot be read."""
+    ck = _checkpoint(spark, "ingest_actions", checkpoint, valid_out)
+    good, bad = parse_action_log(stream_table(spark, source, "action_log", max_files_per_trigger))
+    return (_sink(good, valid_out, os.path.join(ck, "valid"), available_now),
+            _sink(bad, quarantine_out, os.path.join(ck, "quarantine"), available_now))

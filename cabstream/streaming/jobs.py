@@ -4,7 +4,7 @@ rows.
 
 Sinks are Parquet folders (the file sink commits each micro-batch exactly once
 through its metadata log) or ``foreachBatch`` writers that write one folder per
-batch id once (a replayed batch finds its commit marker and is skipped).  Checkpoints default to a
+batch once, replayed or not.  Checkpoints default to a
 folder under the session's ``spark.checkpoint.dir``.
 """
 
@@ -20,19 +20,25 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cabstream.functions.geo import cell_id
 from cabstream.operators import places
+from cabstream.operators.fares import tips_per_driver, top_driver_per_window
 from cabstream.operators.rides import RIDE_OUT, both_points_inside, event_time
+from cabstream.schemas import TABLES
 from cabstream.session import checkpoint_root
 from cabstream.sources.tables import stream_table
 from cabstream.streaming import state as st
 from cabstream.streaming.fanout import write_batch_once
 
+# What names a row of the popular places.
+PLACE_KEYS = ["cell", "is_start", "window_start"]
+
 
 def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None, sink: str = "") -> str:
     """The given checkpoint, or one under the shared root named for the job and its sink,
     so two deployments of a job that write to different places never share state."""
     if checkpoint:
         return checkpoint
-    tag = hashlib.sha1(os.path.abspath(sink).encode("utf-8")).hexdigest()[:12] if sink else "default"
+    place = sink if "://" in sink else os.path.abspath(sink)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12] if sink else "default"
     return os.path.join(checkpoint_root(spark), f"{name}-{tag}")
 
 
@@ -44,6 +50,20 @@ def _start(df: DataFrame, out_path: str, checkpoint: str, mode: str = "append",
     return w.start()
 
 
+def _each_batch(df: DataFrame, write, mode: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def _upsert(df: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Add each trigger's changed rows to a table that :func:`read_upserted` reads."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch.withColumn("updated_at", F.current_timestamp()), out_path, batch_id)
+
+    return _each_batch(df, write, "update", checkpoint, available_now)
+
+
 def archive_rides(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append every delivered ride row, unchanged, to a Parquet archive."""
@@ -83,26 +103,41 @@ def cleanse_rides(spark: SparkSession, source: str, out_path: str, checkpoint: s
 
 def popular_places(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                    max_files_per_trigger: int | None = None, threshold: int = 20,
-                   available_now: bool = True, *, delay: str) -> StreamingQuery:
-    """The flagship as a stream: windows are appended once the event-time watermark
-    (greatest event time minus ``delay``) passes their end; rows later than that are
-    dropped and reported in the query progress as ``numRowsDroppedByWatermark``.
+                   available_now: bool = True, *, delay: str | None = None) -> StreamingQuery:
+    """The flagship as a stream.
+
+    Every event counts, however late: the table keeps the counts current by upserts, and
+    ``read_upserted(spark, out_path, PLACE_KEYS)`` gives each window once.  With a ``delay``,
+    windows are appended once the event-time watermark (greatest event time minus ``delay``)
+    passes their end; rows later than that are dropped and reported in the query progress as
+    ``numRowsDroppedByWatermark``.
     """
     rides = stream_table(spark, source, "ride_events", max_files_per_trigger)
     located = rides.filter(both_points_inside()).select(
         "ride_id", "is_start", event_time().alias("event_time"),
         F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
          .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
+    checkpoint = _checkpoint(spark, "popular_places", checkpoint, out_path)
+    if delay is None:
+        return _upsert(places.count_places(located.dropDuplicates(["ride_id", "is_start"]), threshold), out_path, checkpoint, available_now)
     located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
     result = places.count_places(located, threshold)
-    return _start(result, out_path, _checkpoint(spark, "popular_places", checkpoint, out_path), available_now=available_now)
+    return _start(result, out_path, checkpoint, available_now=available_now)
 
 
 def top_tipped_driver(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                       size: str = "5 seconds", max_files_per_trigger: int | None = None,
-                      available_now: bool = True, *, delay: str) -> StreamingQuery:
-    """Two chained window aggregates in append mode: tips per driver, then the best driver per window."""
+                      available_now: bool = True, *, delay: str | None = None) -> StreamingQuery:
+    """The driver with the largest tips per window of event time.
+
+    Every fare counts, however late: the table keeps each driver's total per window current
+    by upserts, and :func:`read_top_tipped_driver` picks the best.  With a ``delay``, two chained
+    window aggregates append each window's best driver once, and drop fares later than that.
+    """
     fares = stream_table(spark, source, "ride_fares", max_files_per_trigger)
+    checkpoint = _checkpoint(spark, "top_tipped_driver", checkpoint, out_path)
+    if delay is None:
+        return _upsert(tips_per_driver(fares.dropDuplicates(["ride_id"]), size), out_path, checkpoint, available_now)
     fares = fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
     tips = fares.groupBy(F.window("start_time", size).alias("w"), "driver_id").agg(
         F.sum(F.col("tip").cast("double")).alias("tips"))
@@ -110,7 +145,7 @@ def top_tipped_driver(spark: SparkSession, source: str, out_path: str, checkpoin
         F.max(F.struct(F.col("tips"), (-F.col("driver_id")).alias("neg_driver"))).alias("best"))
     out = best.select(F.col("w2.end").alias("window_end"), (-F.col("best.neg_driver")).alias("driver_id"),
                       F.col("best.tips").alias("tips"))
-    return _start(out, out_path, _checkpoint(spark, "top_tipped_driver", checkpoint, out_path), available_now=available_now)
+    return _start(out, out_path, checkpoint, available_now=available_now)
 
 
 def driver_event_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str | None = None,
@@ -118,29 +153,26 @@ def driver_event_counts(spark: SparkSession, source: str, table_path: str, check
                         available_now: bool = True) -> StreamingQuery:
     """Keep per-driver event counts current by upserts.
 
-    Each trigger's changed counts are written once to ``table_path/batch_id=<n>``
-    (a replayed batch is skipped, so a restart never double counts);
-    :func:`read_upserted` gives the latest count per driver.
+    Each trigger's changed counts are added to the table once; :func:`read_upserted` gives the
+    latest count per driver.
     """
     d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay)
     counts = d.groupBy("driver_id").agg(F.count(F.lit(1)).alias("cnt"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, os.path.join(table_path, f"batch_id={batch_id}"))
-
-    w = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", _checkpoint(spark, "driver_event_counts", checkpoint, table_path)))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start()
+    return _upsert(counts, table_path, _checkpoint(spark, "driver_event_counts", checkpoint, table_path), available_now)
 
 
 def read_upserted(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """Latest row per key of an upsert table written by batch id."""
+    """Latest row per key of a table kept current by upserts."""
     rows = spark.read.parquet(table_path)
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys and c != "batch_id"]), "batch_id")
+    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in (*keys, "updated_at", "run", "batch_id")]), F.struct("updated_at", "batch_id"))
     return rows.groupBy(*keys).agg(latest.alias("__r")).select(*keys, "__r.*")
 
 
+def read_top_tipped_driver(spark: SparkSession, table_path: str) -> DataFrame:
+    """The best driver of each window, from the totals that :func:`top_tipped_driver` keeps."""
+    return top_driver_per_window(read_upserted(spark, table_path, ["window_end", "driver_id"]))
+
+
 def pair_once(spark: SparkSession, rides_source: str, fares_source: str, out_path: str,
               checkpoint: str | None = None, ttl_seconds: float | None = None,
               max_files_per_trigger: int | None = None, dedupe_delay: str | None = None,
@@ -218,8 +250,7 @@ def sorted_clock_events(spark: SparkSession, source: str, out_path: str, checkpo
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         flat = batch.select(F.explode("rows").alias("r")).select("r.seq", "r.event_time")
-        write_batch_once(flat.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("event_time", "seq"),
-                         os.path.join(out_path, f"batch_id={batch_id}"))
+        write_batch_once(flat.sortWithinPartitions("event_time", "seq"), out_path, batch_id)
 
     w = (bucketed.writeStream.outputMode("append").foreachBatch(emit)
          .option("checkpointLocation", _checkpoint(spark, "sorted_clock_events", checkpoint, out_path)))
@@ -269,11 +300,11 @@ def running_driver_counts(spark: SparkSession, source: str, out_path: str, check
     return _start(out, out_path, _checkpoint(spark, "running_driver_counts", checkpoint, out_path), available_now=available_now)
 
 
-def action_pattern_matches(spark: SparkSession, source: str, rules: DataFrame, out_path: str,
+def action_pattern_matches(spark: SparkSession, source: str, rules_path: str, out_path: str,
                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Action-log lines to pattern matches: per-user state keeps the last action; the
-    versioned rule table is re-read and broadcast for every micro-batch, so a new rule
+    versioned rule table in ``rules_path`` is read again for every micro-batch, so a new rule
     replaces the old one for actions at or after its ``valid_from``."""
     from cabstream.operators.patterns import rule_intervals
     from cabstream.sources.actions import parse_action_log
@@ -283,31 +314,31 @@ def action_pattern_matches(spark: SparkSession, source: str, rules: DataFrame, o
         st.previous_action_step, st.PREV_OUT, st.PREV_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        intervals = F.broadcast(rule_intervals(rules))
+        intervals = rule_intervals(batch.sparkSession.read.schema(TABLES["action_rules"]).parquet(rules_path))
         cond = ((batch["prev_action"] == intervals["first_action"]) & (batch["action"] == intervals["second_action"])
                 & (batch["logged_at"] >= intervals["valid_from"])
                 & (intervals["valid_to"].isNull() | (batch["logged_at"] < intervals["valid_to"])))
         write_batch_once(batch.filter(F.col("prev_action").isNotNull()).join(intervals, cond).select(
-            "seq", "user_id", "rule_id", "first_action", "second_action"),
-            os.path.join(out_path, f"batch_id={batch_id}"))
+            "seq", "user_id", "rule_id", "first_action", "second_action"), out_path, batch_id)
 
-    w = (with_prev.writeStream.outputMode("append").foreachBatch(match)
-         .option("checkpointLocation", _checkpoint(spark, "action_pattern_matches", checkpoint, out_path)))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start()
+    return _each_batch(with_prev, match, "append", _checkpoint(spark, "action_pattern_matches", checkpoint, out_path), available_now)
 
 
-def driver_profile_lookup(spark: SparkSession, source: str, store: DataFrame, out_path: str,
+def driver_profile_lookup(spark: SparkSession, source: str, store_path: str, out_path: str,
                           field: str = "status", checkpoint: str | None = None, dedupe_delay: str | None = None,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """START events joined (stream-static, left) to the latest key-value snapshot of driver profiles."""
+    """START events joined (left) to the key-value snapshot of driver profiles in ``store_path``, read again for every micro-batch."""
     from cabstream.operators.keyed import lookup_field
     starts = stream_table(spark, source, "ride_events", max_files_per_trigger).filter(F.col("is_start")) \
         .transform(_distinct, ["ride_id"], dedupe_delay) \
         .select("ride_id", "driver_id")
     key = F.concat(F.lit("driver:"), F.col("driver_id").cast("string"))
-    out = lookup_field(starts, store, key, field, "status").select("ride_id", "driver_id", "status")
-    return _start(out, out_path, _checkpoint(spark, "driver_profile_lookup", checkpoint, out_path), available_now=available_now)
+
+    def look_up(batch: DataFrame, batch_id: int) -> None:
+        store = batch.sparkSession.read.schema(TABLES["lookup_store"]).parquet(store_path)
+        write_batch_once(lookup_field(batch, store, key, field, "status").select("ride_id", "driver_id", "status"), out_path, batch_id)
+
+    return _each_batch(starts, look_up, "append", _checkpoint(spark, "driver_profile_lookup", checkpoint, out_path), available_now)
 
 
 def moving_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -343,13 +374,7 @@ def topic_word_counts(messages: DataFrame, table_path: str, checkpoint: str,
     """Counts of valid words-topic messages per name, upserted per trigger (see :func:`read_upserted`)."""
     from cabstream.sources.topics import word_counts, word_rows
     counts = word_counts(word_rows(messages))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, os.path.join(table_path, f"batch_id={batch_id}"))
-
-    w = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start()
+    return _upsert(counts, table_path, checkpoint, available_now)
 
 
 def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path: str, checkpoint: str,

@@ -253,19 +253,19 @@ def test_action_patterns_stream_equals_batch(spark, src, tmp_path):
     inp, out = str(tmp_path / "in"), str(tmp_path / "out")
     split_table(src, "action_log", inp, "seq")
     rules = read_table(spark, src, "action_rules")
-    run(jobs.action_pattern_matches(spark, inp, rules, out, str(tmp_path / "ck"), max_files_per_trigger=1))
+    run(jobs.action_pattern_matches(spark, inp, table_path(src, "action_rules"), out, str(tmp_path / "ck"), max_files_per_trigger=1))
     batch = action_pattern_matches(parse_action_log(read_table(spark, src, "action_log"))[0], rules)
-    assert norm_rows(spark.read.parquet(out).drop("batch_id").collect()) == norm_rows(batch.collect())
+    assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(batch.collect())
 
 
 def test_profile_lookup_stream_equals_batch(spark, src, tmp_path):
     from cabstream.plans import keyed as keyed_jobs
     inp, out = str(tmp_path / "in"), str(tmp_path / "out")
     split_table(src, "ride_events", inp, "seq")
-    run(jobs.driver_profile_lookup(spark, inp, read_table(spark, src, "lookup_store"), out,
+    run(jobs.driver_profile_lookup(spark, inp, table_path(src, "lookup_store"), out,
                                    checkpoint=str(tmp_path / "ck"), max_files_per_trigger=2))
     batch = keyed_jobs.driver_profile_lookup(spark, src)
-    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+    assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(batch.collect())
 
 
 def test_keyed_averages_stream_equal_batch(spark, src, tmp_path):
@@ -385,13 +385,82 @@ def test_fare_stream_view_windows(spark, src, tmp_path):
     assert {k: v for k, v in got.items() if k in ref} == ref
 
 
-def test_replayed_batch_is_written_once(spark, tmp_path):
+def test_batches_are_written_once_per_checkpoint(spark, tmp_path):
     from cabstream.streaming.fanout import write_batch_once
+    out = str(tmp_path / "table")
     df = spark.range(5)
-    path = str(tmp_path / "batch_id=0")
-    write_batch_once(df, path)
-    write_batch_once(df, path)
-    assert spark.read.parquet(path).count() == 5
+    # what an attempt leaves that died before it was done
+    df.write.parquet(out + "/_attempts/dead")
+    try:
+        for query in ("first", "first", "second"):
+            spark.sparkContext.setLocalProperty("sql.streaming.queryId", query)
+            write_batch_once(df, out, 0)
+    finally:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert {(r.run, r["count"]) for r in spark.read.parquet(out).groupBy("run").count().collect()} == {("first", 5), ("second", 5)}
+
+
+def test_new_checkpoint_keeps_old_output(spark, tmp_path):
+    from cabstream.streaming.fanout import stream_labelled
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(5).write.parquet(inp)
+    for ck in ("one", "one", "two"):
+        run(stream_labelled(spark.readStream.schema("id long").parquet(inp), {"all": lambda d: d}, out, str(tmp_path / ck)))
+    assert spark.read.parquet(out + "/all").count() == 10
+
+
+def test_late_rows_count_by_default(spark, src, tmp_path):
+    rides, fares = str(tmp_path / "rides"), str(tmp_path / "fares")
+    split_table(src, "ride_events", rides, "seq")
+    split_table(src, "ride_fares", fares, "seq")
+    run(jobs.popular_places(spark, rides, str(tmp_path / "places"), str(tmp_path / "ck1"), max_files_per_trigger=1))
+    got = jobs.read_upserted(spark, str(tmp_path / "places"), jobs.PLACE_KEYS).select(*places.OUT)
+    assert norm_rows(got.collect()) == norm_rows(places.popular_places(read_table(spark, src, "ride_events")).select(*places.OUT).collect())
+    run(jobs.top_tipped_driver(spark, fares, str(tmp_path / "tips"), str(tmp_path / "ck2"), max_files_per_trigger=1))
+    got = jobs.read_top_tipped_driver(spark, str(tmp_path / "tips"))
+    assert norm_rows(got.collect()) == norm_rows(fare_ops.top_tipped_driver(read_table(spark, src, "ride_fares")).collect())
+
+
+def test_rules_that_land_later_apply_to_later_actions(spark, tmp_path):
+    # actions and rules are made up for the test
+    def land(name, *rows):
+        spark.createDataFrame(list(rows), TABLES[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+
+    def action(seq, hour, line):
+        return {"seq": seq, "logged_at": dt.datetime(2013, 1, 1, hour), "line": line}
+
+    def rule(number, second, hour):
+        return {"rule_id": number, "first_action": "login", "second_action": second, "valid_from": dt.datetime(2013, 1, 1, hour)}
+
+    land("action_rules", rule(1, "pay", 1))
+    land("action_log", action(1, 2, "7 login"), action(2, 2, "7 pay"))
+    query = jobs.action_pattern_matches(spark, str(tmp_path / "action_log"), str(tmp_path / "action_rules"), str(tmp_path / "out"),
+                                        str(tmp_path / "ck"), available_now=False)
+    try:
+        query.processAllAvailable()
+        land("action_rules", rule(2, "quit", 3))
+        land("action_log", action(3, 4, "7 login"), action(4, 4, "7 quit"), action(5, 4, "7 login"), action(6, 4, "7 pay"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {(r.seq, r.rule_id) for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {(2, 1), (4, 2)}
+
+
+def test_pairs_from_raw_files_and_action_tables(spark, src, tmp_path):
+    from cabstream.plans import feeds as feed_jobs
+    from cabstream.streaming import feeds
+    for feed in ("rides", "fares"):
+        write_feed_files(spark, src, feed, str(tmp_path / feed))
+    for query in feeds.rides_with_fares_from_files(spark, str(tmp_path / "rides"), str(tmp_path / "fares"), str(tmp_path / "pairs"), str(tmp_path / "bad"), str(tmp_path / "ck")):
+        run(query)
+    batch = feed_jobs.rides_with_fares_from_files(spark, src)
+    assert norm_rows(spark.read.parquet(str(tmp_path / "pairs")).select(*batch.columns).collect()) == norm_rows(batch.collect())
+    assert spark.read.parquet(str(tmp_path / "bad/rides")).count() == feed_jobs.ride_line_quarantine(spark, src).count()
+    for query in feeds.ingest_actions(spark, table_path(src, "action_log") + "*", str(tmp_path / "actions"), str(tmp_path / "bad_actions"), str(tmp_path / "ck2")):
+        run(query)
+    assert norm_rows(spark.read.parquet(str(tmp_path / "actions")).drop("seq", "logged_at").collect()) == \
+        norm_rows(feed_jobs.ingest_action_log(spark, src).drop("seq", "logged_at").collect())
+    assert spark.read.parquet(str(tmp_path / "bad_actions")).count() == feed_jobs.action_log_quarantine(spark, src).count()
 
 
 def test_broker_flagship_on_captured_messages(spark, src, tmp_path):
