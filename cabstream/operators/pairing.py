@@ -76,7 +76,11 @@ def pair_once(rides: DataFrame, fares: DataFrame, ttl_seconds: float | None = No
 
 
 def expired_waiting_rows(rides: DataFrame, fares: DataFrame, ttl_seconds: float) -> DataFrame:
-    """Waiting rows that expire under the time-to-live: (ride_id, side, seq, arrival_time)."""
+    """Waiting rows that expire under the time-to-live: (ride_id, side, seq, arrival_time).
+
+    A row expires when nothing of its ride arrives within ``ttl_seconds``, judged at the ride's
+    next row or, without one, at the last arrival in both tables.
+    """
     r = distinct_events(rides.select("ride_id", "is_start", "seq", "arrival_time")) \
         .select("ride_id", "seq", "arrival_time", F.lit(0).alias("side"))
     f = distinct_fares(fares.select("ride_id", "seq", "arrival_time")) \
@@ -84,15 +88,15 @@ def expired_waiting_rows(rides: DataFrame, fares: DataFrame, ttl_seconds: float)
     u = r.unionByName(f)
     w = Window.partitionBy("ride_id").orderBy("arrival_time", "side", "seq")
     ttl = F.lit(int(round(ttl_seconds * 1000000)))
-    nxt_gap = F.unix_micros(F.lead("arrival_time").over(w)) - F.unix_micros("arrival_time")
+    last = u.agg(F.max("arrival_time")).scalar()
+    nxt_gap = F.unix_micros(F.coalesce(F.lead("arrival_time").over(w), last)) - F.unix_micros("arrival_time")
     prev_side = F.lag("side").over(w)
     gap = F.unix_micros("arrival_time") - F.unix_micros(F.lag("arrival_time").over(w))
     restart = prev_side.isNull() | (prev_side == F.col("side")) | (gap > ttl)
     u = u.withColumn("__run", F.sum(restart.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     wr = Window.partitionBy("ride_id", "__run").orderBy("arrival_time", "side", "seq")
     u = u.withColumns({"__pos": F.row_number().over(wr), "__next_gap": nxt_gap})
-    # a row left waiting (odd position in its run) expires when its ride's next row
-    # arrives more than the ttl later; otherwise it is paired or replaced
+    # a row at an odd position in its run waits; within the ttl it may be paired or replaced
     return u.filter((F.col("__pos") % 2 == 1) & (F.col("__next_gap") > ttl)).select(
         "ride_id", "side", "seq", "arrival_time")
 

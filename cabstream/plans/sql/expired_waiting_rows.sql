@@ -1,4 +1,4 @@
--- Waiting rows dropped because the ride's next row arrived more than two hours later.
+-- Waiting rows whose ride got no other row within two hours, judged at its next row or at the last arrival of all.
 WITH u AS (
   SELECT DISTINCT ride_id, seq, arrival_time, 0 AS side FROM (SELECT DISTINCT ride_id, is_start, seq, arrival_time FROM ride_events)
   UNION ALL
@@ -14,4 +14,4 @@ WITH u AS (
   FROM l
 ), p AS (SELECT *, row_number() OVER (PARTITION BY ride_id, run ORDER BY arrival_time, side, seq) AS pos FROM r)
 SELECT ride_id, side, seq, arrival_time FROM p
-WHERE pos % 2 = 1 AND epoch_us(next_arrival) - epoch_us(arrival_time) > 7200000000
+WHERE pos % 2 = 1 AND epoch_us(coalesce(next_arrival, (SELECT max(arrival_time) FROM u))) - epoch_us(arrival_time) > 7200000000

@@ -16,7 +16,7 @@ import pandas as pd
 
 # kind is 'pair' for a completed pair, 'expired' for a waiting row evicted by its time-to-live
 PAIR_OUT = "kind string, ride_id long, is_start boolean, ride_seq long, fare_seq long, paired_at_us long"
-PAIR_STATE = "side int, seq long, is_start boolean, arrival_us long, expired long"
+PAIR_STATE = "side int, seq long, is_start boolean, arrival_us long"
 
 
 def pair_once_step(ttl_us: int | None):
@@ -24,32 +24,31 @@ def pair_once_step(ttl_us: int | None):
 
     With a time-to-live the waiting row also carries an event-time timeout at its
     arrival plus the ttl; when the arrival-time watermark passes it, the row is
-    evicted and reported as ``expired``, so rides that never complete hold no state.
+    evicted and reported as ``expired``, so rides that never complete hold no state.  A row
+    that another one finds expired on arrival is reported in the same way.
     """
     cols = ["kind", "ride_id", "is_start", "ride_seq", "fare_seq", "paired_at_us"]
 
+    def expired(ride_id, waiting) -> tuple:
+        side, seq, is_start, arrival = waiting
+        return "expired", ride_id, is_start, None if side else seq, seq if side else None, arrival
+
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
-            side, seq, is_start, arrival, _expired = state.get
+            waiting = state.get
             state.remove()
-            if side is None:
-                yield pd.DataFrame([], columns=cols)
-            else:
-                yield pd.DataFrame([("expired", key[0], is_start, seq if side == 0 else None,
-                                     seq if side == 1 else None, arrival)], columns=cols)
+            yield pd.DataFrame([expired(key[0], waiting)], columns=cols)
             return
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.sort_values(["arrival_us", "side", "seq"], kind="mergesort")
         waiting = state.get if state.exists else None
-        expired = int(waiting[4]) if waiting is not None else 0
-        if waiting is not None and waiting[0] is None:
-            waiting = None
         out = []
         for side, seq, is_start, arrival in zip(rows["side"], rows["seq"], rows["is_start"], rows["arrival_us"]):
             side, seq, arrival = int(side), int(seq), int(arrival)
             is_start = None if pd.isna(is_start) else bool(is_start)
             if ttl_us is not None and waiting is not None and waiting[3] < arrival - ttl_us:
-                waiting, expired = None, expired + 1
+                out.append(expired(key[0], waiting))
+                waiting = None
             if waiting is not None and waiting[0] != side:
                 if side == 1:
                     out.append(("pair", key[0], waiting[2], waiting[1], seq, arrival))
@@ -57,14 +56,11 @@ def pair_once_step(ttl_us: int | None):
                     out.append(("pair", key[0], is_start, seq, waiting[1], arrival))
                 waiting = None
             else:
-                waiting = (side, seq, is_start, arrival, expired)
+                waiting = (side, seq, is_start, arrival)
         if waiting is None:
-            if ttl_us is None:
-                state.update((None, None, None, None, expired))
-            else:
-                state.remove()
+            state.remove()
         else:
-            state.update((waiting[0], waiting[1], waiting[2], waiting[3], expired))
+            state.update(waiting)
             if ttl_us is not None:
                 due_ms = (waiting[3] + ttl_us) // 1000
                 state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
@@ -103,6 +99,10 @@ BATCH_STATE = "held array<long>, next_batch long, max_id long"
 def batching_step(threshold: int):
     """Cut one shard's ids into groups of exactly ``threshold``; hold the remainder in state."""
 
+    def expired(ride_id, waiting) -> tuple:
+        side, seq, is_start, arrival = waiting
+        return "expired", ride_id, is_start, None if side else seq, seq if side else None, arrival
+
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         held, next_batch, max_id = ([], 1, None)
         if state.exists:
@@ -191,6 +191,10 @@ def expiring_average_step(ttl_us: int):
     """Running mean of amount per key that restarts after ``ttl_us`` of idle event time."""
     from decimal import Decimal
 
+    def expired(ride_id, waiting) -> tuple:
+        side, seq, is_start, arrival = waiting
+        return "expired", ride_id, is_start, None if side else seq, seq if side else None, arrival
+
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         last, total, n, max_id = (int(state.get[0]), Decimal(state.get[1]), int(state.get[2]), state.get[3]) \
             if state.exists else (None, Decimal(0), 0, None)

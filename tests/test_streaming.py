@@ -145,7 +145,12 @@ def test_pair_once_with_ttl_evicts_state(spark, src, tmp_path):
     # whose rows arrived later than the watermark delay
     assert not (got - batch)
     assert sum(got.values()) >= 0.95 * sum(batch.values())
-    assert written.filter("kind = 'expired'").count() > 0
+    expired = {(r.ride_id, r.fare_seq if r.ride_seq is None else r.ride_seq) for r in written.filter("kind = 'expired'").collect()}
+    batch = pairing.expired_waiting_rows(rides, fares, ttl_seconds=120).collect()
+    # the last ten minutes are still open in the stream
+    end = max(r.arrival_time for r in batch) - dt.timedelta(minutes=10)
+    assert expired and len(expired - {(r.ride_id, r.seq) for r in batch}) <= 0.02 * len(expired)
+    assert len(expired) >= 0.95 * sum(r.arrival_time < end for r in batch)
 
 
 def test_blocklist_stream_equals_batch(spark, src, tmp_path):
