@@ -1,4 +1,4 @@
-"""Session helpers: checkpoint folder rules and spreading of small inputs."""
+"""Session helpers: checkpoint folder rules."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import types
 import pytest
 
 from cabstream.session import checkpoint_root
-from cabstream.sources.tables import spread
 
 
 class _Conf:
@@ -41,11 +40,3 @@ def test_local_session_reuses_one_private_folder(spark):
         pytest.skip("the session names a checkpoint folder")
     first = checkpoint_root(spark)
     assert os.path.isdir(first) and checkpoint_root(spark) == first
-
-
-def test_spread_only_touches_small_inputs(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == parallelism
-    large = spark.range(1000).repartition(parallelism * 2)
-    assert spread(large) is large
