@@ -29,6 +29,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Small letters of the characters that take two bytes (Latin with accents, Greek, Cyrillic).
+LOWER_TWO = np.array([ord(low) if len(low := chr(c).lower()) == 1 and 0x80 <= ord(low) < 0x800 else c for c in range(0x800)])
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text in small letters, byte for byte as long as before."""
+    low = LOWER[data]
+    lead = np.flatnonzero((data >= 0xC3) & (data < 0xE0))
+    code = LOWER_TWO[(data[lead] & 0x1F).astype(np.int64) << 6 | data[lead + 1] & 0x3F]
+    low[lead], low[lead + 1] = 0xC0 | code >> 6, 0x80 | code & 0x3F
+    return low
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it from there.

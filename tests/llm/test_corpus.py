@@ -42,6 +42,20 @@ def test_leaks(spark):
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaked(spark, items: dict[int, str], docs: dict[int, str]) -> dict:
+    found = find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    return {(r.doc_id, r.item_id): r.exact for r in found.collect()}
+
+
+def test_leaks_with_names_at_sentence_starts_and_in_capitals(spark):
+    item = "Tom has 12 red apples at home. Tom buys 30 more at the old market. How many apples does he have now?"
+    other = "Which gas do plants take in from the air when they make sugar out of water and light during the day?"
+    accents = "Él compró ñame y café para su abuela, que vive en otra ciudad junto al río más largo del país."
+    docs = {1: item.replace("Tom", "Anna"), 2: "So. " + item.upper(), 3: "See " + other.upper(), 4: item.replace("Tom", "Anna", 1),
+            5: other.lower(), 6: item.upper().replace("12", "15"), 7: accents.upper()}
+    assert leaked(spark, {1: item, 2: other, 3: accents}, docs) == {(1, 1): False, (2, 1): True, (3, 2): True, (5, 2): True, (6, 1): False, (7, 3): True}
+
+
 def water_level(sizes: dict[str | None, int], weights=(1, 2, 3), repeats=3) -> dict:
     """Targets by sharing out again and again whatever exceeds a limit."""
     order = sorted(sizes, key=lambda s: (s is None, s))
