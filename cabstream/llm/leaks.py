@@ -144,11 +144,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other columns are
     ignored.  A document leaks an item if at least half of the item's windows stand in it in the
     same places, with consistently filled placeholders.  ``exact`` tells whether the
-    fillings are the item's own.  Items of fewer than 13 words are too common to be told from
-    ordinary text and give no leak.  Null texts are empty; repeated rows give each pair once.
+    fillings are the item's own.  An item of fewer than 13 words leaks where all its words stand
+    in a row, so very short items match many documents.  Null texts are empty; repeated rows
+    give each pair once.
     """
     schema = "id long, kind long, size long, windows long, place long, name long, fills array<long>"
-    asked = settle(items.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).mapInArrow(_windows([]), schema))
+    asked = settle(items.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).mapInArrow(_windows(list(range(1, SEEN))), schema))
     asked = asked.select(F.col("id").alias("item_id"), "kind", "size", "windows", F.col("place").alias("item_place"), "name", F.col("fills").alias("item_fills")).distinct()
     wanted = np.zeros(1 << NAME_BITS, bool)
     wanted[asked.select(F.col("name").bitwiseAND(len(wanted) - 1).alias("bits")).distinct().toArrow().column(0).to_numpy()] = True

@@ -35,10 +35,10 @@ def test_leaks(spark):
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in DOCS.items()] + [(1, DOCS[1], 1, "x"), (None, DOCS[6], 1, "x")], "doc_id long, text string, item_id int, name string")
     items = spark.createDataFrame([(i, t, "y") for i, t in ITEMS.items()] * 2, "item_id long, text string, name string")
     got = {(r.doc_id, r.item_id): r.exact for r in find_leaks(docs, items).collect()}
-    assert got == {(1, 1): True, (2, 1): True, (3, 1): False, (5, 2): True, (9, 2): True}
+    assert got == {(1, 1): True, (2, 1): True, (3, 1): False, (5, 2): True, (6, 3): True, (9, 2): True, (None, 3): True}
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["4", "6", "7", "8", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["4", "7", "8", "None"]
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
@@ -56,6 +56,12 @@ def test_leaks_with_names_at_sentence_starts_and_in_capitals(spark):
     assert leaked(spark, {1: item, 2: other, 3: accents}, docs) == {(1, 1): False, (2, 1): True, (3, 2): True, (5, 2): True, (6, 1): False, (7, 3): True}
 
 
+def test_leaks_of_short_items_and_number_series(spark):
+    items = {1: "What is the capital of France?", 2: "1 2 3 5 8 13 21 34 55 89 144 233 377 610 987", 3: "Anna Bert Carl Dora 5 kg 7 kg 9 kg 11 kg 13 kg"}
+    docs = {k: f"Before it. {text} After it." for k, text in items.items()} | {4: "what is the capital of spain", 5: "of France? What is the capital", 6: "2 4 6 8 10 12 14 16 18 20 22 24 26 28 30"}
+    assert leaked(spark, items, docs) == {(1, 1): True, (2, 2): True, (3, 3): True}
+
+
 def water_level(sizes: dict[str | None, int], weights=(1, 2, 3), repeats=3) -> dict:
     """Targets by sharing out again and again whatever exceeds a limit."""
     order = sorted(sizes, key=lambda s: (s is None, s))
