@@ -28,8 +28,10 @@ CORE, ROUNDS = 0.75, 4
 # Spread that each transformed statistic may have in any source, as a standard deviation.
 # It is added to the estimate, since clean sources often have no variation at all in some of
 # them, and it carries most weight for sources of few documents.
-SLACK = {"length": 1.0, "word_length": 0.6, "symbols": 0.12, "dup_lines": 0.4, "repeats": 0.4}
+SLACK = {"length": 1.0, "word_length": 0.6, "symbols": 0.12, "dup_lines": 0.16, "repeats": 0.16}
 PRIOR_DOCUMENTS = 20
+# Lines and words counted besides a text's own, so that one repeated line of a short text is no large share.
+MORE_LINES, MORE_WORDS = 10, 50
 # Squared distance above which a document is rejected: with five statistics, one normal document in a million is.
 LIMIT = 36.0
 
@@ -86,10 +88,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def transformed() -> dict[str, Column]:
     """Statistics on scales where those of ordinary texts are roughly normal."""
-    share = {"symbols": ("n_symbols", "n_words"), "dup_lines": ("n_dup_lines", "n_lines"), "repeats": ("n_repeat_words", "n_words")}
+    share = {"symbols": ("n_symbols", "n_words"), "dup_lines": ("n_dup_lines", F.col("n_lines") + MORE_LINES), "repeats": ("n_repeat_words", F.col("n_words") + MORE_WORDS)}
     count = F.greatest(F.col("n_words"), F.lit(1))
     return {"length": F.log(count), "word_length": F.col("word_chars") / count} | {
-        name: F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1))) for name, (part, whole) in share.items()}
+        name: F.sqrt(F.col(part) / F.greatest(whole, F.lit(1))) for name, (part, whole) in share.items()}
 
 
 def _distance(names: list[str]) -> Column:
