@@ -26,9 +26,12 @@ CLASSES = [
     ("hexadecimal", r"(?<![A-Za-z0-9+/_=-])[0-9A-F]{20,}(?![A-Za-z0-9+/_=-])", DIGITS + "ABCDEF", 3.0),
     ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,80}[0-9])(?=[^A-Z\s]{0,80}[A-Z])(?=[^a-z\s]{0,80}[a-z])[A-Za-z0-9+/_=-]{20,}", DIGITS + SMALL + CAPITALS + "+/_=-", 3.7),
 ]
-# Random-looking strings that are no secrets: paths and addresses, integrity digests that pages
-# publish, and names put together from words, in which a small letter follows every capital.
-ALLOWED = [r"^/?([A-Za-z0-9_=-]+/){2}", r"^sha(256|384|512)-", r"^(?!.*[A-Z](?![a-z]))[A-Za-z0-9_-]+$"]
+# Part of a path that looks like words and numbers.
+WORDY = r"(?:[-_=+]|(?>[A-Z]++[a-z]{2,}+|[a-z]{3,}+|[A-Z]{2,}+(?![0-9])|[A-Za-z]?[0-9]++(?![A-Za-z])|[A-Za-z][a-z]?(?![A-Za-z0-9])))*+"
+# Random-looking strings that are no secrets: paths and addresses, of which one short part may be
+# anything, integrity digests that pages publish, and names put together from words, in which a small letter follows every capital.
+ALLOWED = [rf"^(?=/?[^/]+/[^/]+/)(?:{WORDY}/)*+(?:[^/]{{1,12}}(?:/|$))?(?:{WORDY}/)*+{WORDY}$",
+           r"^sha(256|384|512)-", r"^(?!.*[A-Z](?![a-z]))[A-Za-z0-9_-]+$"]
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
