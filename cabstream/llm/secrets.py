@@ -26,12 +26,18 @@ CLASSES = [
     ("hexadecimal", r"(?<![A-Za-z0-9+/_=-])[0-9A-F]{20,}(?![A-Za-z0-9+/_=-])", DIGITS + "ABCDEF", 3.0),
     ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,80}[0-9])(?=[^A-Z\s]{0,80}[A-Z])(?=[^a-z\s]{0,80}[a-z])[A-Za-z0-9+/_=-]{20,}", DIGITS + SMALL + CAPITALS + "+/_=-", 3.7),
 ]
+# The same for strings of one case, which may also stand after a name and "=", "-" or "_".
+ONE_CASE = [
+    ("small", r"(?<![A-Za-z0-9+/])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[a-z0-9]{20,}(?![A-Za-z0-9+/])", DIGITS + SMALL, 3.5),
+    ("capital", r"(?<![A-Za-z0-9+/])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}(?![A-Za-z0-9+/])", DIGITS + CAPITALS, 3.5),
+]
 # Part of a path that looks like words and numbers.
 WORDY = r"(?:[-_=+]|(?>[A-Z]++[a-z]{2,}+|[a-z]{3,}+|[A-Z]{2,}+(?![0-9])|[A-Za-z]?[0-9]++(?![A-Za-z])|[A-Za-z][a-z]?(?![A-Za-z0-9])))*+"
 # Random-looking strings that are no secrets: paths and addresses, of which one short part may be
-# anything, integrity digests that pages publish, and names put together from words, in which a small letter follows every capital.
-ALLOWED = [rf"^(?=/?[^/]+/[^/]+/)(?:{WORDY}/)*+(?:[^/]{{1,12}}(?:/|$))?(?:{WORDY}/)*+{WORDY}$",
-           r"^sha(256|384|512)-", r"^(?!.*[A-Z](?![a-z]))[A-Za-z0-9_-]+$"]
+# anything, integrity digests that pages publish, names put together from words, in which a small
+# letter follows every capital, and words of one case with a number before or after them.
+ALLOWED = [rf"^(?=/?[^/]+/[^/]+/)(?:{WORDY}/)*+(?:[^/]{{1,12}}(?:/|$))?(?:{WORDY}/)*+{WORDY}$", r"^sha(256|384|512)-",
+           r"^(?=.*[A-Z].*[a-z])(?!.*[A-Z](?![a-z]))[A-Za-z0-9_-]+$", r"^([a-z]+[0-9]+|[0-9]+[a-z]+|[A-Z]+[0-9]+|[0-9]+[A-Z]+)$"]
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
@@ -98,7 +104,7 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None, column: str
         return F.filter(spans, lambda s: peak_entropy(s["value"], alphabet) > most)
 
     known = F.concat(*[form(*x) for x in FORMS])
-    strange = F.concat(*[high(*x[1:]) for x in CLASSES])
+    strange, one_case = (F.concat(*[high(*x[1:]) for x in classes]) for classes in (CLASSES, ONE_CASE))
     rank = {kind: k for k, (kind, _, _) in enumerate(FORMS)} | {"random": len(FORMS)}
 
     def ordered(spans: Column) -> Column:
@@ -107,9 +113,13 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None, column: str
         return F.transform(F.array_sort(keyed), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
 
     # the spans pass through a generator, so that later uses do not repeat the scan
-    scanned = docs.drop(column).select("*", F.explode(F.array(F.struct(known.alias("known"), strange.alias("strange")))).alias(column))
+    scanned = docs.drop(column).select("*", F.explode(F.array(F.struct(known.alias("known"), strange.alias("strange"), one_case.alias("one_case")))).alias(column))
     spans = F.col(column)
-    fresh = F.filter(spans["strange"], lambda s: ~F.exists(spans["known"], lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])))
+
+    def apart(some: Column, others: Column) -> Column:
+        return F.filter(some, lambda s: ~F.exists(others, lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"])))
+
+    fresh = F.concat(apart(spans["strange"], spans["known"]), apart(apart(spans["one_case"], spans["strange"]), spans["known"]))
     return scanned.withColumn(column, ordered(F.concat(spans["known"], fresh)))
 
 
