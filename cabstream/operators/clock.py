@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstream.operators.audit import prior_max
-from cabstream.operators.scan import ROW_BLOCK, global_position
+from cabstream.operators.scan import ROW_BLOCK, numbered
 
 
 def late_under_global_bound(events: DataFrame, bound_seconds: float = 1.0,
@@ -21,15 +21,13 @@ def late_under_global_bound(events: DataFrame, bound_seconds: float = 1.0,
         .drop("__max")
 
 
-def sorted_events(events: DataFrame, bound_seconds: float = 1.0, bucket_micros: int = 1000000,
+def sorted_events(events: DataFrame, bound_seconds: float = 1.0,
                   block_rows: int = ROW_BLOCK) -> tuple[DataFrame, DataFrame]:
     """(kept rows with their position by (event_time, seq), dropped late rows)."""
     marked = late_under_global_bound(events.select("seq", "event_time"), bound_seconds, block_rows)
     kept = marked.filter(~F.col("is_late")).drop("is_late")
     dropped = marked.filter(F.col("is_late")).drop("is_late")
-    ordered = global_position(kept, ["event_time", "seq"], F.floor(
-        F.unix_micros("event_time") / F.lit(bucket_micros)).cast("long"))
-    return ordered.select("seq", "event_time", "pos"), dropped
+    return numbered(kept, ["event_time", "seq"]).select("seq", "event_time", "pos"), dropped
 
 
 def subsecond_offsets(events: DataFrame) -> DataFrame:

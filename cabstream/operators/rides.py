@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstream.functions.geo import cell_id, cell_lat, cell_lon, in_area
-from cabstream.operators.scan import ROW_BLOCK, Scan, global_position, ordered_scan, row_block, time_block
+from cabstream.operators.scan import ROW_BLOCK, Scan, numbered, ordered_scan, row_block
 
 RIDE_OUT = ["ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat",
             "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id"]
@@ -141,13 +141,11 @@ def driver_event_counts(rides: DataFrame) -> DataFrame:
     return d.groupBy("driver_id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def ordered_events(rides: DataFrame, bucket_micros: int = 60 * 1000000) -> DataFrame:
+def ordered_events(rides: DataFrame) -> DataFrame:
     """Distinct events numbered by (event_time, START first, ride_id)."""
-    d = rides.select("ride_id", "is_start", event_time().alias("event_time"),
-                     F.when(F.col("is_start"), 0).otherwise(1).alias("__end_first"))
-    out = global_position(d, ["event_time", "__end_first", "ride_id"],
-                          time_block("event_time", bucket_micros), copies_of=["ride_id", "is_start"])
-    return out.select("ride_id", "is_start", "event_time", "pos")
+    d = distinct_events(rides.select("ride_id", "is_start", "start_time", "end_time")).select(
+        "ride_id", "is_start", event_time().alias("event_time"), F.when(F.col("is_start"), 0).otherwise(1).alias("end_first"))
+    return numbered(d, ["event_time", "end_first", "ride_id"]).drop("end_first")
 
 
 def rides_view(rides: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstream.session import settle
+
 # Default block width for order columns that count rows (seq, reading_id).
 ROW_BLOCK = 1 << 20
 # Default block width, in microseconds, for event-time orders: one minute keeps a
@@ -131,11 +133,24 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     return out.drop(*drop)
 
 
-def global_position(df: DataFrame, order: list[str], block: Column, name: str = "pos",
-                    copies_of: list[str] | None = None) -> DataFrame:
-    """Number rows 1, 2, 3... along ``order`` without gathering them in one task.
+def numbered(df: DataFrame, order: list[str], within: list[str] | None = None, name: str = "pos") -> DataFrame:
+    """Number rows 1, 2, 3... along ``order``, in the whole table or within each group of ``within``.
+
+    The rows are range-partitioned on the full order, so that a task's share shrinks as
+    partitions are added, whatever the distribution of the values.  They are written once
+    with their place in their partition: ranges are drawn from a sample and could differ if
+    they were drawn again.  The counts of each partition then give the place in the table.
 
-    Rows are bucketed by ``block`` (which must not decrease along the order); a
-    running count over the small bucket table gives each bucket its offset.
+    Nulls come first.  Rows that are equal in ``within`` and ``order`` get numbers in any order.
     """
-    return ordered_scan(df, [], order, block, [Scan(name, "sum", F.lit(1).cast("long"))], copies_of)
+    groups = within or []
+    placed = settle(df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+                    .withColumns({"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()}))
+    counts = placed.groupBy("__part", *groups).agg(F.count("*").alias("__n"), F.min("__row").alias("__first"))
+    earlier = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col("__part").alias("__p"), *[F.col(k).alias(f"__k{i}") for i, k in enumerate(groups)],
+                           (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    same = F.col("__part") == F.col("__p")
+    for i, k in enumerate(groups):
+        same = same & F.col(k).eqNullSafe(F.col(f"__k{i}"))
+    return placed.join(starts, same).select(*df.columns, (F.col("__row") + F.col("__shift")).alias(name))

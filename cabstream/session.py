@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC rendering of times, adaptive execution with
 # skew-join splitting and partition coalescing, and no web UI.
@@ -58,3 +59,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+# folders this process has written settled tables to, per SparkContext
+_SETTLED: dict[int, str] = {}
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Later steps then neither repeat the work nor depend on shuffle files of
+    executors that may be lost.  All tables of one session lie in one folder, which
+    :func:`clear_settled` removes.
+    """
+    spark = df.sparkSession
+    folder = _SETTLED.setdefault(id(spark.sparkContext), f"{checkpoint_root(spark).rstrip('/')}/tables-{uuid.uuid4().hex}")
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def clear_settled(spark: SparkSession) -> None:
+    """Remove the tables this session has settled.  Call it when their results have been written elsewhere."""
+    folder = _SETTLED.pop(id(spark.sparkContext), None)
+    if folder:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

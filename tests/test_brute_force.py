@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cabstream.operators import keyed, pairing, predict
-from cabstream.operators.scan import Scan, global_position, ordered_scan, row_block
+from cabstream.operators.scan import Scan, numbered, ordered_scan, row_block
 from cabstream.plans import exports, metrics
 from cabstream.schemas import RIDE_EVENTS, RIDE_FARES
 from cabstream.sources.tables import read_table
@@ -38,8 +38,6 @@ def test_blocked_scan_equals_plain_window(spark):
     a = sorted(tuple(r) for r in got.select("seq", "cnt", "s", "mx", "prev").collect())
     b = sorted(tuple(r) for r in ref.collect())
     assert a == b
-    pos = global_position(df, ["seq"], row_block("seq", 13)).orderBy("seq").collect()
-    assert [r.pos for r in pos] == list(range(1, 601))
     # exact copies dropped inside the scan's partitioning give the same result
     doubled = df.unionByName(df.filter(F.col("seq") % 7 == 0))
     again = ordered_scan(doubled, ["key"], ["seq"], row_block("seq", 17), [
@@ -48,6 +46,21 @@ def test_blocked_scan_equals_plain_window(spark):
     assert sorted(tuple(r) for r in again.select("seq", "cnt", "s", "mx", "prev").collect()) == b
 
 
+def test_numbers_follow_the_full_order(spark):
+    rng = random.Random(8)
+    # made-up rows for the test: a third share one time, some have none
+    rows = [(i, 7 if rng.random() < 0.34 else (None if rng.random() < 0.05 else rng.randrange(50)), f"g{rng.randrange(3)}") for i in range(900)]
+    df = spark.createDataFrame(rows, "id bigint, time int, g string").repartition(5)
+    by_time = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
+    got = numbered(df, ["time", "id"]).orderBy("pos").collect()
+    assert [(r.id, r.pos) for r in got] == [(r[0], k + 1) for k, r in enumerate(by_time)]
+    got = numbered(df, ["time", "id"], within=["g"], name="place").collect()
+    for g in ("g0", "g1", "g2"):
+        assert [r.id for r in sorted((r for r in got if r.g == g), key=lambda r: r.place)] == [r[0] for r in by_time if r[2] == g]
+        assert sorted(r.place for r in got if r.g == g) == list(range(1, sum(r[2] == g for r in rows) + 1))
+    assert numbered(df.where("false"), ["time", "id"]).count() == 0
+
+
 def pair_model(events, ttl=None):
     """Sequential pair-once rule over (arrival, side, seq, is_start) sorted events of one ride."""
     waiting = {0: None, 1: None}

@@ -6,7 +6,7 @@ import types
 
 import pytest
 
-from cabstream.session import checkpoint_root
+from cabstream.session import checkpoint_root, clear_settled, settle
 
 
 class _Conf:
@@ -40,3 +40,15 @@ def test_local_session_reuses_one_private_folder(spark):
         pytest.skip("the session names a checkpoint folder")
     first = checkpoint_root(spark)
     assert os.path.isdir(first) and checkpoint_root(spark) == first
+
+
+def test_settled_tables_are_read_back_and_cleared_together(spark):
+    import os
+    from urllib.parse import urlparse
+    tables = [settle(spark.range(n).withColumnRenamed("id", "n")) for n in (3, 0)]
+    assert [t.count() for t in tables] == [3, 0]
+    folders = {os.path.dirname(os.path.dirname(urlparse(f).path)) for f in tables[0].inputFiles() + tables[1].inputFiles()}
+    assert len(folders) == 1
+    clear_settled(spark)
+    assert not os.path.exists(folders.pop())
+    clear_settled(spark)
