@@ -126,12 +126,12 @@ def prove(rows: DataFrame, order: str = "doc_id", group: str = "lang", digest: s
     group, rows lie in ascending ``order``, those with equal order by digest; a null
     counts as the smallest, and so does the group of null.  A path has one entry for each
     level: the sibling's digest behind ``<`` or ``>``, the side where it stands, or an
-    empty string for a node without one.  Other columns are kept; select only those that
-    you need, since they are shuffled.  An empty table gives an empty one.
+    empty string for a node without one.  Other columns are kept, unless they
+    have the name of an added one; select only those that you need, since they are shuffled.  An empty table gives an empty one.
     """
     # a text that is never null and sorts as the group does
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves = rows.select(tree.alias("tree"), F.col(order).alias("order"), F.col(digest).alias("digest"), F.struct("*").alias("row"))
+    leaves = rows.select(tree.alias("tree"), F.col(order).alias("order"), F.col(digest).alias("digest"), F.struct(*[c for c in rows.columns if c not in ("path", "subroot", "root")]).alias("row"))
     leaves = numbered(leaves, ["order", "digest"], within=["tree"], name="place").withColumn("place", F.col("place") - 1)
     stored, subroots = build_trees(leaves)
 

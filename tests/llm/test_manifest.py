@@ -50,7 +50,7 @@ def test_equals_a_plain_tree(spark, monkeypatch, block_height):
     # made-up rows: one language with a third of all rows, one with a single row, nulls, and repeated ids
     langs = ["en"] * 40 + ["de"] * 33 + [None] * 9 + ["zh-é", "z"] * 8 + ["one"] + ["EN"] * 16
     rows = [(None if rng.random() < 0.05 else rng.randrange(-50, 1000), lang, rng.choice(["", None, "text é", "more"])) for lang in langs]
-    df = spark.createDataFrame(rows, "doc_id long, lang string, text string").withColumn("tree", F.lit("kept"))
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string").withColumns({"tree": F.lit("kept"), "root": F.lit("replaced")})
     found = prove(df.withColumn("leaf", row_digest(F.col("doc_id"), F.col("lang"), F.col("text"))))
     found = found.withColumns({"folded": fold(F.col("leaf"), F.col("path")), "wrong": fold(F.lit("0" * 64), F.col("path"))}).collect()
     expected = plain_manifest([(r[0], r[1], leaf_of(*r)) for r in rows])
