@@ -33,22 +33,24 @@ FACTORS = (scramble(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * np.uin
 FLIPS = (scramble(np.arange(1001, 2 * BANDS * ROWS + 1001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text in ascending order, and where each text's set begins.
+def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of ``size`` words of each text in ascending order, and where each text's set begins.
 
     Letters A-Z count as a-z.  A text with fewer words than a shingle has one, made of all of them.
     """
     data = LOWER[data]
     start, stop, first = words(data, bounds)
     names, count = word_names(data, start, stop), np.diff(first)
-    four = double(names, 1, SHINGLE - 1)
-    shingles = pair_name(four[:-1], names[SHINGLE - 1:]) if len(names) >= SHINGLE else names[:0]
+    half = 1 << size.bit_length() - 1
+    shingles = double(names, 1, half)
+    if half < size:
+        shingles = pair_name(shingles[:half - size], shingles[size - half:])
     text = np.repeat(np.arange(len(count)), count)
-    inside = np.arange(len(shingles)) + SHINGLE <= first[1:][text[:len(shingles)]]
+    inside = np.arange(len(shingles)) + size <= first[1:][text[:len(shingles)]]
     text, shingles = text[:len(shingles)][inside], shingles[inside]
-    short = np.flatnonzero((count > 0) & (count < SHINGLE))
+    short = np.flatnonzero((count > 0) & (count < size))
     whole = scramble(count[short].astype(np.uint64))
-    for k in range(SHINGLE - 1):
+    for k in range(size - 1):
         more = count[short] > k
         whole[more] = pair_name(whole[more], names[first[short][more] + k])
     keys = np.append(text, short).astype(np.uint64) << NAME_BITS | np.append(shingles, whole) >> (np.uint64(64) - NAME_BITS)

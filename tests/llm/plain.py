@@ -77,14 +77,14 @@ def without_repeated_passages(found: dict[int, str | None], length: int) -> dict
     return out
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, size: int = 5) -> set[tuple]:
     words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def near_copy_groups(found: dict[int, str | None], percent: int) -> dict[int, tuple]:
+def near_copy_groups(found: dict[int, str | None], percent: int, size: int = 5) -> dict[int, tuple]:
     """Shingles and the smallest id that links lead to."""
-    sets = {i: shingles(text) for i, text in found.items()}
+    sets = {i: shingles(text, size) for i, text in found.items()}
     group = {i: i for i in found}
     for a in sorted(found):
         for b in found:
