@@ -51,7 +51,8 @@ def _sets(size: int, percent: int):
             first = np.arange(ends[-1]) + np.repeat(places[:-1] - ends[:-1], take)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": docs.column("doc_id"), "n_shingles": pa.array(count), "set_name": longs(total[places[1:]] - total[places[:-1]]),
-                "names": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), longs(sets[first]))})
+                "names": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), longs(sets[first]))}
+                | {c: docs.column(c) for c in docs.schema.names if c not in ("doc_id", "text")})
 
     return rows
 
@@ -125,25 +126,28 @@ def _join(percent: int):
     return rows
 
 
-def _candidates(texts: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Sets that may be similar to another: doc_id, n_shingles, names in global order, and how many are ``alone``."""
+def _candidates(texts: DataFrame, signed: DataFrame, firsts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Sets of the documents ``firsts`` that may be similar to another: doc_id, n_shingles, names in global order, and how many are ``alone``."""
     alone = F.coalesce("alone", F.lit(0))
     # Leading parts of similar sets share more than LEAD % of the smaller set, which has at least
     # ``percent`` % of the size.
-    partly = 10_000 * (F.size("names") - alone) > F.col("n_shingles") * LEAD * percent
+    partly = 10_000 * (F.col("leading") - alone) > F.col("n_shingles") * LEAD * percent
 
     def lonely(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Documents with the number of their n-grams that no other has, and the n-grams that several have."""
         counts = rows.select("doc_id", F.explode("names").alias("name")).groupBy("name").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
         return counts.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("alone")), counts.where("n > 1").select("name", "n")
 
-    left = settle(signed.join(lonely(signed)[0], "doc_id", "left").where(partly).select("doc_id", "n_shingles", "set_name"))
-    whole = texts.join(left.select("doc_id"), "doc_id").mapInArrow(_sets(size, 100), SETS).join(left, ["doc_id", "n_shingles", "set_name"]).dropDuplicates(["doc_id"])
-    whole = settle(whole.drop("set_name"))
+    leading = signed.select("doc_id", "set_name", "n_shingles", F.size("names").alias("leading")).join(firsts, ["doc_id", "set_name"])
+    left = leading.join(lonely(signed)[0], "doc_id", "left").where(partly).select("doc_id", "set_name").distinct()
+    whole = texts.join(left.withColumnRenamed("set_name", "greatest"), "doc_id").mapInArrow(_sets(size, 100), SETS + ", greatest long")
+    whole = settle(whole.where("set_name = greatest").select("doc_id", "n_shingles", "names"))
     single, several = lonely(whole)
     left = whole.join(single, "doc_id", "left").where(alone <= _spare(percent)).select("doc_id", "n_shingles", alone.alias("alone"), F.explode("names").alias("name"))
     place = F.shiftleft(F.least("n", F.lit(COMMON)), NAME_BITS).bitwiseOR(F.col("name"))
-    return settle(left.join(several, "name").groupBy("doc_id", "n_shingles", "alone").agg(F.sort_array(F.collect_list(place)).alias("names")))
+    # a repeated row brings its n-grams again
+    names = F.sort_array(F.array_distinct(F.collect_list(place)))
+    return settle(left.join(several, "name").groupBy("doc_id", "n_shingles", "alone").agg(names.alias("names")))
 
 
 def find_similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -161,8 +165,7 @@ def find_similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     signed = settle(texts.mapInArrow(_sets(size, 100 - percent + LEAD), SETS))
     greatest = signed.where("n_shingles > 0").groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_name")).alias("set"))
     equal = settle(greatest.groupBy("set").agg(F.min("doc_id").alias("first_id")))
-    firsts = signed.join(equal.select(F.col("first_id").alias("doc_id"), "set.*"), ["doc_id", "n_shingles", "set_name"]).dropDuplicates(["doc_id"])
-    sets = _candidates(texts, firsts, size, percent)
+    sets = _candidates(texts, signed, equal.select(F.col("first_id").alias("doc_id"), "set.set_name"), size, percent)
 
     # of the n-grams in global order, a similar set has one of the first that it cannot lack all of
     leading = sets.select("doc_id", "alone", F.explode(F.slice("names", 1, (_spare(percent) - F.col("alone") + 1).cast("int"))).alias("name"))
