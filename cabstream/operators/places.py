@@ -27,15 +27,21 @@ def located_events(rides: DataFrame) -> DataFrame:
     return distinct_events(located)
 
 
+def window_counts(events: DataFrame, size: str = "15 minutes", slide: str = "5 minutes", count: Column | None = None) -> DataFrame:
+    """Located events per (cell, is_start, sliding window); ``count`` replaces the plain number of rows."""
+    counted = events.groupBy(F.window("event_time", size, slide).alias("w"), "cell", "is_start").agg((F.count(F.lit(1)) if count is None else count).alias("pop_cnt"))
+    return counted.select("cell", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "is_start", "pop_cnt")
+
+
+def busy(counts: DataFrame, threshold: int = 20) -> DataFrame:
+    """The window counts above ``threshold``, with the centre of each cell."""
+    return counts.filter(F.col("pop_cnt") > threshold).select("cell", cell_lon("cell").alias("lon"), cell_lat("cell").alias("lat"), "window_start", "window_end", "is_start", "pop_cnt")
+
+
 def count_places(events: DataFrame, threshold: int = 20, size: str = "15 minutes",
                  slide: str = "5 minutes") -> DataFrame:
     """Count located events per (cell, is_start, sliding window); keep counts above ``threshold``."""
-    counts = (events.groupBy(F.window("event_time", size, slide).alias("w"), "cell", "is_start")
-              .agg(F.count(F.lit(1)).alias("pop_cnt")))
-    return counts.filter(F.col("pop_cnt") > threshold).select(
-        "cell", cell_lon("cell").alias("lon"), cell_lat("cell").alias("lat"),
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "is_start", "pop_cnt")
+    return busy(window_counts(events, size, slide), threshold)
 
 
 def popular_places(rides: DataFrame, threshold: int = 20, size: str = "15 minutes",

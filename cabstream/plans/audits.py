@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cabstream.operators import audit, clock
 from cabstream.operators.rides import event_time
-from cabstream.operators.scan import Scan, ordered_scan, row_block
-from cabstream.sources.tables import read_table
+from cabstream.session import new_table_path
+from cabstream.sources.tables import read_table, table_path
+from cabstream.streaming import jobs
 
 
 def _clock(spark, folder):
@@ -74,22 +75,13 @@ def subsecond_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return clock.subsecond_offsets(_clock(spark, folder))
 
 
-def watermarked_ride_windows(spark: SparkSession, folder: str, bound_seconds: float = 60.0,
-                             size: str = "1 hour") -> DataFrame:
-    """Hourly counts of distinct ride events under a 60-second disorder bound.
+def watermarked_ride_windows(spark: SparkSession, folder: str, delay: str = "60 seconds", size: str = "1 hour") -> DataFrame:
+    """Hourly counts of distinct ride events from a stream with a 60-second watermark.
 
-    Rows are replayed in arrival order (seq); the watermark before a row is the
-    greatest earlier event time minus the bound.  A row whose window has already
-    closed (window end <= watermark) is dropped and counted in ``dropped``.
+    ``dropped`` is the engine's own count, over the whole run, of events that came after the
+    watermark had passed.  Windows still open at the end are given as they stand.
     """
-    ev = read_table(spark, folder, "ride_events").select(
-        "ride_id", "is_start", "seq", event_time().alias("event_time"))
-    d = ordered_scan(ev, [], ["seq"], row_block("seq"),
-                     [Scan("__max", "max", F.col("event_time"), inclusive=False)],
-                     copies_of=["ride_id", "is_start"])
-    wm = F.unix_micros("__max") - F.lit(int(bound_seconds * 1000000))
-    d = d.withColumn("w", F.window("event_time", size))
-    closed = F.coalesce(F.unix_micros(F.col("w.end")) <= wm, F.lit(False))
-    return d.groupBy("w").agg(F.count_if(~closed).alias("events"), F.count_if(closed).alias("dropped")) \
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "events", "dropped")
+    table = new_table_path(spark)
+    query = jobs.watermarked_ride_windows(spark, table_path(folder, "ride_events") + "*", table, new_table_path(spark), delay=delay, size=size, finished_only=False)
+    query.awaitTermination()
+    return jobs.read_upserted(spark, table, ["window_start", "window_end"]).withColumn("dropped", F.lit(jobs.dropped_by_watermark(query)).cast("long"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from cabstream.operators import export
 from cabstream.operators.fares import distinct_fares
 from cabstream.operators.rides import cleanse, distinct_events
 from cabstream.schemas import TABLES
-from cabstream.session import checkpoint_root
+from cabstream.session import new_table_path
 from cabstream.sources.tables import read_table, table_path
 from cabstream.streaming.jobs import archive_rides
 
@@ -49,11 +47,14 @@ def cleansed_rides_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 def ride_archive_restartable(spark: SparkSession, folder: str) -> DataFrame:
     """The ride feed archived through a checkpointed stream: every delivered row once, copies included.
 
-    The stream is started a second time from its checkpoint, which picks up what came in
-    meanwhile and repeats nothing.  The archive lies under the shared checkpoint folder.
+    The stream is stopped after its first files and resumes from its checkpoint, where it
+    takes up the rest and repeats nothing.
     """
-    archive = f"{checkpoint_root(spark).rstrip('/')}/archives/{uuid.uuid4().hex}"
-    for _ in range(2):
-        # as a pattern, since a stream reads a table that is one file only that way
-        archive_rides(spark, table_path(folder, "ride_events") + "*", archive).awaitTermination()
+    # as a pattern, since a stream reads a table that is one file only that way
+    source, archive, checkpoint = table_path(folder, "ride_events") + "*", new_table_path(spark), new_table_path(spark)
+    query = archive_rides(spark, source, archive, checkpoint, max_files_per_trigger=1)
+    while query.isActive and not query.recentProgress:
+        query.awaitTermination(0.1)
+    query.stop()
+    archive_rides(spark, source, archive, checkpoint).awaitTermination()
     return spark.read.schema(TABLES["ride_events"]).parquet(archive)

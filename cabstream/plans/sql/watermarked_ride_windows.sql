@@ -1,14 +1,9 @@
--- Hourly distinct ride events replayed in seq order; a row whose hour closed before it arrived (window end <= greatest earlier event time - 60 s) is dropped and counted.
+-- Hourly distinct ride events. A table of one file is one micro-batch, before which no watermark exists, so nothing is dropped.
 WITH d AS (
-  SELECT DISTINCT ride_id, is_start, seq, CASE WHEN is_start THEN start_time ELSE end_time END AS event_time
+  SELECT DISTINCT ride_id, is_start, floor(epoch_us(CASE WHEN is_start THEN start_time ELSE end_time END) / 3600000000) * 3600000000 AS ws
   FROM ride_events
-), m AS (
-  SELECT *, epoch_us(max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 60000000 AS wm,
-         floor(epoch_us(event_time) / 3600000000) * 3600000000 AS ws
-  FROM d
 )
 SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(CAST(ws AS BIGINT))) AS window_start,
        (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(CAST(ws + 3600000000 AS BIGINT))) AS window_end,
-       count(*) FILTER (WHERE NOT coalesce(ws + 3600000000 <= wm, false)) AS events,
-       count(*) FILTER (WHERE coalesce(ws + 3600000000 <= wm, false)) AS dropped
-FROM m GROUP BY ws
+       count(*) AS events, CAST(0 AS BIGINT) AS dropped
+FROM d GROUP BY ws

@@ -9,12 +9,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC rendering of times, adaptive execution with
-# skew-join splitting and partition coalescing, and no web UI.
+# skew-join splitting and partition coalescing, and no web UI.  What streams remember lies on
+# disk, with logs of its changes, so it may outgrow the executors' memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -61,26 +64,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-# folders this process has written settled tables to, per SparkContext
+# folders this process keeps tables of its own in, per SparkContext
 _SETTLED: dict[int, str] = {}
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """A new place under the shared checkpoint folder, which :func:`clear_settled` removes."""
+    folder = _SETTLED.setdefault(id(spark.sparkContext), f"{checkpoint_root(spark).rstrip('/')}/tables-{uuid.uuid4().hex}")
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     Later steps then neither repeat the work nor depend on shuffle files of
-    executors that may be lost.  All tables of one session lie in one folder, which
-    :func:`clear_settled` removes.
+    executors that may be lost.
     """
-    spark = df.sparkSession
-    folder = _SETTLED.setdefault(id(spark.sparkContext), f"{checkpoint_root(spark).rstrip('/')}/tables-{uuid.uuid4().hex}")
-    path = f"{folder}/{uuid.uuid4().hex}"
+    path = new_table_path(df.sparkSession)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def clear_settled(spark: SparkSession) -> None:
-    """Remove the tables this session has settled.  Call it when their results have been written elsewhere."""
+    """Remove the tables this session keeps for itself.  Call it when their results have been written elsewhere."""
     folder = _SETTLED.pop(id(spark.sparkContext), None)
     if folder:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstream.functions.geo import cell_id
 from cabstream.operators import places
-from cabstream.operators.rides import both_points_inside
 from cabstream.operators.pairing import PAIR_FARE_COLS, PAIR_RIDE_COLS
 from cabstream.sources.actions import parse_action_log
 from cabstream.sources.feeds import parse_fare_lines, parse_ride_lines
 from cabstream.sources.tables import stream_table
+from cabstream.streaming import jobs
 from cabstream.streaming.jobs import _checkpoint
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
@@ -72,39 +71,33 @@ def ingest_feed(spark: SparkSession, source: str, feed: str, valid_out: str, qua
 
 def popular_places_from_files(spark: SparkSession, source: str, out_path: str, quarantine_out: str,
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                              available_now: bool = True, *, delay: str) -> tuple[StreamingQuery, StreamingQuery]:
+                              available_now: bool = True, *, delay: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Busy cells per sliding window straight from raw ride files, with a quarantine.
 
-    Repeated valid lines of one event count once: the first one seen, which is the
-    first by (file, line_no) when repeats land in different micro-batches and is
-    identical to it when repeats are copies of one line.
+    Valid lines of one event count once: the first by (file, line_no), whatever the order in
+    which files arrive, and ``jobs.read_places`` gives the busy cells.  With a ``delay``, finished
+    windows are appended to ``out_path`` instead, and an event counts by the line that arrives first.
     """
     ck = _checkpoint(spark, "popular_places_from_files", checkpoint, out_path)
     good, bad = parse_ride_lines(file_lines(spark, source, max_files_per_trigger))
-    located = good.filter(both_points_inside()).select(
-        "ride_id", "is_start", "event_time",
-        F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
-         .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
-    located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
-    return (_sink(places.count_places(located), out_path, os.path.join(ck, "places"), available_now),
-            _sink(bad, quarantine_out, os.path.join(ck, "quarantine"), available_now))
+    if delay is None:
+        counted = jobs.count_first_places(good, F.col("file"), F.col("line_no"), out_path, os.path.join(ck, "places"), available_now)
+    else:
+        counted = _sink(places.count_places(jobs.first_located(good, delay)), out_path, os.path.join(ck, "places"), available_now)
+    return counted, _sink(bad, quarantine_out, os.path.join(ck, "quarantine"), available_now)
 
 
 def top_tipped_driver_from_files(spark: SparkSession, source: str, out_path: str, quarantine_out: str,
                                  checkpoint: str | None = None, size: str = "5 seconds",
-                                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                                 *, delay: str) -> tuple[StreamingQuery, StreamingQuery]:
-    """Top-tipped driver per window straight from raw fare files, with a quarantine."""
+                                 max_files_per_trigger: int | None = None, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Tips per driver and window straight from raw fare files, with a quarantine.
+
+    A fare counts by its first valid line by (file, line_no), whatever the order in which files
+    arrive.  ``jobs.read_first_tips`` gives the best driver of each window.
+    """
     ck = _checkpoint(spark, "top_tipped_driver_from_files", checkpoint, out_path)
     good, bad = parse_fare_lines(file_lines(spark, source, max_files_per_trigger))
-    fares = good.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
-    tips = fares.groupBy(F.window("start_time", size).alias("w"), "driver_id").agg(
-        F.sum(F.col("tip").cast("double")).alias("tips"))
-    best = tips.groupBy(F.window(F.window_time("w"), size).alias("w2")).agg(
-        F.max(F.struct(F.col("tips"), (-F.col("driver_id")).alias("neg_driver"))).alias("best"))
-    out = best.select(F.col("w2.end").alias("window_end"), (-F.col("best.neg_driver")).alias("driver_id"),
-                      F.col("best.tips").alias("tips"))
-    return (_sink(out, out_path, os.path.join(ck, "top"), available_now),
+    return (jobs.total_first_tips(good, F.col("file"), F.col("line_no"), size, out_path, os.path.join(ck, "top"), available_now),
             _sink(bad, quarantine_out, os.path.join(ck, "quarantine"), available_now))
 
 
@@ -113,19 +106,26 @@ def rides_with_fares_from_files(spark: SparkSession, rides_source: str, fares_so
                                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
     """Each ride's START line paired with its fare line, straight from raw files.
 
-    Pairs are made however far apart the lines arrive.  Invalid lines go to ``rides`` and
+    Of either, the first valid line by (file, line_no) counts, however far apart and in whatever
+    order the lines arrive; :func:`read_pairs` gives the pairs.  Invalid lines go to ``rides`` and
     ``fares`` under ``quarantine_out``.
     """
     ck = _checkpoint(spark, "rides_with_fares_from_files", checkpoint, out_path)
     rides, bad_rides = parse_ride_lines(file_lines(spark, rides_source, max_files_per_trigger))
     fares, bad_fares = parse_fare_lines(file_lines(spark, fares_source, max_files_per_trigger))
-    starts = rides.filter("is_start").select(*PAIR_RIDE_COLS).dropDuplicates(["ride_id"])
-    pairs = starts.join(fares.select("ride_id", *PAIR_FARE_COLS).dropDuplicates(["ride_id"]), "ride_id").select(*PAIR_RIDE_COLS, *PAIR_FARE_COLS)
-    return (_sink(pairs, out_path, os.path.join(ck, "pairs"), available_now),
+    lines = rides.filter("is_start").select("ride_id", F.struct("file", "line_no", *PAIR_RIDE_COLS[1:]).alias("ride")).unionByName(
+        fares.select("ride_id", F.struct("file", "line_no", *PAIR_FARE_COLS).alias("fare")), allowMissingColumns=True)
+    firsts = lines.groupBy("ride_id").agg(F.min("ride").alias("ride"), F.min("fare").alias("fare")).where("ride is not null and fare is not null")
+    return (jobs._upsert(firsts, out_path, os.path.join(ck, "pairs"), available_now, ["ride_id"]),
             _sink(bad_rides, os.path.join(quarantine_out, "rides"), os.path.join(ck, "bad_rides"), available_now),
             _sink(bad_fares, os.path.join(quarantine_out, "fares"), os.path.join(ck, "bad_fares"), available_now))
 
 
+def read_pairs(spark: SparkSession, table_path: str) -> DataFrame:
+    """The pairs that :func:`rides_with_fares_from_files` keeps."""
+    return jobs.read_upserted(spark, table_path, ["ride_id"]).select("ride_id", *[f"ride.{c}" for c in PAIR_RIDE_COLS[1:]], *[f"fare.{c}" for c in PAIR_FARE_COLS])
+
+
 def ingest_actions(spark: SparkSession, source: str, valid_out: str, quarantine_out: str, checkpoint: str | None = None,
                    max_files_per_trigger: int | None = None, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """The action log as a table of actions and a quarantine of lines that cannot be read."""

@@ -13,13 +13,13 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cabstream.functions.geo import cell_id
-from cabstream.operators import places
+from cabstream.operators import places, trips
 from cabstream.operators.fares import tips_per_driver, top_driver_per_window
 from cabstream.operators.rides import RIDE_OUT, both_points_inside, event_time
 from cabstream.schemas import TABLES
@@ -27,9 +27,12 @@ from cabstream.session import checkpoint_root
 from cabstream.sources.tables import stream_table
 from cabstream.streaming import state as st
 from cabstream.streaming.fanout import write_batch_once
+from cabstream.streaming.keyed_table import add_changes, latest, read_current, totals
 
 # What names a row of the popular places.
 PLACE_KEYS = ["cell", "is_start", "window_start"]
+# What names a driver's tips in a window.
+TIP_KEYS = ["window_end", "driver_id"]
 
 
 def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None, sink: str = "") -> str:
@@ -56,14 +59,92 @@ def _each_batch(df: DataFrame, write, mode: str, checkpoint: str, available_now:
     return w.start()
 
 
-def _upsert(df: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Add each trigger's changed rows to a table that :func:`read_upserted` reads."""
+def _upsert(df: DataFrame, out_path: str, checkpoint: str, available_now: bool, keys: list[str]) -> StreamingQuery:
+    """Keep a table with the newest row of each key, which :func:`read_upserted` reads."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.withColumn("updated_at", F.current_timestamp()), out_path, batch_id)
+        add_changes(batch, out_path, batch_id, latest(keys))
 
     return _each_batch(df, write, "update", checkpoint, available_now)
 
 
+def _first_lines(lines: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Pass on what counts of each key's first line by (place, number), and what an earlier one takes back.
+
+    ``lines`` has the columns ``state.FIRST_IN``.  A line that lies before the one counted so far
+    replaces it, in whatever order they arrive.
+    """
+    changes = lines.select(*st.FIRST_IN).groupBy("ride_id", "is_start").applyInPandasWithState(
+        st.first_line_step, st.FIRST_OUT, st.FIRST_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _each_batch(changes, write, "append", checkpoint, available_now)
+
+
+PLACE_TOTALS = totals([*PLACE_KEYS, "window_end"], ["pop_cnt"])
+TIP_TOTALS = totals(["window_start", *TIP_KEYS], ["tips", "fares"])
+
+
+def count_first_places(rides: DataFrame, place: Column, number: Column, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep window counts of ride events (see :func:`read_places`), each by its first line at (place, number).
+
+    The first line decides before the area test: if it lies outside, the event doesn't count.
+    """
+    lines = rides.select("ride_id", "is_start", place.alias("place"), number.alias("number"), F.unix_micros("event_time").alias("at_us"),
+                         places.event_cell().cast("long").alias("who"), F.lit(1.0).alias("amount"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = batch.where("who is not null").select(F.timestamp_micros("at_us").alias("event_time"), F.col("who").cast("int").alias("cell"), "is_start", "sign")
+        add_changes(places.window_counts(events, count=F.sum("sign")), out_path, batch_id, PLACE_TOTALS)
+
+    return _first_lines(lines, write, checkpoint, available_now)
+
+
+def read_places(spark: SparkSession, table_path: str, threshold: int = 20) -> DataFrame:
+    """The busy cells of a table that counts each event by its first line."""
+    return places.busy(read_current(spark, table_path, PLACE_TOTALS), threshold)
+
+
+def total_first_tips(fares: DataFrame, place: Column, number: Column, size: str, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep each driver's tips per window (see :func:`read_first_tips`), each fare by its first line at (place, number)."""
+    lines = fares.select("ride_id", F.lit(True).alias("is_start"), place.alias("place"), number.alias("number"), F.unix_micros("start_time").alias("at_us"),
+                         F.col("driver_id").alias("who"), F.col("tip").cast("double").alias("amount"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tips = batch.groupBy(F.window(F.timestamp_micros("at_us"), size).alias("w"), F.col("who").alias("driver_id")).agg(
+            F.sum(F.col("sign") * F.col("amount")).alias("tips"), F.sum("sign").alias("fares"))
+        add_changes(tips.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "driver_id", "tips", "fares"), out_path, batch_id, TIP_TOTALS)
+
+    return _first_lines(lines, write, checkpoint, available_now)
+
+
+def read_first_tips(spark: SparkSession, table_path: str) -> DataFrame:
+    """The best driver of each window, from totals that count each fare by its first line."""
+    return top_driver_per_window(read_current(spark, table_path, TIP_TOTALS).where("fares > 0"))
+
+
+def trip_ledger(spark: SparkSession, rides_source: str, fares_source: str, table_path: str, checkpoint: str | None = None,
+                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """One row per ride from its START, END and fare; a record that arrives later completes the row.
+
+    ``read_upserted(spark, table_path, ["ride_id"])`` gives the ledger.
+    """
+    ledger = trips.trip_ledger(stream_table(spark, rides_source, "ride_events", max_files_per_trigger), stream_table(spark, fares_source, "ride_fares", max_files_per_trigger))
+    return _upsert(ledger, table_path, _checkpoint(spark, "trip_ledger", checkpoint, table_path), available_now, ["ride_id"])
+
+
+def long_ride_alerts(spark: SparkSession, source: str, table_path: str, checkpoint: str | None = None, limit_seconds: int = 7200,
+                     max_files_per_trigger: int | None = None, available_now: bool = True, *, delay: str = "1 minute") -> StreamingQuery:
+    """Alert on rides whose END has not arrived in time, without waiting for it; a later END completes the alert.
+
+    A timer goes by the arrival times seen, less ``delay``; rows that arrive out of order by
+    more are dropped.  ``read_upserted(spark, table_path, ["ride_id"])`` gives the alerts.
+    """
+    rides = stream_table(spark, source, "ride_events", max_files_per_trigger).withWatermark("arrival_time", delay).select(
+        "ride_id", "is_start", "taxi_id", "driver_id", "arrival_time", F.unix_micros("start_time").alias("start_us"), F.unix_micros("arrival_time").alias("arrival_us"))
+    late = rides.groupBy("ride_id").applyInPandasWithState(
+        st.late_end_step(int(limit_seconds) * 1000000), st.ALERT_OUT, st.ALERT_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    alerts = late.select("ride_id", "taxi_id", "driver_id", *[F.timestamp_micros(f"{c}_us").alias(name) for c, name in (("start", "start_time"), ("alert", "alert_time"), ("end", "end_arrival"))])
+    return _upsert(alerts, table_path, _checkpoint(spark, "long_ride_alerts", checkpoint, table_path), available_now, ["ride_id"])
+
+
 def archive_rides(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append every delivered ride row, unchanged, to a Parquet archive."""
@@ -119,7 +200,7 @@ def popular_places(spark: SparkSession, source: str, out_path: str, checkpoint:
          .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
     checkpoint = _checkpoint(spark, "popular_places", checkpoint, out_path)
     if delay is None:
-        return _upsert(places.count_places(located.dropDuplicates(["ride_id", "is_start"]), threshold), out_path, checkpoint, available_now)
+        return _upsert(places.count_places(located.dropDuplicates(["ride_id", "is_start"]), threshold), out_path, checkpoint, available_now, PLACE_KEYS)
     located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
     result = places.count_places(located, threshold)
     return _start(result, out_path, checkpoint, available_now=available_now)
@@ -137,7 +218,7 @@ def top_tipped_driver(spark: SparkSession, source: str, out_path: str, checkpoin
     fares = stream_table(spark, source, "ride_fares", max_files_per_trigger)
     checkpoint = _checkpoint(spark, "top_tipped_driver", checkpoint, out_path)
     if delay is None:
-        return _upsert(tips_per_driver(fares.dropDuplicates(["ride_id"]), size), out_path, checkpoint, available_now)
+        return _upsert(tips_per_driver(fares.dropDuplicates(["ride_id"]), size), out_path, checkpoint, available_now, TIP_KEYS)
     fares = fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
     tips = fares.groupBy(F.window("start_time", size).alias("w"), "driver_id").agg(
         F.sum(F.col("tip").cast("double")).alias("tips"))
@@ -158,19 +239,17 @@ def driver_event_counts(spark: SparkSession, source: str, table_path: str, check
     """
     d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay)
     counts = d.groupBy("driver_id").agg(F.count(F.lit(1)).alias("cnt"))
-    return _upsert(counts, table_path, _checkpoint(spark, "driver_event_counts", checkpoint, table_path), available_now)
+    return _upsert(counts, table_path, _checkpoint(spark, "driver_event_counts", checkpoint, table_path), available_now, ["driver_id"])
 
 
 def read_upserted(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
     """Latest row per key of a table kept current by upserts."""
-    rows = spark.read.parquet(table_path)
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in (*keys, "updated_at", "run", "batch_id")]), F.struct("updated_at", "batch_id"))
-    return rows.groupBy(*keys).agg(latest.alias("__r")).select(*keys, "__r.*")
+    return read_current(spark, table_path, latest(keys))
 
 
 def read_top_tipped_driver(spark: SparkSession, table_path: str) -> DataFrame:
     """The best driver of each window, from the totals that :func:`top_tipped_driver` keeps."""
-    return top_driver_per_window(read_upserted(spark, table_path, ["window_end", "driver_id"]))
+    return top_driver_per_window(read_upserted(spark, table_path, TIP_KEYS))
 
 
 def pair_once(spark: SparkSession, rides_source: str, fares_source: str, out_path: str,
@@ -374,11 +453,11 @@ def topic_word_counts(messages: DataFrame, table_path: str, checkpoint: str,
     """Counts of valid words-topic messages per name, upserted per trigger (see :func:`read_upserted`)."""
     from cabstream.sources.topics import word_counts, word_rows
     counts = word_counts(word_rows(messages))
-    return _upsert(counts, table_path, checkpoint, available_now)
+    return _upsert(counts, table_path, checkpoint, available_now, ["name"])
 
 
 def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path: str, checkpoint: str,
-                         delay: str, **kafka_options) -> StreamingQuery:
+                         delay: str | None = None, **kafka_options) -> StreamingQuery:
     """Popular places from ride lines on a broker topic.
 
     Messages that are null, not UTF-8 or not a valid ride line are skipped and
@@ -391,10 +470,13 @@ def kafka_popular_places(spark: SparkSession, servers: str, topic: str, out_path
 
 
 def popular_places_from_messages(messages: DataFrame, out_path: str, checkpoint: str,
-                                 delay: str, topic: str | None = None,
+                                 delay: str | None = None, topic: str | None = None,
                                  available_now: bool = True) -> StreamingQuery:
     """Popular places from a stream of broker-shaped records (partition, offset, value).
 
+    Each event counts by its first message, and :func:`read_places` gives the busy cells.  With
+    a ``delay``, finished windows are appended to ``out_path`` instead, and an event counts by the
+    message that arrives first.
     With ``topic`` only that topic's records are used (for captured multi-topic
     streams).  Skipped records are counted as observed metrics ``rides_topic``.
     """
@@ -408,31 +490,37 @@ def popular_places_from_messages(messages: DataFrame, out_path: str, checkpoint:
     valid, cols = ride_fields(F.col("__f"))
     observed = tagged.observe("rides_topic", F.count(F.lit(1)).alias("messages"),
                               F.count_if(~valid).alias("skipped"))
-    rides = observed.filter(valid).select(*[c.alias(n) for n, c in cols.items()])
-    located = rides.filter(both_points_inside()).select(
-        "ride_id", "is_start", "event_time",
-        F.when(F.col("is_start"), cell_id("start_lon", "start_lat"))
-         .otherwise(cell_id("end_lon", "end_lat")).alias("cell"))
-    located = located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
-    return _start(places.count_places(located), out_path, checkpoint, available_now=available_now)
+    rides = observed.filter(valid).select("partition", "offset", *[c.alias(n) for n, c in cols.items()])
+    if delay is None:
+        return count_first_places(rides, F.lpad(F.col("partition").cast("string"), 10, "0"), F.col("offset"), out_path, checkpoint, available_now)
+    return _start(places.count_places(first_located(rides, delay)), out_path, checkpoint, available_now=available_now)
+
+
+def first_located(rides: DataFrame, delay: str) -> DataFrame:
+    """Each event's cell by the line that arrives first; events whose line lies outside the area go after that choice."""
+    located = rides.select("ride_id", "is_start", "event_time", places.event_cell().alias("cell"))
+    return located.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"]).where("cell is not null")
 
 
 def watermarked_ride_windows(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
-                             delay: str = "60 seconds", size: str = "1 hour",
-                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                             delay: str = "60 seconds", size: str = "1 hour", max_files_per_trigger: int | None = None,
+                             available_now: bool = True, finished_only: bool = True) -> StreamingQuery:
     """Distinct ride events per tumbling window under an event-time watermark.
 
     Windows are appended once the watermark (greatest event time minus ``delay``)
     passes their end; rows arriving for closed windows are dropped and counted by
-    the engine (``numRowsDroppedByWatermark`` in the query progress).
+    the engine (``numRowsDroppedByWatermark`` in the query progress).  Unless ``finished_only``,
+    a table for :func:`read_upserted` shows open windows too.
     """
     rides = stream_table(spark, source, "ride_events", max_files_per_trigger)
     ev = rides.select("ride_id", "is_start", event_time().alias("event_time")) \
         .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
     counts = ev.groupBy(F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("events"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
-    return _start(out, out_path, _checkpoint(spark, "watermarked_ride_windows", checkpoint, out_path),
-                  available_now=available_now)
+    checkpoint = _checkpoint(spark, "watermarked_ride_windows", checkpoint, out_path)
+    if not finished_only:
+        return _upsert(out, out_path, checkpoint, available_now, ["window_start", "window_end"])
+    return _start(out, out_path, checkpoint, available_now=available_now)
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:

@@ -99,10 +99,6 @@ BATCH_STATE = "held array<long>, next_batch long, max_id long"
 def batching_step(threshold: int):
     """Cut one shard's ids into groups of exactly ``threshold``; hold the remainder in state."""
 
-    def expired(ride_id, waiting) -> tuple:
-        side, seq, is_start, arrival = waiting
-        return "expired", ride_id, is_start, None if side else seq, seq if side else None, arrival
-
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         held, next_batch, max_id = ([], 1, None)
         if state.exists:
@@ -191,10 +187,6 @@ def expiring_average_step(ttl_us: int):
     """Running mean of amount per key that restarts after ``ttl_us`` of idle event time."""
     from decimal import Decimal
 
-    def expired(ride_id, waiting) -> tuple:
-        side, seq, is_start, arrival = waiting
-        return "expired", ride_id, is_start, None if side else seq, seq if side else None, arrival
-
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         last, total, n, max_id = (int(state.get[0]), Decimal(state.get[1]), int(state.get[2]), state.get[3]) \
             if state.exists else (None, Decimal(0), 0, None)
@@ -210,3 +202,50 @@ def expiring_average_step(ttl_us: int):
         yield rows.assign(running_avg=out)[["reading_id", "key", "event_time", "amount", "running_avg"]]
 
     return step
+
+
+# What counts of a ride event or a fare: when, for whom (a cell or a driver), and how much.
+FIRST_IN = ["ride_id", "is_start", "place", "number", "at_us", "who", "amount"]
+FIRST_OUT = "is_start boolean, at_us long, who long, amount double, sign int"
+FIRST_STATE = "place string, number long, at_us long, who long, amount double"
+
+
+def first_line_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Count the line of a key that comes first by (place, number), taking back an earlier choice."""
+    rows = [tuple(None if pd.isna(x) else x for x in row) for b in batches for row in b[FIRST_IN[2:]].itertuples(index=False)]
+    best = min(rows, key=lambda row: row[:2])
+    before = state.get if state.exists else None
+    out = []
+    if before is None or best[:2] < tuple(before[:2]):
+        if before is not None:
+            out.append((key[1], *before[2:], -1))
+        out.append((key[1], *best[2:], 1))
+        state.update((best[0], int(best[1]), int(best[2]), None if best[3] is None else int(best[3]), float(best[4])))
+    yield pd.DataFrame(out, columns=["is_start", "at_us", "who", "amount", "sign"]).astype({"at_us": "Int64", "who": "Int64", "amount": "float64", "sign": "int32"})
+
+
+ALERT_OUT = "ride_id long, taxi_id long, driver_id long, start_us long, alert_us long, end_us long"
+ALERT_STATE = "taxi_id long, driver_id long, start_us long, alert_us long, end_us long"
+
+
+def late_end_step(limit_us: int):
+    """Alert when a ride's END has not arrived by its time, and again, with its arrival, when it does."""
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        taxi, driver, start, alert, end = state.get if state.exists else (None,) * 5
+        known = end
+        if not state.hasTimedOut:
+            for row in pd.concat(list(batches), ignore_index=True).sort_values("arrival_us").itertuples(index=False):
+                if not row.is_start:
+                    end = int(row.arrival_us) if end is None else min(end, int(row.arrival_us))
+                elif alert is None:
+                    taxi, driver, start = int(row.taxi_id), int(row.driver_id), int(row.start_us)
+                    alert = max(start + limit_us, int(row.arrival_us))
+            # copies may follow, so what is known of a ride stays
+            state.update((taxi, driver, start, alert, end))
+        if alert is not None and end is None and not state.hasTimedOut:
+            state.setTimeoutTimestamp(max(alert // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        late = alert is not None and (state.hasTimedOut if end is None else end > alert)
+        out = [(key[0], taxi, driver, start, alert, end)] if late and (end is None or end != known or state.hasTimedOut) else []
+        yield pd.DataFrame(out, columns=["ride_id", "taxi_id", "driver_id", "start_us", "alert_us", "end_us"]).astype("Int64")
+
+    return step

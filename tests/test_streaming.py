@@ -346,13 +346,10 @@ def test_watermarked_windows_stream_reports_drops(spark, src, tmp_path):
     q = jobs.watermarked_ride_windows(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1)
     run(q)
     got = {r.window_start: r.events for r in spark.read.parquet(out).collect()}
-    batch = {r.window_start: (r.events, r.dropped) for r in audit_jobs.watermarked_ride_windows(spark, src).collect()}
-    total = sum(e + d for e, d in batch.values())
-    # the stream advances its watermark per micro-batch, so it drops at most what the
-    # per-row replay drops; kept and dropped rows add up to every distinct event
-    assert sum(got.get(k, 0) for k in batch) + jobs.dropped_by_watermark(q) == total
-    for k, (events, dropped) in batch.items():
-        assert events <= got.get(k, 0) <= events + dropped
+    batch = {r.window_start: r.events for r in audit_jobs.watermarked_ride_windows(spark, src).collect()}
+    # the table is one file, so the batch job drops nothing; kept and dropped rows of the stream add up to the same
+    assert sum(got.get(k, 0) for k in batch) + jobs.dropped_by_watermark(q) == sum(batch.values())
+    assert all(got.get(k, 0) <= events for k, events in batch.items())
 
 
 def test_cleansing_observes_stage_counts(spark, src, tmp_path):
@@ -459,7 +456,7 @@ def test_pairs_from_raw_files_and_action_tables(spark, src, tmp_path):
     for query in feeds.rides_with_fares_from_files(spark, str(tmp_path / "rides"), str(tmp_path / "fares"), str(tmp_path / "pairs"), str(tmp_path / "bad"), str(tmp_path / "ck")):
         run(query)
     batch = feed_jobs.rides_with_fares_from_files(spark, src)
-    assert norm_rows(spark.read.parquet(str(tmp_path / "pairs")).select(*batch.columns).collect()) == norm_rows(batch.collect())
+    assert norm_rows(feeds.read_pairs(spark, str(tmp_path / "pairs")).select(*batch.columns).collect()) == norm_rows(batch.collect())
     assert spark.read.parquet(str(tmp_path / "bad/rides")).count() == feed_jobs.ride_line_quarantine(spark, src).count()
     for query in feeds.ingest_actions(spark, table_path(src, "action_log") + "*", str(tmp_path / "actions"), str(tmp_path / "bad_actions"), str(tmp_path / "ck2")):
         run(query)
