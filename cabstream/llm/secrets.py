@@ -7,6 +7,7 @@ Positions count code points; a span ends before ``stop``.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ FORMS = [
 # Strings looked at for randomness: a character class, the pattern of its strings, the
 # characters it counts, and the entropy in bits that a window of 20 must exceed.
 WINDOW = 20
+PIECE = 256
 DIGITS, SMALL, CAPITALS = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CLASSES = [
     ("hexadecimal", r"(?<![A-Za-z0-9+/_=-])[0-9A-F]{20,}(?![A-Za-z0-9+/_=-])", DIGITS + "ABCDEF", 3.0),
-    ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,80}[0-9])(?=[^A-Z\s]{0,80}[A-Z])(?=[^a-z\s]{0,80}[a-z])[A-Za-z0-9+/_=-]{20,}", DIGITS + SMALL + CAPITALS + "+/_=-", 3.7),
+    ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{20,}", DIGITS + SMALL + CAPITALS + "+/_=-", 3.7),
 ]
 # The same for strings of one case, which may also stand after a name and "=", "-" or "_".
 ONE_CASE = [
@@ -40,6 +42,17 @@ ALLOWED = [rf"^(?=/?[^/]+/[^/]+/)(?:{WORDY}/)*+(?:[^/]{{1,12}}(?:/|$))?(?:{WORDY
            r"^(?=.*[A-Z].*[a-z])(?!.*[A-Z](?![a-z]))[A-Za-z0-9_-]+$", r"^([a-z]+[0-9]+|[0-9]+[a-z]+|[A-Z]+[0-9]+|[0-9]+[A-Z]+)$"]
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pieces(items: Column) -> Column:
+    """An array in pieces of ``PIECE``.  Gathering results piece by piece copies each of them a bounded number of times."""
+    return _bound(items, lambda x: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(x) - 1) / PIECE).cast("int")), lambda k: F.slice(x, k * PIECE + 1, F.lit(PIECE))))
+
+
 def _matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
     """All matches in order, each with its kind, start, stop and the value of ``group``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -54,7 +67,13 @@ def _matches(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), (begin + part["size"]).alias("stop"), part["value"].alias("value"))
         return F.struct((begin + part["size"]).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    some = F.aggregate(F.slice(parts, F.lit(1), F.size(found)), F.struct(start.alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
+    def piece(done: Column, some: Column) -> Column:
+        more = F.aggregate(some, F.struct(done["at"].alias("at"), empty.alias("spans")), step)
+        return _bound(more, lambda x: F.struct(x["at"].alias("at"), F.concat(done["spans"], F.array(x["spans"])).alias("spans")))
+
+    begin = F.struct(start.alias("at"), F.array().cast("array<array<struct<kind:string,start:long,stop:long,value:string>>>").alias("spans"))
+    # the last part is what follows the last match
+    some = F.aggregate(_pieces(F.slice(parts, F.lit(1), F.size(found))), begin, piece, lambda done: F.flatten(done["spans"]))
     return F.when(F.rlike(text, F.lit(pattern)), some).otherwise(empty)
 
 
@@ -127,13 +146,26 @@ def mask_secrets(docs: DataFrame, mask: str = "<SECRET>") -> DataFrame:
     """Documents with every secret in their text replaced by ``mask``; ``n_chars`` follows the text if it is there."""
     text, spans = F.col("text"), "found secrets"
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        piece = F.when(span["start"] >= done["at"], F.concat(gap, F.lit(mask))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), F.concat(done["text"], piece).alias("text"))
+    def piece(done: Column, some: Column) -> Column:
+        """Append the text from the last span of the pieces before to the last of this one."""
+        base = done["at"]
+        stop = F.greatest(base, F.array_max(F.transform(some, lambda s: s["stop"])))
+
+        def step(local: Column) -> Callable[[Column, Column], Column]:
+            def add(so_far: Column, span: Column) -> Column:
+                at, start = so_far["at"], span["start"] - base
+                gap = F.substring(local, (at + 1).cast("int"), F.greatest(start - at, F.lit(0)).cast("int"))
+                return F.struct(F.greatest(at, span["stop"] - base).alias("at"), F.concat(so_far["text"], F.when(start >= at, F.concat(gap, F.lit(mask))).otherwise("")).alias("text"))
+
+            return add
+
+        begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+        clean = _bound(F.substring(text, (base + 1).cast("int"), (stop - base).cast("int")), lambda local: F.aggregate(some, begin, step(local), lambda x: x["text"]))
+        return F.struct(stop.alias("at"), F.concat(done["texts"], F.array(clean)).alias("texts"))
 
-    clean = F.aggregate(F.col(spans), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), step,
-                        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text))))
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("texts"))
+    clean = F.aggregate(_pieces(F.col(spans)), begin, piece,
+                        lambda done: F.concat(F.array_join(done["texts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text))))
     masked = find_secrets(docs, column=spans).withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
