@@ -201,6 +201,15 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies, and all documents that have none."""
-    copies = find_near_copies(docs, percent).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-copies, and all documents that have none.
+
+    Rows without a doc_id go.  Of rows that repeat one, a single row stays.
+    """
+    found = settle(find_near_copies(docs, percent))
+    copies = found.where("component_id < doc_id").select("doc_id").distinct()
+    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = settle(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    single = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(single)

@@ -138,13 +138,14 @@ def judge(docs: DataFrame) -> DataFrame:
     names = list(scales)
     scored = stats.where("not base_failed").select("place", *[c.alias(x) for x, c in scales.items()])
 
-    # start from medians, with the slack as spread
-    middle = scored.groupBy("place").agg(F.array(*[F.percentile_approx(x, 0.5).cast("double") for x in names]).alias("centre"))
+    # Start from medians, with the slack as spread.  What is known of each place is written first: its
+    # size then shows, and unless it is large, the documents of a place needn't meet in one task.
+    middle = settle(scored.groupBy("place").agg(F.array(*[F.percentile_approx(x, 0.5).cast("double") for x in names]).alias("centre")))
     flat = [0.0 if i != j else SLACK[names[i]] ** -2 for i in range(len(names)) for j in range(len(names))]
     estimate = middle.withColumn("precision", F.array(*map(F.lit, flat)))
     for _ in range(ROUNDS):
         placed = scored.join(estimate, "place").select("place", *names, _distance(names).alias("distance"))
-        cut = placed.groupBy("place").agg(F.percentile_approx("distance", CORE).alias("cut"))
+        cut = settle(placed.groupBy("place").agg(F.percentile_approx("distance", CORE).alias("cut")))
         estimate = _estimates(placed.join(cut, "place").where("distance <= cut"), names)
 
     distance = F.when(~F.col("base_failed"), _distance(names))
@@ -153,5 +154,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns."""
+    """The documents that ``judge`` keeps, with all their columns.
+
+    Rows without a doc_id go.  Rows that repeat one stay together if any of them is kept.
+    """
     return docs.join(judge(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabstream.llm.language_model import score_documents
 from cabstream.llm.leaks import drop_leaks, find_leaks
@@ -38,7 +39,7 @@ def test_leaks(spark):
     assert got == {(1, 1): True, (2, 1): True, (3, 1): False, (5, 2): True, (6, 3): True, (9, 2): True, (None, 3): True}
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["4", "7", "8", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["4", "7", "8"]
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
@@ -108,6 +109,14 @@ def test_curriculum_order(spark):
     assert mean["a"] < 0.45 < mean["b"] < 0.55 < mean["c"]
 
 
+def test_repeated_rows_are_taken_as_often_as_planned(spark):
+    rows = [(i % 40, "w " * 50, "ab"[i % 2]) for i in range(60)] + [(None, "w " * 50, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = plan_mix(docs.where("doc_id is not null")).agg(F.sum("taken")).first()[0]
+    assert training_order(docs.where("doc_id is not null")).agg(F.sum("take_words")).first()[0] == planned == 3000
+    assert training_order(docs).where("doc_id is null").count() == 0
+
+
 def test_mix_of_nothing(spark):
     none = spark.createDataFrame([], plain.SCHEMA)
     assert plan_mix(none).count() == training_order(none).count() == 0
