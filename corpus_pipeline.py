@@ -1,6 +1,7 @@
 """From crawled documents to a training mix, one operator after the other.
 
-Each stage reads what the stage before it has written.
+Each stage reads what the stage before it has written.  Rows without a ``doc_id`` can't be
+told apart and are left out by every stage; rows that repeat one count as one document.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask secrets in the texts."""
-    return mask_secrets(docs)
+    return mask_secrets(docs.where("doc_id is not null"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
