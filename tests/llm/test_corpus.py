@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabstream.llm.language_model import score_documents
+from cabstream.llm.language_model import Network, score_documents
 from cabstream.llm.leaks import drop_leaks, find_leaks
 from cabstream.llm.mixing import plan_mix, training_order
 from cabstream.llm.revisits import resolve_revisits
@@ -147,6 +147,34 @@ def test_likelihood_prefers_natural_order(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_likelihood_tells_rare_words_apart(spark):
+    """Exchanging rare words of different topics lowers a score, and partitioning changes none."""
+    rng = random.Random(3)
+    topics = [[f"t{t}w{k}" for k in range(20)] for t in range(200)]
+    texts = {i: [rng.choice(topics[i % 200]) for _ in range(150)] for i in range(3000)}
+    for i in range(100):
+        other = texts[i + 1]
+        texts[10_000 + i] = [other[k] if k % 5 == 0 else w for k, w in enumerate(texts[i])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in score_documents(docs.repartition(7)).collect()}
+    assert sum(got[i] > got[10_000 + i] for i in range(100)) >= 98
+    again = {r.doc_id: r.log_likelihood for r in score_documents(docs.repartition(2, "text")).collect()}
+    assert again == pytest.approx(got, rel=1e-3)
+
+
+def test_likelihood_is_near_the_full_sum():
+    """The estimated sum over all words agrees with the sum itself, and probabilities of all words add up to one."""
+    random_ = np.random.default_rng(4)
+    model = Network(random_.integers(1, 1000, 512))
+    model.aims[:] = random_.normal(0, 0.2, model.aims.shape)
+    around = np.tile(random_.integers(0, 512, (1, 4)), (512, 1))
+    hidden = np.tanh(model.seen[around[0]].ravel() @ model.inner)
+    full = np.log(model.shares) + model.aims @ hidden
+    full -= np.log(np.exp(full).sum())
+    got = model.log_likelihood(around, np.arange(512))
+    assert np.abs(got - full).max() < 0.1 and np.exp(got).sum() == pytest.approx(1, abs=0.1)
+
+
 def test_revisits(spark):
     """Against a search through all captures, with several hosts, ties in time and missing validators."""
     rng = random.Random(3)
