@@ -153,3 +153,15 @@ def rides_view(rides: DataFrame) -> DataFrame:
     d = distinct_events(rides)
     return d.select("ride_id", "taxi_id", "driver_id", "is_start", "start_lon", "start_lat",
                     "end_lon", "end_lat", "passenger_cnt", event_time().alias("event_time"))
+
+
+def taxi_status(rides: DataFrame) -> DataFrame:
+    """Each taxi's latest event: its place, its driver, and whether it carries passengers.
+
+    The latest has the greatest event time, then the later start, then END before START, then the
+    higher ride.  Copies and late arrivals change nothing, so this also runs on a stream.
+    """
+    place = [F.when(F.col("is_start"), F.col(f"start_{c}")).otherwise(F.col(f"end_{c}")).alias(c) for c in ("lon", "lat")]
+    event = F.struct(event_time().alias("since"), "start_time", (~F.col("is_start")).alias("ended"), "ride_id", "driver_id", *place)
+    last = rides.groupBy("taxi_id").agg(F.max(event).alias("last"))
+    return last.select("taxi_id", "last.driver_id", "last.ride_id", (~F.col("last.ended")).alias("occupied"), "last.since", "last.lon", "last.lat")

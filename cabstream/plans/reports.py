@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstream.operators import pairing, places, trips, zones
+from cabstream.operators import pairing, places, rides, trips, zones
 from cabstream.operators.patterns import with_previous_action
 from cabstream.sources.actions import parse_action_log
 from cabstream.sources.tables import read_table
@@ -64,3 +64,8 @@ def action_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     actions, _ = parse_action_log(read_table(spark, folder, "action_log"))
     steps = with_previous_action(actions).where("__i > 1").groupBy(F.col("prev_action").alias("first_action"), F.col("action").alias("second_action"), "user_id").count()
     return steps.groupBy("first_action", "second_action").agg(F.sum("count").alias("steps"), F.count("*").alias("users"))
+
+
+def taxi_status_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each taxi was last seen, who drives it and whether it carries passengers."""
+    return rides.taxi_status(read_table(spark, folder, "ride_events"))

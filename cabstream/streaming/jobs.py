@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from cabstream.functions.geo import cell_id
 from cabstream.operators import places, trips
 from cabstream.operators.fares import tips_per_driver, top_driver_per_window
-from cabstream.operators.rides import RIDE_OUT, both_points_inside, event_time
+from cabstream.operators.rides import RIDE_OUT, both_points_inside, event_time, taxi_status
 from cabstream.schemas import TABLES
 from cabstream.session import checkpoint_root
 from cabstream.sources.tables import stream_table
@@ -130,6 +130,16 @@ def trip_ledger(spark: SparkSession, rides_source: str, fares_source: str, table
     return _upsert(ledger, table_path, _checkpoint(spark, "trip_ledger", checkpoint, table_path), available_now, ["ride_id"])
 
 
+def taxi_status_board(spark: SparkSession, source: str, table_path: str, checkpoint: str | None = None,
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep one row per taxi with its latest event; an older event that arrives late changes nothing.
+
+    ``read_upserted(spark, table_path, ["taxi_id"])`` gives the board.
+    """
+    board = taxi_status(stream_table(spark, source, "ride_events", max_files_per_trigger))
+    return _upsert(board, table_path, _checkpoint(spark, "taxi_status_board", checkpoint, table_path), available_now, ["taxi_id"])
+
+
 def long_ride_alerts(spark: SparkSession, source: str, table_path: str, checkpoint: str | None = None, limit_seconds: int = 7200,
                      max_files_per_trigger: int | None = None, available_now: bool = True, *, delay: str = "1 minute") -> StreamingQuery:
     """Alert on rides whose END has not arrived in time, without waiting for it; a later END completes the alert.

@@ -109,6 +109,20 @@ def test_driver_counts_upserts(spark, src, tmp_path):
     assert norm_rows(got.select("driver_id", "cnt").collect()) == norm_rows(batch.collect())
 
 
+def test_taxi_status_board_survives_a_restart(spark, src, tmp_path):
+    inp, table, ck = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ck")
+    split_table(src, "ride_events", inp, "seq")
+    q = jobs.taxi_status_board(spark, inp, table, ck, max_files_per_trigger=1)
+    deadline = time.time() + 60
+    while len(q.recentProgress) < 2 and q.isActive and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    run(jobs.taxi_status_board(spark, inp, table, ck, max_files_per_trigger=1))
+    batch = ride_ops.taxi_status(read_table(spark, src, "ride_events"))
+    got = jobs.read_upserted(spark, table, ["taxi_id"]).select(batch.columns)
+    assert norm_rows(got.collect()) == norm_rows(batch.collect())
+
+
 def test_top_tipped_chained_windows_stream_equals_batch(spark, src, tmp_path):
     inp, out = str(tmp_path / "in"), str(tmp_path / "out")
     far = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
