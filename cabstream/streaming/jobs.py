@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from cabstream.functions.geo import cell_id
 from cabstream.operators import places, trips
 from cabstream.operators.fares import tips_per_driver, top_driver_per_window
+from cabstream.operators.keyed import run_mean, run_totals
 from cabstream.operators.rides import RIDE_OUT, both_points_inside, event_time, taxi_status
+from cabstream.operators.scan import Scan, ordered_scan, row_block
 from cabstream.schemas import TABLES
 from cabstream.session import checkpoint_root
 from cabstream.sources.tables import stream_table
@@ -33,6 +37,8 @@ from cabstream.streaming.keyed_table import add_changes, latest, read_current, t
 PLACE_KEYS = ["cell", "is_start", "window_start"]
 # What names a driver's tips in a window.
 TIP_KEYS = ["window_end", "driver_id"]
+# Rows of one key and micro-batch that a task takes at a time, counted by their number in the feed.
+STREAM_BLOCK = 1 << 16
 
 
 def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None, sink: str = "") -> str:
@@ -67,6 +73,41 @@ def _upsert(df: DataFrame, out_path: str, checkpoint: str, available_now: bool,
     return _each_batch(df, write, "update", checkpoint, available_now)
 
 
+def _continued(rows: DataFrame, key: str, scan: Callable[[DataFrame], DataFrame], so_far: Callable[[DataFrame], DataFrame],
+               columns: list, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append ``scan`` of all rows of a key, micro-batch by micro-batch.
+
+    ``so_far`` sums up a scanned key in one row, which is kept in a table beside the checkpoint and
+    comes before the key's rows of the next batch.  A scan sees an ordinary table, so it can
+    spread the rows of a frequent key over tasks.  Results are written before that table: a batch
+    that is replayed finds either the old sums or its own results.
+    """
+    sums = os.path.join(checkpoint, "sums")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("summed", F.lit(False)).persist(StorageLevel.MEMORY_AND_DISK)
+        scanned = None
+        try:
+            if not new.count():
+                return
+            try:
+                before = read_current(batch.sparkSession, sums, latest([key]))
+            except FileNotFoundError:
+                before = None
+            if before is not None:
+                keys = new.select(F.col(key).alias("__key")).distinct()
+                before = before.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi").withColumn("summed", F.lit(True))
+            scanned = scan(new if before is None else new.unionByName(before, allowMissingColumns=True)).persist(StorageLevel.MEMORY_AND_DISK)
+            write_batch_once(scanned.where("not summed").select(*columns), out_path, batch_id)
+            add_changes(so_far(scanned), sums, batch_id, latest([key]))
+        finally:
+            new.unpersist()
+            if scanned is not None:
+                scanned.unpersist()
+
+    return _each_batch(rows, write, "append", os.path.join(checkpoint, "query"), available_now)
+
+
 def _first_lines(lines: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Pass on what counts of each key's first line by (place, number), and what an earlier one takes back.
 
@@ -381,12 +422,18 @@ def rides_with_fares(spark: SparkSession, rides_source: str, fares_source: str,
 def running_driver_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                           dedupe_delay: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """After every distinct ride event, its driver's count so far (state: one count per driver)."""
+    """After every distinct ride event, its driver's count so far, continued from one micro-batch to the next."""
     d = _distinct_ride_stream(spark, source, max_files_per_trigger, dedupe_delay) \
-        .select("ride_id", "is_start", "seq", "driver_id")
-    out = d.groupBy("driver_id").applyInPandasWithState(
-        st.running_count_step, st.COUNT_OUT, st.COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "running_driver_counts", checkpoint, out_path), available_now=available_now)
+        .select("ride_id", "is_start", "seq", "driver_id", F.lit(1).cast("long").alias("n"))
+
+    def count(rows: DataFrame) -> DataFrame:
+        return ordered_scan(rows, ["driver_id"], ["seq"], row_block("seq", STREAM_BLOCK), [Scan("cnt", "sum", F.col("n"))])
+
+    def so_far(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("driver_id").agg(F.max("cnt").alias("n")).withColumn("seq", F.lit(-1).cast("long"))
+
+    return _continued(d, "driver_id", count, so_far, ["ride_id", "is_start", "seq", "driver_id", "cnt"], out_path,
+                      _checkpoint(spark, "running_driver_counts", checkpoint, out_path), available_now)
 
 
 def action_pattern_matches(spark: SparkSession, source: str, rules_path: str, out_path: str,
@@ -446,16 +493,29 @@ def moving_average(spark: SparkSession, source: str, out_path: str, checkpoint:
 
 
 def expiring_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
-                     ttl_seconds: float = 1.0,
-                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running mean per key restarting after an idle ``ttl_seconds`` of event time (state: last time, sum, count)."""
-    rd = stream_table(spark, source, "readings", max_files_per_trigger) \
-        .filter(F.col("amount").isNotNull()) \
-        .select("reading_id", "key", "event_time", "amount", F.unix_micros("event_time").alias("event_us"))
-    out = rd.groupBy("key").applyInPandasWithState(
-        st.expiring_average_step(int(round(ttl_seconds * 1000000))), st.EXPIRE_OUT, st.EXPIRE_STATE,
-        "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "expiring_average", checkpoint, out_path), available_now=available_now)
+                     ttl_seconds: float = 1.0, max_files_per_trigger: int | None = None, available_now: bool = True, *,
+                     delay: str = "1 minute") -> StreamingQuery:
+    """Running mean per key, in order of event time, that restarts after ``ttl_seconds`` without a reading.
+
+    Readings wait, second by second, until the watermark (greatest event time less ``delay``)
+    has passed them, so that one that arrives late still takes its place.  Those that are later
+    than ``delay`` are dropped and reported in the query progress.
+    """
+    rows = stream_table(spark, source, "readings", max_files_per_trigger).where("amount is not null").withWatermark("event_time", delay)
+    # a set, since copies of a reading are equal
+    seconds = rows.groupBy("key", F.window("event_time", "1 second")).agg(F.collect_set(F.struct("reading_id", "event_time", "amount")).alias("rows"))
+    ordered = seconds.select("key", F.explode("rows").alias("r")).select(
+        "key", "r.reading_id", "r.event_time", F.col("r.amount").cast("decimal(38,0)").alias("amount"), F.lit(1).cast("long").alias("n"))
+
+    def average(rows: DataFrame) -> DataFrame:
+        return run_totals(rows, ttl_seconds, block_micros=1000000).withColumn("running_avg", run_mean())
+
+    def so_far(averaged: DataFrame) -> DataFrame:
+        last = F.max(F.struct("event_time", "reading_id", F.col("run_total").alias("amount"), F.col("run_n").alias("n")))
+        return averaged.groupBy("key").agg(last.alias("last")).select("key", "last.*")
+
+    return _continued(ordered, "key", average, so_far, ["reading_id", "key", "event_time", F.col("amount").cast("long").alias("amount"), "running_avg"],
+                      out_path, _checkpoint(spark, "expiring_average", checkpoint, out_path), available_now)
 
 
 def topic_word_counts(messages: DataFrame, table_path: str, checkpoint: str,

@@ -118,19 +118,6 @@ def batching_step(threshold: int):
     return step
 
 
-COUNT_OUT = "ride_id long, is_start boolean, seq long, driver_id long, cnt long"
-COUNT_STATE = "cnt long"
-
-
-def running_count_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Number each of a driver's new events after the count held in state, in seq order."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
-    start = int(state.get[0]) if state.exists else 0
-    rows = rows.assign(cnt=range(start + 1, start + 1 + len(rows)))
-    state.update((start + len(rows),))
-    yield rows[["ride_id", "is_start", "seq", "driver_id", "cnt"]]
-
-
 PREV_OUT = "seq long, logged_at timestamp, user_id long, action string, prev_action string"
 PREV_STATE = "last_action string"
 
@@ -179,31 +166,6 @@ def moving_average_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator
     yield rows[["reading_id", "key", "value", "moving_avg", "value_nan", "avg_nan"]]
 
 
-EXPIRE_OUT = "reading_id long, key string, event_time timestamp, amount long, running_avg double"
-EXPIRE_STATE = "last_us long, total decimal(38,0), n long, max_id long"
-
-
-def expiring_average_step(ttl_us: int):
-    """Running mean of amount per key that restarts after ``ttl_us`` of idle event time."""
-    from decimal import Decimal
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        last, total, n, max_id = (int(state.get[0]), Decimal(state.get[1]), int(state.get[2]), state.get[3]) \
-            if state.exists else (None, Decimal(0), 0, None)
-        rows = _new_readings(batches, max_id, ["event_us", "reading_id"])
-        out = []
-        for t, amount in zip(rows["event_us"].tolist(), rows["amount"].tolist()):
-            if last is None or t - last >= ttl_us:
-                total, n = Decimal(0), 0
-            total, n, last = total + int(amount), n + 1, t
-            out.append(float(total) / n)
-        if len(rows):
-            state.update((last, total, n, max(int(rows["reading_id"].max()), max_id or 0)))
-        yield rows.assign(running_avg=out)[["reading_id", "key", "event_time", "amount", "running_avg"]]
-
-    return step
-
-
 # What counts of a ride event or a fare: when, for whom (a cell or a driver), and how much.
 FIRST_IN = ["ride_id", "is_start", "place", "number", "at_us", "who", "amount"]
 FIRST_OUT = "is_start boolean, at_us long, who long, amount double, sign int"

@@ -263,7 +263,7 @@ def test_running_driver_counts_stream_equals_batch(spark, src, tmp_path):
     split_table(src, "ride_events", inp, "seq")
     run(jobs.running_driver_counts(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1))
     batch = ride_ops.running_driver_counts(read_table(spark, src, "ride_events"))
-    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+    assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(batch.collect())
 
 
 def test_action_patterns_stream_equals_batch(spark, src, tmp_path):
@@ -287,21 +287,40 @@ def test_profile_lookup_stream_equals_batch(spark, src, tmp_path):
     assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(batch.collect())
 
 
-def test_keyed_averages_stream_equal_batch(spark, src, tmp_path):
-    inp = str(tmp_path / "in")
+def test_moving_average_stream_equals_batch(spark, src, tmp_path):
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
     split_table(src, "readings", inp, "reading_id")
-    run(jobs.moving_average(spark, inp, str(tmp_path / "ma"), str(tmp_path / "ck1"), max_files_per_trigger=1))
-    run(jobs.expiring_average(spark, inp, str(tmp_path / "ea"), str(tmp_path / "ck2"), max_files_per_trigger=1))
+    run(jobs.moving_average(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1))
+    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(keyed.moving_average(read_table(spark, src, "readings")).collect())
+
+
+def test_expiring_average_stream_equals_batch(spark, src, tmp_path):
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # a made-up reading, long after the others, closes the last seconds of all keys
+    closing = {"reading_id": 1 << 50, "key": "closing", "event_time": dt.datetime(2040, 1, 1, tzinfo=dt.timezone.utc), "value": 0.0, "amount": 1}
+    split_table(src, "readings", inp, "reading_id", extra_rows=[closing])
     readings = read_table(spark, src, "readings")
-    assert norm_rows(spark.read.parquet(str(tmp_path / "ma")).collect()) == \
-        norm_rows(keyed.moving_average(readings).collect())
-    # event time is out of order for a few rows, which a stream sees only in arrival order;
-    # rows whose key has no disorder agree exactly
-    got = {r.reading_id: r.running_avg for r in spark.read.parquet(str(tmp_path / "ea")).collect()}
-    ref = {r.reading_id: r.running_avg for r in keyed.expiring_average(readings).collect()}
-    assert set(got) == set(ref)
-    same = sum(1 for k in ref if abs(got[k] - ref[k]) < 1e-9)
-    assert same >= 0.9 * len(ref)
+    run(jobs.expiring_average(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1, delay="10 minutes"))
+    assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(keyed.expiring_average(readings).collect())
+
+
+def test_late_reading_takes_its_place_in_the_average(spark, tmp_path):
+    inp, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    start = dt.datetime(2013, 1, 1, tzinfo=dt.timezone.utc)
+    batches = [[(1, 0, 2), (2, 1800, 6)], [(3, 900, 4), (3, 900, 4)], [(4, 30000, 1)], [(5, 2700, 0), (6, 30900, 3)], [(7, 90000, 1)]]
+    os.makedirs(inp)
+    got = {}
+    for i, rows in enumerate(batches):
+        table = pa.Table.from_pylist([{"reading_id": n, "key": "a", "event_time": start + dt.timedelta(milliseconds=ms), "value": None, "amount": amount}
+                                      for n, ms, amount in rows], schema=pa.schema([("reading_id", pa.int64()), ("key", pa.string()),
+                                                                                    ("event_time", pa.timestamp("us", "UTC")), ("value", pa.float64()), ("amount", pa.int64())]))
+        pq.write_table(table, os.path.join(inp, f"part-{i}.parquet"))
+        # every file is a run of its own, so what a key has so far must survive a restart
+        run(jobs.expiring_average(spark, inp, out, ck, delay="20 seconds"))
+        if os.path.exists(out):
+            got = {r.reading_id: r.running_avg for r in spark.read.parquet(out).collect()}
+    # the fifth reading is later than the delay
+    assert got == {1: 2.0, 3: 3.0, 2: 4.0, 4: 1.0, 6: 2.0}
 
 
 def test_topic_word_counts_upserts(spark, src, tmp_path):
