@@ -1,21 +1,23 @@
 """Streaming ingestion of raw ride and fare files.
 
-New files under a landing folder are read whole (``wholetext``), so every line
-keeps its file and line number exactly; a file is one row until it is split, which
-bounds a task by the size of one file (feeds arrive as many daily part files).
-Lines are then validated by the same expressions as batch ingestion: valid rows go
+:func:`ingest_feed` shares large plain files among tasks and numbers their lines by counts
+per block.  The jobs that keep state for each line read new files whole (``wholetext``): a
+file is one row until it is split, which bounds a task by the size of one file (feeds
+arrive as many daily part files).
+Lines are validated by the same expressions as batch ingestion: valid rows go
 to one table, invalid lines (file, line_no, line) to a quarantine table, both
-through checkpointed file sinks, so a restart neither loses nor re-reads a line.
+written once for each micro-batch, so a restart neither loses nor re-reads a line.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cabstream.operators import places
 from cabstream.operators.pairing import PAIR_FARE_COLS, PAIR_RIDE_COLS
@@ -23,8 +25,11 @@ from cabstream.sources.actions import parse_action_log
 from cabstream.sources.feeds import parse_fare_lines, parse_ride_lines
 from cabstream.sources.tables import stream_table
 from cabstream.streaming import jobs
+from cabstream.streaming.fanout import write_batch_once
 from cabstream.streaming.jobs import _checkpoint
 
+# Line counts of up to this many file blocks, about 100 bytes each, are sent to every executor.
+BROADCAST_BLOCKS = 200000
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
 
@@ -39,13 +44,10 @@ def file_lines(spark: SparkSession, source: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.load(source)
-    root = (source if "://" in source else os.path.abspath(source)).rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    rel = F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})")
     text = F.col("value")
     body = F.regexp_replace(text, r"\n\z", "")
     parts = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return raw.select(F.when(F.instr(path, root) > 0, rel).otherwise(path).alias("file"),
+    return raw.select(_relative_path(source).alias("file"),
                       F.posexplode(parts).alias("pos", "line")) \
         .select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
@@ -57,16 +59,56 @@ def _sink(df: DataFrame, out_path: str, checkpoint: str, available_now: bool) ->
     return w.start()
 
 
+def _relative_path(source: str) -> Column:
+    """A file's path below ``source``."""
+    root = (source if "://" in source else os.path.abspath(source)).rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    return F.when(F.instr(path, root) > 0, F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}') + {len(root)})")).otherwise(path)
+
+
+def split_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+    """(file, block, line) of the text files under ``source``; tasks share the blocks of a plain file."""
+    raw = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(source)
+    return raw.select(_relative_path(source).alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the lines of :func:`split_lines` within their files: (numbered lines, a cached table to release after use).
+
+    One task reads a block from its start to its end, so a line's place in its block is known.
+    The counts of the file's earlier blocks give the rest.
+    """
+    kept = lines.withColumn("row", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = kept.groupBy("file", "block").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    earlier = F.coalesce(F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.select("file", "block", (earlier + 1 - F.col("first")).alias("shift"))
+    if blocks.count() <= BROADCAST_BLOCKS:
+        starts = F.broadcast(starts)
+    return kept.join(starts, ["file", "block"]).select("file", (F.col("row") + F.col("shift")).alias("line_no"), "line"), kept
+
+
 def ingest_feed(spark: SparkSession, source: str, feed: str, valid_out: str, quarantine_out: str,
                 checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Ingest a folder of ride (``feed='rides'``) or fare files: (valid query, quarantine query)."""
-    ck = _checkpoint(spark, f"ingest_{feed}", checkpoint, valid_out)
-    lines = file_lines(spark, source, max_files_per_trigger)
+                available_now: bool = True) -> StreamingQuery:
+    """Ingest a folder of ride (``feed='rides'``) or fare files: valid lines as a table, the others to a quarantine.
+
+    A large plain file is read by several tasks, a gzip file by one.
+    """
     parser = parse_ride_lines if feed == "rides" else parse_fare_lines
-    good, bad = parser(lines)
-    return (_sink(good, valid_out, os.path.join(ck, "valid"), available_now),
-            _sink(bad, quarantine_out, os.path.join(ck, "quarantine"), available_now))
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines, kept = number_lines(batch)
+        try:
+            good, bad = parser(lines)
+            write_batch_once(good, valid_out, batch_id)
+            write_batch_once(bad, quarantine_out, batch_id)
+        finally:
+            kept.unpersist()
+
+    return jobs._each_batch(split_lines(reader, source), write, "append", _checkpoint(spark, f"ingest_{feed}", checkpoint, valid_out), available_now)
 
 
 def popular_places_from_files(spark: SparkSession, source: str, out_path: str, quarantine_out: str,

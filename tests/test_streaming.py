@@ -221,13 +221,36 @@ def test_feed_file_ingest_equals_batch(spark, src, tmp_path, feed):
     from cabstream.streaming.feeds import ingest_feed
     inp = str(tmp_path / "in")
     write_feed_files(spark, src, feed, inp)
-    valid, quarantine = ingest_feed(spark, inp, feed, str(tmp_path / "valid"), str(tmp_path / "bad"),
-                                    str(tmp_path / "ck"), max_files_per_trigger=1)
-    run(valid)
-    run(quarantine)
+    run(ingest_feed(spark, inp, feed, str(tmp_path / "valid"), str(tmp_path / "bad"), str(tmp_path / "ck"), max_files_per_trigger=1))
     good, bad = (feed_jobs.ride_lines if feed == "rides" else feed_jobs.fare_lines)(spark, src)
-    assert norm_rows(spark.read.parquet(str(tmp_path / "valid")).collect()) == norm_rows(good.collect())
-    assert norm_rows(spark.read.parquet(str(tmp_path / "bad")).collect()) == norm_rows(bad.collect())
+    assert norm_rows(spark.read.parquet(str(tmp_path / "valid")).drop("run", "batch_id").collect()) == norm_rows(good.collect())
+    assert norm_rows(spark.read.parquet(str(tmp_path / "bad")).drop("run", "batch_id").collect()) == norm_rows(bad.collect())
+
+
+def test_tasks_share_a_plain_file_and_keep_its_line_numbers(spark, tmp_path):
+    from cabstream.streaming.feeds import ingest_feed, number_lines, split_lines
+    # lines made up for the test, none of which is a ride
+    texts = {"a.csv": [f"{n}," + "x" * (n % 70) for n in range(1, 4001)], "b/c.csv": ["", "one\r", "", "last"], "empty.csv": []}
+    for name, lines in texts.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("\n".join(lines).encode())
+    expected = {(name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1)}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        raw = split_lines(spark.read, str(tmp_path / "in"))
+        assert raw.where("file = 'a.csv'").select(F.spark_partition_id()).distinct().count() > 3
+        lines, kept = number_lines(raw)
+        assert {tuple(r) for r in lines.collect()} == expected
+        kept.unpersist()
+        run(ingest_feed(spark, str(tmp_path / "in"), "rides", str(tmp_path / "valid"), str(tmp_path / "bad"), str(tmp_path / "ck")))
+        bad = spark.read.parquet(str(tmp_path / "bad")).select("file", "line_no", "line")
+        assert sorted(map(tuple, bad.collect())) == sorted(expected)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_popular_places_from_files_stream_equals_batch(spark, src, tmp_path):
