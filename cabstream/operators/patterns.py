@@ -39,3 +39,27 @@ def action_pattern_matches(actions: DataFrame, rules: DataFrame,
             & (intervals["valid_to"].isNull() | (prev["logged_at"] < intervals["valid_to"])))
     return prev.join(intervals, cond, "inner").select(
         "seq", "user_id", "rule_id", "first_action", "second_action")
+
+
+def booking_funnel(actions: DataFrame, path: tuple[str, ...] = ("login", "view", "book", "pay"), limit_seconds: int = 86400,
+                   block_rows: int = ROW_BLOCK) -> DataFrame:
+    """Per day, how many users get from a login (the first step of ``path``) to each later step.
+
+    Other actions may lie between the steps; the last one comes at most ``limit_seconds`` after
+    the login.  Going backwards through a user's actions, each row learns how soon after it a
+    step can be reached: first the step alone, then with the step before it, and so on.
+    """
+    known = actions.where(F.col("action").isin(*path)).select("user_id", "action", "logged_at", (-F.col("seq")).alias("back"))
+    # the scans keep maxima, so times are negative
+    soonest = {last: -F.unix_micros("logged_at") for last in range(1, len(path))}
+    for length in range(1, len(path)):
+        scans = [Scan(f"{length}_steps_to_{last}", "max", F.when(F.col("action") == path[last - length + 1], soonest[last]), inclusive=False)
+                 for last in range(length, len(path))]
+        known = ordered_scan(known, ["user_id"], ["back"], row_block("back", block_rows), scans)
+        soonest |= {last: F.col(f"{length}_steps_to_{last}") for last in range(length + 1, len(path))}
+    reached = [F.lit(True)] + [F.coalesce(-F.col(f"{step}_steps_to_{step}") <= F.unix_micros("logged_at") + int(limit_seconds) * 1000000, F.lit(False))
+                               for step in range(1, len(path))]
+    day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / 86400000000).cast("int"))
+    users = known.where(F.col("action") == path[0]).groupBy(day.alias("day"), "user_id").agg(*[F.max(r).alias(f"reached_{i}") for i, r in enumerate(reached)])
+    steps = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(action).alias("action"), F.count_if(f"reached_{i}").alias("users")) for i, action in enumerate(path)])
+    return users.groupBy("day").agg(steps.alias("steps")).select("day", F.inline("steps"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstream.operators import pairing, places, rides, trips, zones
+from cabstream.operators import fleet, pairing, patterns, places, predict, rides, trips, zones
 from cabstream.operators.patterns import with_previous_action
 from cabstream.sources.actions import parse_action_log
 from cabstream.sources.tables import read_table
@@ -69,3 +69,28 @@ def action_step_counts(spark: SparkSession, folder: str) -> DataFrame:
 def taxi_status_board(spark: SparkSession, folder: str) -> DataFrame:
     """Where each taxi was last seen, who drives it and whether it carries passengers."""
     return rides.taxi_status(read_table(spark, folder, "ride_events"))
+
+
+def fleet_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how many taxis work, how busy they are and how many rides run at once."""
+    return fleet.fleet_utilisation(read_table(spark, folder, "ride_events"))
+
+
+def nearest_free_taxis(spark: SparkSession, folder: str, idle_seconds: int = 1800) -> DataFrame:
+    """For every pickup, the free taxi that stood nearest at that moment."""
+    return fleet.nearest_free_taxis(read_table(spark, folder, "ride_events"), idle_seconds)
+
+
+def shared_ride_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of rides that one taxi could have served together, the smallest detours first."""
+    return fleet.shared_ride_pairs(read_table(spark, folder, "ride_events"))
+
+
+def booking_funnel(spark: SparkSession, folder: str, path: tuple[str, ...] = ("login", "view", "book", "pay"), limit_seconds: int = 86400) -> DataFrame:
+    """Per day, how many users get from a login to each step of a paid booking."""
+    return patterns.booking_funnel(parse_action_log(read_table(spark, folder, "action_log"))[0], path, limit_seconds)
+
+
+def overlong_rides(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Finished rides of the past weeks that took far longer than such a trip usually takes."""
+    return predict.overlong_rides(read_table(spark, folder, "ride_history"), factor)

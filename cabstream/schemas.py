@@ -41,6 +41,9 @@ TOPIC_MESSAGES = _struct(("topic", S), ("partition", I), ("offset", L), ("timest
 CLOCK_EVENTS = _struct(("seq", L), ("source_partition", I), ("arrival_time", TS),
                        ("event_time", TS), ("has_watermark", B), ("watermark_time", TS))
 
+RIDE_HISTORY = _struct(("ride_id", L), ("start_time", TS), ("end_time", TS),
+                       ("start_lon", F32), ("start_lat", F32), ("end_lon", F32), ("end_lat", F32))
+
 TABLES = {
     "ride_events": RIDE_EVENTS,
     "ride_fares": RIDE_FARES,
@@ -52,6 +55,7 @@ TABLES = {
     "lookup_store": LOOKUP_STORE,
     "topic_messages": TOPIC_MESSAGES,
     "clock_events": CLOCK_EVENTS,
+    "ride_history": RIDE_HISTORY,
 }
 
 # Parsed ride rows (the wire layout plus the event time).
