@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cabstream.functions.geo import cell_id
-from cabstream.operators import places, trips
+from cabstream.operators import keyed, places, trips
 from cabstream.operators.fares import tips_per_driver, top_driver_per_window
 from cabstream.operators.keyed import run_mean, run_totals
 from cabstream.operators.rides import RIDE_OUT, both_points_inside, event_time, taxi_status
@@ -31,7 +31,7 @@ from cabstream.session import checkpoint_root
 from cabstream.sources.tables import stream_table
 from cabstream.streaming import state as st
 from cabstream.streaming.fanout import write_batch_once
-from cabstream.streaming.keyed_table import add_changes, latest, read_current, totals
+from cabstream.streaming.keyed_table import Merge, add_changes, latest, read_current, totals
 
 # What names a row of the popular places.
 PLACE_KEYS = ["cell", "is_start", "window_start"]
@@ -73,6 +73,14 @@ def _upsert(df: DataFrame, out_path: str, checkpoint: str, available_now: bool,
     return _each_batch(df, write, "update", checkpoint, available_now)
 
 
+def _read_sums(spark: SparkSession, table_path: str, merge: Merge) -> DataFrame | None:
+    """What earlier micro-batches left in a table; None before the first one."""
+    try:
+        return read_current(spark, table_path, merge)
+    except FileNotFoundError:
+        return None
+
+
 def _continued(rows: DataFrame, key: str, scan: Callable[[DataFrame], DataFrame], so_far: Callable[[DataFrame], DataFrame],
                columns: list, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Append ``scan`` of all rows of a key, micro-batch by micro-batch.
@@ -90,10 +98,7 @@ def _continued(rows: DataFrame, key: str, scan: Callable[[DataFrame], DataFrame]
         try:
             if not new.count():
                 return
-            try:
-                before = read_current(batch.sparkSession, sums, latest([key]))
-            except FileNotFoundError:
-                before = None
+            before = _read_sums(batch.sparkSession, sums, latest([key]))
             if before is not None:
                 keys = new.select(F.col(key).alias("__key")).distinct()
                 before = before.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi").withColumn("summed", F.lit(True))
@@ -340,25 +345,62 @@ def pairs_only(written: DataFrame) -> DataFrame:
 
 def blocklisted_words(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Control and data words on one stream; each word's block lives in keyed state forever."""
-    words = stream_table(spark, source, "word_stream", max_files_per_trigger)
-    out = words.groupBy("word").applyInPandasWithState(
-        st.blocklist_step, st.BLOCK_OUT, st.BLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "blocklisted_words", checkpoint, out_path), available_now=available_now)
+    """Data words that no earlier control word blocks; blocks never expire.
+
+    The first block of each word is kept in a table beside the checkpoint, and joins the control
+    words of each new batch.  Results are written before it, so a batch can be replayed.
+    """
+    words = stream_table(spark, source, "word_stream", max_files_per_trigger).select("seq", "word", "n", "channel")
+    checkpoint = _checkpoint(spark, "blocklisted_words", checkpoint, out_path)
+    blocks = os.path.join(checkpoint, "blocks")
+
+    def first_blocks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(F.min("seq").alias("seq"), F.max("commit").alias("commit"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = _read_sums(batch.sparkSession, blocks, first_blocks)
+        rows = batch if known is None else batch.unionByName(known.withColumn("channel", F.lit("control")), allowMissingColumns=True)
+        write_batch_once(keyed.blocklisted_words(rows), out_path, batch_id)
+        add_changes(batch.where("channel = 'control'").groupBy("word").agg(F.min("seq").alias("seq")), blocks, batch_id, first_blocks)
+
+    return _each_batch(words, write, "append", os.path.join(checkpoint, "query"), available_now)
+
+
+def _new_readings(rows: DataFrame) -> DataFrame:
+    """Drop copies of readings from earlier batches.
+
+    reading_id follows arrival, so an id up to that of the key's summed row has been seen.
+    """
+    block = F.when(F.col("summed"), F.lit(-(1 << 60))).otherwise(row_block("reading_id", STREAM_BLOCK))
+    marked = ordered_scan(rows.withColumn("new", (~F.col("summed")).cast("int")), ["key"], ["new", "reading_id"], block,
+                          [Scan("seen", "max", F.when(F.col("summed"), F.col("reading_id")))])
+    return marked.where("summed or seen is null or reading_id > seen").drop("new", "seen")
 
 
 def batched_delivery(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                      threshold: int = 10, max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Groups of exactly ``threshold`` readings per key; the remainder waits in checkpointed state.
+    """Groups of exactly ``threshold`` readings per key; the remainder waits for later batches."""
+    new = stream_table(spark, source, "readings", max_files_per_trigger).select("key", "reading_id").withColumn("n", F.lit(1).cast("long"))
 
-    reading_id follows arrival, so the state also remembers the largest id seen and
-    drops copies without any watermark.
-    """
-    rd = stream_table(spark, source, "readings", max_files_per_trigger).select("key", "reading_id")
-    out = rd.groupBy("key").applyInPandasWithState(
-        st.batching_step(threshold), st.BATCH_OUT, st.BATCH_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out, out_path, _checkpoint(spark, "batched_delivery", checkpoint, out_path), available_now=available_now)
+    def group(rows: DataFrame) -> DataFrame:
+        fresh = _new_readings(rows).where("not summed").select("key", "reading_id", "n").distinct()
+        if "held" in rows.columns:
+            before = rows.where("summed")
+            # what was delivered counts as one row before all others
+            fresh = fresh.unionByName(before.select("key", F.explode("held").alias("reading_id"), F.lit(1).cast("long").alias("n"))).unionByName(
+                before.select("key", F.lit(None).cast("long").alias("reading_id"), "n"))
+        placed = ordered_scan(fresh, ["key"], ["reading_id"], row_block("reading_id", STREAM_BLOCK), [Scan("i", "sum", F.col("n"))])
+        number = F.floor((F.col("i") - 1) / threshold).cast("long") + 1
+        return placed.where("reading_id is not null").groupBy("key", number.alias("batch_no")).agg(
+            F.sort_array(F.collect_list("reading_id")).alias("reading_ids")).withColumn("summed", F.size("reading_ids") < threshold)
+
+    def so_far(groups: DataFrame) -> DataFrame:
+        last = groups.groupBy("key").agg(F.max(F.struct("batch_no", "reading_ids", "summed")).alias("last")).select("key", "last.*")
+        return last.select("key", F.element_at("reading_ids", -1).alias("reading_id"), F.when(F.col("summed"), F.col("reading_ids")).alias("held"),
+                           ((F.col("batch_no") - F.col("summed").cast("long")) * threshold).alias("n"))
+
+    return _continued(new, "key", group, so_far, ["key", "batch_no", "reading_ids"], out_path, _checkpoint(spark, "batched_delivery", checkpoint, out_path), available_now)
 
 
 def sorted_clock_events(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
@@ -480,16 +522,20 @@ def driver_profile_lookup(spark: SparkSession, source: str, store_path: str, out
 def moving_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                    max_files_per_trigger: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
-    """Per key, the mean of the last two values after each reading (state: count and last value)."""
-    rd = stream_table(spark, source, "readings", max_files_per_trigger) \
-        .filter(F.col("value").isNotNull()).select("reading_id", "key", "value")
-    smoothed = rd.groupBy("key").applyInPandasWithState(
-        st.moving_average_step, st.SMOOTH_OUT, st.SMOOTH_STATE, "append", GroupStateTimeout.NoTimeout)
-    nan = F.lit(float("nan"))
-    out = smoothed.select("reading_id", "key",
-                          F.when(F.col("value_nan"), nan).otherwise(F.col("value")).alias("value"),
-                          F.when(F.col("avg_nan"), nan).otherwise(F.col("moving_avg")).alias("moving_avg"))
-    return _start(out, out_path, _checkpoint(spark, "moving_average", checkpoint, out_path), available_now=available_now)
+    """Per key, the mean of the last two values after each reading, continued from one micro-batch to the next."""
+    new = stream_table(spark, source, "readings", max_files_per_trigger) \
+        .filter(F.col("value").isNotNull()).select("reading_id", "key", "value", F.lit(1).cast("long").alias("n"))
+
+    def smooth(rows: DataFrame) -> DataFrame:
+        placed = ordered_scan(_new_readings(rows), ["key"], ["reading_id"], row_block("reading_id", STREAM_BLOCK),
+                              [Scan("i", "sum", F.col("n")), Scan("before", "lag", F.col("value"))], copies_of=["reading_id"])
+        return placed.withColumn("moving_avg", F.when(F.col("i") <= 2, F.lit(0.0)).otherwise((F.col("before") + F.col("value")) / 2))
+
+    def so_far(smoothed: DataFrame) -> DataFrame:
+        return smoothed.groupBy("key").agg(F.max(F.struct("reading_id", "value", F.col("i").alias("n"))).alias("last")).select("key", "last.*")
+
+    return _continued(new, "key", smooth, so_far, ["reading_id", "key", "value", "moving_avg"], out_path,
+                      _checkpoint(spark, "moving_average", checkpoint, out_path), available_now)
 
 
 def expiring_average(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,

@@ -1,11 +1,10 @@
 """Per-key state machines for ``applyInPandasWithState``.
 
 Each function receives one key's new rows of a micro-batch, sorts them into
-arrival order and advances the key's small state (a waiting row, a block marker
-or a remainder of fewer than ``threshold`` ids).  State is kept in the
-checkpointed state store, so a restarted query resumes exactly where it stopped.
-Rows of one key are few per batch (one ride, one word, one shard's new rows), so
-the per-row loop stays a small helper around Spark's keyed shuffle.
+arrival order and advances the key's small state (a waiting row, a last action or
+the best line so far).  State is kept in the checkpointed state store, so a restarted
+query resumes exactly where it stopped.  Rows of one key are few per batch (one ride
+or one user), so the per-row loop stays a small helper around Spark's keyed shuffle.
 """
 
 from __future__ import annotations
@@ -69,55 +68,6 @@ def pair_once_step(ttl_us: int | None):
     return step
 
 
-BLOCK_OUT = "seq long, word string, n int"
-BLOCK_STATE = "blocked_from long"
-
-
-def blocklist_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Pass data rows of one word unless a control row of the word came earlier; blocks never expire."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
-    blocked = state.get[0] if state.exists else None
-    keep = []
-    for seq, channel in zip(rows["seq"], rows["channel"]):
-        if channel == "control":
-            if blocked is None:
-                blocked = int(seq)
-        elif channel == "data":
-            keep.append(blocked is None or blocked > int(seq))
-            continue
-        keep.append(False)
-    if blocked is not None:
-        state.update((blocked,))
-    out = rows[pd.Series(keep, index=rows.index)]
-    yield out[["seq", "word", "n"]]
-
-
-BATCH_OUT = "key string, batch_no long, reading_ids array<long>"
-BATCH_STATE = "held array<long>, next_batch long, max_id long"
-
-
-def batching_step(threshold: int):
-    """Cut one shard's ids into groups of exactly ``threshold``; hold the remainder in state."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        held, next_batch, max_id = ([], 1, None)
-        if state.exists:
-            held, next_batch, max_id = list(state.get[0] or []), int(state.get[1]), state.get[2]
-        ids = {int(x) for b in batches for x in b["reading_id"]}
-        if max_id is not None:
-            ids = {i for i in ids if i > max_id}
-        seq = sorted(set(held) | ids)
-        max_id = max([max_id or -(1 << 63)] + list(ids))
-        out = []
-        while len(seq) >= threshold:
-            out.append((key[0], next_batch, seq[:threshold]))
-            seq, next_batch = seq[threshold:], next_batch + 1
-        state.update((seq, next_batch, max_id))
-        yield pd.DataFrame(out, columns=["key", "batch_no", "reading_ids"])
-
-    return step
-
-
 PREV_OUT = "seq long, logged_at timestamp, user_id long, action string, prev_action string"
 PREV_STATE = "last_action string"
 
@@ -133,39 +83,6 @@ def previous_action_step(key, batches: Iterator[pd.DataFrame], state) -> Iterato
     yield rows[["seq", "logged_at", "user_id", "action", "prev_action"]]
 
 
-# NaN leaves pandas as null, so NaN-ness travels in flags and is restored in Spark
-SMOOTH_OUT = ("reading_id long, key string, value double, moving_avg double, "
-              "value_nan boolean, avg_nan boolean")
-SMOOTH_STATE = "seen long, last double, max_id long"
-
-
-def _new_readings(batches: Iterator[pd.DataFrame], max_id, order) -> pd.DataFrame:
-    """A key's new readings in order: copies (an id already seen) are dropped.
-
-    reading_id follows arrival, so an id at or below the largest one seen is a copy.
-    """
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("reading_id")
-    if max_id is not None:
-        rows = rows[rows["reading_id"] > max_id]
-    return rows.sort_values(order, kind="mergesort")
-
-
-def moving_average_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Mean of the last two values per key, 0.0 for the first two readings."""
-    seen, last, max_id = (int(state.get[0]), state.get[1], state.get[2]) if state.exists else (0, None, None)
-    rows = _new_readings(batches, max_id, ["reading_id"])
-    out = []
-    for value in rows["value"].tolist():
-        seen += 1
-        out.append(0.0 if seen <= 2 else (last + value) / 2.0)
-        last = value
-    if len(rows):
-        state.update((seen, last, int(rows["reading_id"].max())))
-    rows = rows.assign(moving_avg=out)
-    rows = rows.assign(value_nan=rows["value"].isna(), avg_nan=rows["moving_avg"].isna())
-    yield rows[["reading_id", "key", "value", "moving_avg", "value_nan", "avg_nan"]]
-
-
 # What counts of a ride event or a fare: when, for whom (a cell or a driver), and how much.
 FIRST_IN = ["ride_id", "is_start", "place", "number", "at_us", "who", "amount"]
 FIRST_OUT = "is_start boolean, at_us long, who long, amount double, sign int"

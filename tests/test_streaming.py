@@ -172,7 +172,7 @@ def test_blocklist_stream_equals_batch(spark, src, tmp_path):
     split_table(src, "word_stream", inp, "seq")
     run(jobs.blocklisted_words(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1))
     batch = keyed.blocklisted_words(read_table(spark, src, "word_stream"))
-    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+    assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(batch.collect())
 
 
 def test_batched_delivery_holds_remainder_across_restart(spark, src, tmp_path):
@@ -185,7 +185,7 @@ def test_batched_delivery_holds_remainder_across_restart(spark, src, tmp_path):
     q.stop()
     run(jobs.batched_delivery(spark, inp, out, ck, max_files_per_trigger=1))
     batch = keyed.batched_delivery(read_table(spark, src, "readings"))
-    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(batch.collect())
+    assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(batch.collect())
 
 
 def test_sorted_clock_stream_is_ordered(spark, src, tmp_path):
@@ -314,7 +314,7 @@ def test_moving_average_stream_equals_batch(spark, src, tmp_path):
     inp, out = str(tmp_path / "in"), str(tmp_path / "out")
     split_table(src, "readings", inp, "reading_id")
     run(jobs.moving_average(spark, inp, out, str(tmp_path / "ck"), max_files_per_trigger=1))
-    assert norm_rows(spark.read.parquet(out).collect()) == norm_rows(keyed.moving_average(read_table(spark, src, "readings")).collect())
+    assert norm_rows(spark.read.parquet(out).drop("run", "batch_id").collect()) == norm_rows(keyed.moving_average(read_table(spark, src, "readings")).collect())
 
 
 def test_expiring_average_stream_equals_batch(spark, src, tmp_path):
