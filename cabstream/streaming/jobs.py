@@ -343,6 +343,33 @@ def pairs_only(written: DataFrame) -> DataFrame:
     return written.filter(F.col("kind") == "pair").drop("kind")
 
 
+PARTITION_TOTALS = totals(["feed", "source_partition"], ["rows", "pairs"])
+
+
+def pairs_by_partition(spark: SparkSession, rides_source: str, fares_source: str, table_path: str, checkpoint: str | None = None,
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep, per feed partition, the number of distinct rows and of those that the pair-once rule pairs.
+
+    Rows count by their arrival time, not by when they are read, so the partitions may be read in any
+    interleaving.  :func:`read_pairs_by_partition` gives the counts.
+    """
+    columns = ["ride_id", "seq", "source_partition", F.unix_micros("arrival_time").alias("arrival_us")]
+    events = stream_table(spark, rides_source, "ride_events", max_files_per_trigger).select(*columns, F.when(F.col("is_start"), 0).otherwise(1).alias("part"))
+    paid = stream_table(spark, fares_source, "ride_fares", max_files_per_trigger).select(*columns, F.lit(2).alias("part"))
+    changes = events.unionByName(paid).groupBy("ride_id").applyInPandasWithState(
+        st.partition_pairs_step, st.PARTITION_OUT, st.PARTITION_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_changes(batch.groupBy("feed", "source_partition").agg(F.sum("rows").alias("rows"), F.sum("pairs").alias("pairs")), table_path, batch_id, PARTITION_TOTALS)
+
+    return _each_batch(changes, write, "append", _checkpoint(spark, "pairs_by_partition", checkpoint, table_path), available_now)
+
+
+def read_pairs_by_partition(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts that :func:`pairs_by_partition` keeps."""
+    return read_current(spark, table_path, PARTITION_TOTALS)
+
+
 def blocklisted_words(spark: SparkSession, source: str, out_path: str, checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Data words that no earlier control word blocks; blocks never expire.

@@ -9,6 +9,7 @@ or one user), so the per-row loop stays a small helper around Spark's keyed shuf
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -68,6 +69,41 @@ def pair_once_step(ttl_us: int | None):
     return step
 
 
+PARTITION_OUT = "feed string, source_partition int, rows long, pairs long"
+# arrival, seq and source partition of a ride's START, its END and its fare
+PARTITION_STATE = ", ".join(f"{row}_{c} long" for row in ("start", "end", "fare") for c in ("us", "seq", "partition"))
+
+
+def _rows_and_pairs(known: list) -> Counter:
+    """How much a ride adds to the rows and pairs of each feed partition.
+
+    Its fare pairs with the last event that arrived before it, else with the first one after it.
+    """
+    events, fare = [row for row in known[:2] if row], known[2]
+    earlier = [row for row in events if fare and row[0] <= fare[0]]
+    partner = None if not fare or not events else max(earlier) if earlier else min(events)
+    counts = Counter()
+    for feed, row in [*(("rides", row) for row in events), ("fares", fare)]:
+        if row:
+            counts[feed, row[2], "rows"] += 1
+            counts[feed, row[2], "pairs"] += partner is not None and row in (partner, fare)
+    return counts
+
+
+def partition_pairs_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Correct the counts of feed partitions by what a ride's new rows change, in whatever order they arrive."""
+    held = state.get if state.exists else (None,) * 9
+    known = [None if held[i] is None else tuple(held[i:i + 3]) for i in (0, 3, 6)]
+    before = _rows_and_pairs(known)
+    for row in pd.concat(list(batches), ignore_index=True).itertuples(index=False):
+        known[int(row.part)] = known[int(row.part)] or (int(row.arrival_us), int(row.seq), int(row.source_partition))
+    state.update(tuple(x for row in known for x in (row or (None,) * 3)))
+    after = _rows_and_pairs(known)
+    changed = {(feed, partition) for feed, partition, _ in [*before, *after]}
+    out = [(feed, partition, *[after[feed, partition, c] - before[feed, partition, c] for c in ("rows", "pairs")]) for feed, partition in sorted(changed)]
+    yield pd.DataFrame([row for row in out if any(row[2:])], columns=["feed", "source_partition", "rows", "pairs"]).astype({"source_partition": "int32", "rows": "int64", "pairs": "int64"})
+
+
 PREV_OUT = "seq long, logged_at timestamp, user_id long, action string, prev_action string"
 PREV_STATE = "last_action string"
 

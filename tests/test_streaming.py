@@ -167,6 +167,16 @@ def test_pair_once_with_ttl_evicts_state(spark, src, tmp_path):
     assert len(expired) >= 0.95 * sum(r.arrival_time < end for r in batch)
 
 
+@pytest.mark.parametrize("order", ["seq", "source_partition"])
+def test_pairs_by_partition_in_any_interleaving(spark, src, tmp_path, order):
+    rin, fin, table = str(tmp_path / "r"), str(tmp_path / "f"), str(tmp_path / "table")
+    split_table(src, "ride_events", rin, order)
+    split_table(src, "ride_fares", fin, order)
+    run(jobs.pairs_by_partition(spark, rin, fin, table, str(tmp_path / "ck"), max_files_per_trigger=1))
+    batch = pairing.pairs_by_partition(read_table(spark, src, "ride_events"), read_table(spark, src, "ride_fares"))
+    assert norm_rows(jobs.read_pairs_by_partition(spark, table).select(*batch.columns).collect()) == norm_rows(batch.collect())
+
+
 def test_blocklist_stream_equals_batch(spark, src, tmp_path):
     inp, out = str(tmp_path / "in"), str(tmp_path / "out")
     split_table(src, "word_stream", inp, "seq")
