@@ -215,3 +215,13 @@ def test_revisits(spark):
 def test_no_captures(spark):
     none = spark.createDataFrame([], "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, body string")
     assert resolve_revisits(none).count() == 0
+
+
+def test_word_vectors_are_read_without_copying_all_of_them():
+    counts = np.arange(100)
+    model = Network(counts)
+    assert model.seen.flags.c_contiguous and model.aims.flags.c_contiguous and model.inner.flags.c_contiguous
+    model.learn(np.arange(40).reshape(10, 4), np.arange(50, 60), model.noise(8, 0.5))
+    again = Network(counts, model.weights())
+    assert all((getattr(model, part) == getattr(again, part)).all() for part in ("seen", "aims", "inner"))
+    assert (Network(counts).weights() != model.weights()).any()
