@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from cabstream.operators.scan import ROW_BLOCK, Scan, ordered_scan, row_block
 
 
+# Narrow blocks, so that they can be dealt evenly to tasks.
+FEED_BLOCK = 1 << 16
+
+
 def _micros(seconds: float) -> int:
     return int(round(seconds * 1000000))
 
@@ -77,7 +81,7 @@ def arrival_lag_lateness(log: DataFrame, lag_seconds: float = 5.0) -> DataFrame:
 
 
 def ride_event_lateness(events: DataFrame, bound_seconds: float = 60.0,
-                        block_rows: int = ROW_BLOCK) -> DataFrame:
+                        block_rows: int = FEED_BLOCK) -> DataFrame:
     """Ride events (with ``event_time``; exact copies allowed) audited per source partition."""
     d = prior_max(events, ["source_partition"], F.col("event_time"), "__max", block_rows=block_rows,
                   copies_of=["ride_id", "is_start"])
@@ -86,7 +90,7 @@ def ride_event_lateness(events: DataFrame, bound_seconds: float = 60.0,
 
 
 def lateness_summary(rows: DataFrame, bound_seconds: float = 60.0,
-                     block_rows: int = ROW_BLOCK, copies_of: list[str] | None = None) -> DataFrame:
+                     block_rows: int = FEED_BLOCK, copies_of: list[str] | None = None) -> DataFrame:
     """Per (feed, source_partition): rows, late rows and the largest lag among late rows."""
     d = prior_max(rows, ["feed", "source_partition"], F.col("event_time"), "__max",
                   block_rows=block_rows, copies_of=copies_of)
