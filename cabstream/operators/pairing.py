@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cabstream.operators.fares import distinct_fares
 from cabstream.operators.rides import distinct_events
+from cabstream.operators.scan import dealt
 
 PAIR_RIDE_COLS = ["ride_id", "taxi_id", "driver_id", "start_time", "start_lon", "start_lat",
                   "end_lon", "end_lat", "passenger_cnt"]
@@ -102,10 +103,19 @@ def expired_waiting_rows(rides: DataFrame, fares: DataFrame, ttl_seconds: float)
 
 
 def pairs_by_partition(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Per feed ('rides', 'fares') and source partition: distinct rows, and those in a pair of the pair-once rule."""
-    pairs = pair_once(rides, fares).select("ride_id", "is_start", F.lit(1).alias("paired"))
-    events = distinct_events(rides.select("ride_id", "is_start", "source_partition")).join(pairs, ["ride_id", "is_start"], "left")
-    paid = distinct_fares(fares.select("ride_id", "source_partition")).join(pairs.drop("is_start"), "ride_id", "left")
-    return (events.select(F.lit("rides").alias("feed"), "source_partition", "paired")
-            .unionByName(paid.select(F.lit("fares").alias("feed"), "source_partition", "paired"))
-            .groupBy("feed", "source_partition").agg(F.count("*").alias("rows"), F.count("paired").alias("pairs")))
+    """Per feed ('rides', 'fares') and source partition: distinct rows, and those in a pair of the pair-once rule.
+
+    All rows of a ride are dealt to one task, which drops copies and finds the pairs in one pass.
+    """
+    shared = ["ride_id", "source_partition", "seq", "arrival_time"]
+    both = rides.select(F.lit(0).alias("side"), "is_start", *shared).unionByName(fares.select(F.lit(1).alias("side"), F.lit(None).cast("boolean").alias("is_start"), *shared))
+    rows = dealt(both, "ride_id").dropDuplicates(["ride_id", "side", "is_start"])
+    w = Window.partitionBy("ride_id").orderBy("arrival_time", "side", "seq")
+    restart = F.coalesce(F.lag("side").over(w) == F.col("side"), F.lit(False)).cast("int")
+    rows = rows.withColumn("run", F.sum(restart).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # a run that goes on after a row at an odd position completes that row's pair
+    rows = rows.withColumns({"place": F.row_number().over(w), "next": F.lead("run").over(w)}).withColumn(
+        "place", F.col("place") - F.min("place").over(Window.partitionBy("ride_id", "run")))
+    paired = (F.col("place") % 2 == 1) | (F.col("next") == F.col("run"))
+    return rows.groupBy(F.when(F.col("side") == 0, "rides").otherwise("fares").alias("feed"), "source_partition").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("ride_id").isNotNull() & paired).alias("pairs"))

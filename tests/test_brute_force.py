@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cabstream.operators import pairing, scan
 from cabstream.operators import keyed, pairing, predict
 from cabstream.operators.scan import Scan, numbered, ordered_scan, row_block
 from cabstream.plans import exports, metrics
@@ -229,3 +230,13 @@ def test_float_layout_across_magnitudes(spark):
     df = spark.createDataFrame([(x,) for x in xs], "v float")
     for r in df.select("v", format_float("v").alias("s")).collect():
         assert r.s == shortest_float(r.v), r.v
+
+
+def test_feed_audits_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id % 700 AS ride_id", "id % 2 = 0 AS is_start", "int(id % 3) AS source_partition", "id AS seq", "timestamp_seconds(id) AS arrival_time")
+    assert scan.dealt(rows, "ride_id").rdd.getNumPartitions() == 11
+    fares = rows.where("seq < 700").drop("is_start")
+    got = {(r.feed, r.source_partition): (r.rows, r.pairs) for r in pairing.pairs_by_partition(rows, fares).collect()}
+    assert sum(n for (feed, _), (n, _) in got.items() if feed == "fares") == 700
+    assert sum(n for (feed, _), (_, n) in got.items() if feed == "rides") == sum(n for (feed, _), (_, n) in got.items() if feed == "fares") == pairing.pair_once(rows, fares).count()
