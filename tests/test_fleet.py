@@ -124,3 +124,16 @@ def test_a_ride_has_no_part_in_its_own_usual_time(spark):
     assert results[0][7].overlong and sum(r.overlong for r in results[0].values()) == 1
     one = predict.overlong_rides(spark.createDataFrame(rows[:1], RIDE_HISTORY)).collect()
     assert len(one) == 1 and one[0].expected_minutes is None
+
+
+def test_alike_rides_are_not_all_written_as_pairs(spark, monkeypatch):
+    rng, written, settle = random.Random(9), [], fleet.settle
+    monkeypatch.setattr(fleet, "settle", lambda df: written.append(settle(df)) or written[-1])
+
+    def near(lon, lat):
+        return lon + rng.randint(-16, 16) / 8192, lat + rng.randint(-16, 16) / 8192
+
+    rows = [ride(n, n, True, rng.randint(0, 4), 0, near(-73.90625, 40.75), near(-73.8125, 40.6875)) for n in range(300)]
+    got = fleet.shared_ride_pairs(spark.createDataFrame(rows, RIDE_EVENTS)).count()
+    most = max(df.count() for df in written)
+    assert got == 150 and most < 300 * 299 / 2 / 4
