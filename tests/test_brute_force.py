@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cabstream.operators import pairing, scan
-from cabstream.operators import keyed, pairing, predict
+from cabstream.operators import keyed, pairing, predict, scan
 from cabstream.operators.scan import Scan, numbered, ordered_scan, row_block
 from cabstream.plans import exports, metrics
 from cabstream.schemas import RIDE_EVENTS, RIDE_FARES
