@@ -109,6 +109,23 @@ def test_curriculum_order(spark):
     assert mean["a"] < 0.45 < mean["b"] < 0.55 < mean["c"]
 
 
+@pytest.mark.parametrize("sizes", [(300, 300), (40, 400)])
+def test_easy_documents_come_first(spark, sizes):
+    """The texts are made up: longer words and sentences are harder.  The smaller source of the second case is repeated."""
+    rng, rows = random.Random(3), []
+    for source, count in zip("ab", sizes, strict=True):
+        rows += [(len(rows) + n, " ".join(["w" * hard + "." * (k % (5 * hard) == 0) for k in range(60)]), source, hard) for n in range(count) for hard in [rng.randint(1, 6)]]
+    rows = [(n, *row[1:]) for n, row in enumerate(rows)]
+    ordered = training_order(spark.createDataFrame(rows, "doc_id long, text string, source string, hard int")).collect()
+    for source in "ab":
+        of = [r for r in ordered if r.source == source]
+        assert [r.hard for r in of] == sorted(r.hard for r in of) and {r.hard for r in of} == set(range(1, 7))
+        # turns fill the source's share of training time without overlap
+        assert len({r.position for r in of}) == len(of)
+    planned = plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string, hard int")).agg(F.sum("taken")).first()[0]
+    assert sum(r.take_words for r in ordered) == planned == pytest.approx(60 * sum(sizes), abs=2)
+
+
 def test_repeated_rows_are_taken_as_often_as_planned(spark):
     rows = [(i % 40, "w " * 50, "ab"[i % 2]) for i in range(60)] + [(None, "w " * 50, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
