@@ -42,6 +42,30 @@ def test_nearest_free_taxi(spark):
     assert got[11][0] == 6 and 33 < got[11][1] < 35
 
 
+@pytest.mark.parametrize("taxis", [40, 640])
+def test_a_pickup_is_compared_with_few_taxis_in_any_fleet(spark, taxis):
+    rng = random.Random(taxis)
+
+    def point(spread):
+        # multiples of 1/8192 are exact as floats
+        return -73.90625 + rng.randint(-spread, spread) / 8192, 40.75 + rng.randint(-spread, spread) / 8192
+
+    # taxis stand in the middle; some pickups are far from all of them
+    rows = [ride(n, n, False, -60, rng.randint(-40, 20), end_point=point(200)) for n in range(taxis)]
+    rows += [ride(10_000 + n, 10_000 + n, True, rng.randint(-30, 30), 99, point(rng.choice([200, 1000]))) for n in range(60)]
+    rides = spark.createDataFrame(rows, RIDE_EVENTS)
+    width = fleet._search_widths(fleet.free_taxis(rides))[0]
+    free_at_noon = sum(NOON - dt.timedelta(minutes=30) <= t[3] < NOON for t in rows[:taxis])
+    # four cells of twice that width, in an area of 5.4 by 4.1 km
+    assert free_at_noon * (4 * width) ** 2 / (5.4 * 4.1) <= 50
+    got = {r.ride_id: r for r in fleet.nearest_free_taxis(rides).collect()}
+    assert len(got) == 60
+    for p in rows[taxis:]:
+        near = min(((km_between(p[4:6], t[6:8]), t[7]) for t in rows[:taxis] if dt.timedelta(0) < p[2] - t[3] <= dt.timedelta(minutes=30)), default=(None, None))
+        assert got[p[0]].distance_km == (near[0] and pytest.approx(near[0], abs=1e-9))
+        assert near[1] is None or got[p[0]].free_taxi_id is not None
+
+
 def km_between(a, b) -> float:
     lon, lat, to_lon, to_lat = map(math.radians, (*a, *b))
     return 2 * 6371 * math.asin(math.sqrt(math.sin((to_lat - lat) / 2) ** 2 + math.cos(lat) * math.cos(to_lat) * math.sin((to_lon - lon) / 2) ** 2))
