driver_shifts: join rides within hours before a driver's rides meet

Symptom: Over 0.09 GB of rides and fares, driver_shifts wrote 263 MB of shuffle data and read 321 MB.
Evidence: Both ordered scans split a driver's rides into blocks of one minute. Nearly every ride was a block of its own, so the totals of all blocks were as many rows as the rides, and moved four times beside them; the rides themselves moved three times.
Fix: Rides are joined into stretches within each driver and hour, in one exchange, and the stretches of a driver are then joined into shifts in a second one. Stretches lie a whole pause apart, so a driver with very many rides still has few of them.
Effect: at 1 GB of input CPU 630 -> 416 s, shuffle 2.76 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2358 -> 904 s, shuffle 16.84 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 567 -> 344 s, shuffle 2.53 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -62,13 +62,26 @@ def time_block(col: str, width_micros: int = TIME_BLOCK_MICROS) -> Column:
     return F.floor(F.unix_micros(F.col(col)) / F.lit(width_micros)).cast("long")
 
 
-def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column,
+def _scan_whole(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
+    """The scans of :func:`ordered_scan` with all rows of a key in one task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    for s in scans:
+        if s.kind == "lag":
+            col = F.lag(s.expr).over(window)
+        else:
+            col = {"sum": F.sum, "max": F.max}[s.kind](s.expr).over(window.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1))
+        df = df.withColumn(s.name, col)
+    return df
+
+
+def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column | None,
                  scans: list[Scan], copies_of: list[str] | None = None) -> DataFrame:
     """Add one column per ``Scan`` computed along ``order`` within each key.
 
     ``order`` columns are ascending and should be unique within a key; ``block``
     must never decrease along the order.  ``keys`` may be empty for one global
-    sequence.
+    sequence.  Keys that are known to have few rows each need no blocks: with None for
+    ``block``, a key's rows meet in one task, and scans along the same keys share one exchange.
 
     ``copies_of`` names the columns that identify a row when the input holds exact
     copies.  Copies share key, order and block, so the rows are hash-partitioned by
@@ -76,6 +89,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     then needs no further exchange, which saves the separate de-duplication shuffle
     (the block summary reads the same partitioning in its own branch).
     """
+    if block is None:
+        return _scan_whole(df.dropDuplicates([*keys, *copies_of]) if copies_of else df, keys, order, scans)
     blk = "__blk"
     # a null key forms a group of its own: the groups themselves are never null, so that plain
     # equality joins them in the partitioning they have

@@ -16,6 +16,8 @@ from cabstream.operators.scan import Scan, ordered_scan, time_block
 WHO = ["taxi_id", "driver_id", "start_time"]
 PLACE = ["start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt"]
 PAID = ["payment_type", "tip", "tolls", "total_fare"]
+# A driver's rides are joined within blocks of this many microseconds before they meet in one task.
+SHIFT_BLOCK = 3600 * 1000000
 
 
 def trip_ledger(rides: DataFrame, fares: DataFrame) -> DataFrame:
@@ -55,23 +57,33 @@ def _finished(rides: DataFrame) -> DataFrame:
     return rides.where(~F.col("is_start") & (F.col("end_time") >= F.col("start_time")))
 
 
+def _joined(work: DataFrame, keys: list[str], order: list[str], gap_seconds: int) -> DataFrame:
+    """Stretches of work with less than ``gap_seconds`` between them as one, within each group of ``keys``."""
+    seen = ordered_scan(work, keys, order, None, [Scan("busy_until", "max", F.col("end_time"), inclusive=False)])
+    pause = F.unix_micros("start_time") - F.unix_micros("busy_until")
+    opens = F.coalesce(pause >= int(gap_seconds) * 1000000, F.lit(True)).cast("long")
+    shifts = ordered_scan(seen, keys, order, None, [Scan("shift", "sum", opens)])
+    return shifts.groupBy(*keys, "shift").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *[F.sum(c).alias(c) for c in ("rides", "fare", "tip")]).drop("shift")
+
+
 def driver_shifts(rides: DataFrame, fares: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each driver's finished rides joined into shifts, with the takings of each shift.
 
     A shift ends when the next ride starts ``gap_seconds`` or more after every earlier ride
-    has ended.  Both scans along a driver's rides work in blocks of time, so that a driver
-    with very many rides is spread over tasks.
+    has ended.  Rides are first joined within blocks of time, so that a driver with very many
+    rides is spread over tasks.  What is left of a block lies ``gap_seconds`` apart, so a driver has
+    few such stretches however many the rides are, and one task joins them into shifts.
     """
-    order, block = ["start_time", "ride_id"], time_block("start_time")
     done = _finished(rides).select("ride_id", "driver_id", "start_time", "end_time").dropDuplicates(["ride_id"])
     paid = fares.select("ride_id", F.col("total_fare").cast("double").alias("fare"), F.col("tip").cast("double").alias("tip")).dropDuplicates(["ride_id"])
-    seen = ordered_scan(done.join(paid, "ride_id", "left"), ["driver_id"], order, block, [Scan("busy_until", "max", F.col("end_time"), inclusive=False)])
-    pause = F.unix_micros("start_time") - F.unix_micros("busy_until")
-    opens = F.coalesce(pause >= int(gap_seconds) * 1000000, F.lit(True)).cast("long")
-    shifts = ordered_scan(seen, ["driver_id"], order, block, [Scan("shift", "sum", opens)])
-    return shifts.groupBy("driver_id", "shift").agg(
-        F.min("start_time").alias("shift_start"), F.max("end_time").alias("shift_end"), F.count("*").alias("rides"),
-        F.coalesce(F.sum("fare"), F.lit(0.0)).alias("takings"), F.coalesce(F.sum("tip"), F.lit(0.0)).alias("tips")).drop("shift")
+    work = done.join(paid, "ride_id", "left").withColumns({"block": time_block("start_time", SHIFT_BLOCK), "rides": F.lit(1).cast("long")})
+    stretches = _joined(work, ["driver_id", "block"], ["start_time", "ride_id"], gap_seconds)
+    # of stretches that start at the same moment, all but the last one end there too
+    shifts = _joined(stretches, ["driver_id"], ["start_time", "end_time"], gap_seconds)
+    return shifts.select(
+        "driver_id", F.col("start_time").alias("shift_start"), F.col("end_time").alias("shift_end"), "rides",
+        F.coalesce("fare", F.lit(0.0)).alias("takings"), F.coalesce("tip", F.lit(0.0)).alias("tips"))
 
 
 def route_flows(rides: DataFrame, fares: DataFrame) -> DataFrame:

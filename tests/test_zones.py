@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
+
+import pytest
 
 from cabstream.operators import trips, zones
 from cabstream.plans import reports, taxi
@@ -49,3 +53,37 @@ def test_shifts_end_with_a_pause_after_all_earlier_rides(spark):
     fares = [(1, 10.0, 1.0), (1, 10.0, 1.0), (3, -4.0, 0.5), (9, 7.0, 7.0)]
     got = trips.driver_shifts(spark.createDataFrame(rides + rides[:2], RIDES), spark.createDataFrame(fares, FARES)).collect()
     assert {(r.shift_start, r.shift_end, r.rides, r.takings, r.tips) for r in got} == {(at(0), at(140), 3, 6.0, 1.5), (at(170), at(180), 1, 0.0, 0.0)}
+
+
+def plain_shifts(rides: list[tuple], gap: float) -> Counter:
+    """The shifts of made-up rides one after the other: (driver, start, end, rides)."""
+    shifts, busy = {}, {}
+    for number, _, start, end, *rest in sorted(set(rides), key=lambda r: (r[2], r[0])):
+        driver = rest[6]
+        mine = shifts.setdefault(driver, [])
+        if not mine or start >= busy[driver] + dt.timedelta(seconds=gap):
+            mine.append([start, end, 0])
+        busy[driver] = max(busy.get(driver, end), end)
+        mine[-1][1], mine[-1][2] = max(mine[-1][1], end), mine[-1][2] + 1
+    return Counter((driver, *shift) for driver, mine in shifts.items() for shift in mine)
+
+
+@pytest.mark.parametrize("gap", [0, 1800])
+def test_shifts_go_on_over_many_hours(spark, gap):
+    rng = random.Random(gap)
+    rides = []
+    for n in range(400):
+        start = rng.randrange(0, 6000, 5)
+        # rides without length, usual ones, and a few that outlast others in later hours
+        end = start + rng.choice([0, 0, 5, 10, 20, 300 if n % 20 == 0 else 15])
+        rides.append((*ride(n, start, end, end)[:10], rng.choice([1, 1, 1, 2, 3, None]), at(end), 0, n))
+    fares = spark.createDataFrame([(n, 2.0, None) for n in range(0, 400, 2)], FARES)
+    got = trips.driver_shifts(spark.createDataFrame(rides + rides[:50], RIDES), fares, gap).collect()
+    assert Counter((r.driver_id, r.shift_start, r.shift_end, r.rides) for r in got) == plain_shifts(rides, gap)
+    assert sum(r.takings for r in got) == 400 and {r.tips for r in got} == {0.0}
+
+
+def test_shifts_move_each_ride_few_times(spark):
+    shifts = trips.driver_shifts(spark.createDataFrame([ride(1, 0, 10, 11)], RIDES), spark.createDataFrame([(1, 10.0, 1.0)], FARES))
+    # rides and fares by ride, then rides by driver and hour, then what is left of each hour by driver
+    assert shifts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
