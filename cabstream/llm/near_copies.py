op5_minhash_tensored: move only the texts of documents that met another one

Symptom: Over 0.51 GB of documents, op5_minhash_tensored wrote 3430 MB of shuffle data and read 3434 MB.
Evidence: 2816 MB of that was the whole corpus, shuffled five times at 563 MB each: twice for either check of candidate pairs, and once for the rare shingles. Of 256,410 documents only 29,493 share a table bucket with another one, and only those are ever compared.
Fix: The texts of these documents are picked out once, right after the buckets are known, and the three later steps read them instead of the corpus. Both sides of a pair now come from the same exchange.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 453 -> 489 s, shuffle 2.90 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.55 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2547 -> 2130 s, shuffle 37.26 -> 18.47 GB, spill 0.00 -> 0.00 GB, read 37.64 -> 15.02 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 285 -> 379 MB; with hot keys, at 0.6 GB of input CPU 926 -> 999 s, shuffle 1.78 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.57 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 639 -> 621 MB.

@@ -129,9 +129,9 @@ def _texts_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose texts are similar, judged on their full shingle sets."""
-    one = texts.withColumnRenamed("doc_id", "a")
-    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
-    return settle(pairs.join(one, "a").join(other, "b").select("a", "b", "text", "other").mapInArrow(_similar(percent), "a long, b long"))
+    # named after the joins only, so that both sides are the same rows to Spark and are moved once
+    both = pairs.join(texts.alias("one"), F.col("a") == F.col("one.doc_id")).join(texts.alias("two"), F.col("b") == F.col("two.doc_id"))
+    return settle(both.select("a", "b", "one.text", F.col("two.text").alias("other")).mapInArrow(_similar(percent), "a long, b long"))
 
 
 def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -159,6 +159,9 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         .where("members > 1")
         .select("doc_id", "n_shingles", "members", "first", "previous", F.xxhash64("band", "key").alias("half"), F.xxhash64("band", "key", "other_band", "other_key").alias("bucket")))
 
+    # all that follows compares documents that met another one: only their texts are moved again
+    texts = settle(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
+
     def sizes_allow(one: str, other: str):
         return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cabstream.llm import near_copies
 from cabstream.llm.components import connected_components
 from cabstream.llm.near_copies import drop_near_copies, find_near_copies
 from cabstream.llm.repeated_passages import remove_repeated_passages
@@ -69,6 +70,22 @@ def test_many_versions_of_one_text(spark, seed):
     assert by_id(find_near_copies(docs, 85)) == plain.near_copy_groups(found, 85)
 
 
+def test_only_texts_that_met_another_are_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    found = {i: " ".join(f"w{rng.randrange(10_000)}" for _ in range(120)) for i in range(40)}
+    found |= {100: found[3] + " end", 101: None, 102: ""}
+    compared, confirmed = [], near_copies._confirmed
+
+    def watched(pairs, texts, percent):
+        compared.append(sorted(r.doc_id for r in texts.select("doc_id").collect()))
+        return confirmed(pairs, texts, percent)
+
+    monkeypatch.setattr(near_copies, "_confirmed", watched)
+    rows = [*found.items(), (3, found[3]), (7, found[7]), (None, found[3])]
+    assert by_id(find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))) == plain.near_copy_groups(found, 85)
+    assert compared == [[3, 3, 100], [3, 3, 100]]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], plain.SCHEMA)
     assert remove_repeated_strings(none).count() == remove_repeated_passages(none).count() == find_near_copies(none).count() == 0
