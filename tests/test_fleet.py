@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +34,37 @@ def test_overlapping_rides_keep_a_taxi_busy_once(spark):
     assert fleet.fleet_utilisation(spark.createDataFrame([], RIDE_EVENTS)).collect() == []
 
 
+def plain_utilisation(rides: list[tuple]) -> dict:
+    """Taxis, busy minutes and peak of each hour of made-up rides in whole minutes, counted minute by minute."""
+    under_way = Counter((minute, r[9]) for r in set(rides) if not r[1] for minute in range(int((r[2] - NOON).total_seconds()) // 60, int((r[3] - NOON).total_seconds()) // 60))
+    out = {}
+    for hour in {minute // 60 for minute, _ in under_way}:
+        here = {k: n for k, n in under_way.items() if k[0] // 60 == hour}
+        peak = max(sum(n for (m, _), n in here.items() if m == minute) for minute, _ in here)
+        out[at(60 * hour)] = len({taxi for _, taxi in here}), float(len(here)), peak
+    return out
+
+
+def test_utilisation_of_rides_over_several_hours(spark):
+    rng = random.Random(3)
+    rows = []
+    for n in range(300):
+        start = rng.randrange(-300, 300)
+        # some end with the hour, before they start, at once, or hours later
+        end = rng.choice([start + 10, start + 25, start + 200, start // 60 * 60 + 60, start - 5, start])
+        rows.append(ride(n, rng.choice([1, 1, 1, 2, 3, None]), n % 10 == 0, start, end))
+    schema = "ride_id long, is_start boolean, start_time timestamp, end_time timestamp, taxi_id long"
+    rides = spark.createDataFrame([(*r[:4], r[9]) for r in rows + rows[:40]], schema)
+    got = fleet.fleet_utilisation(rides)
+    assert {r.hour_start: (r.taxis, r.busy_minutes, r.peak_rides) for r in got.collect()} == plain_utilisation(rows)
+
+
+def test_utilisation_deals_rides_by_taxi_once(spark):
+    plan = fleet.fleet_utilisation(spark.createDataFrame([ride(1, 5, False, 0, 20)], RIDE_EVENTS))._jdf.queryExecution().executedPlan().toString()
+    by_taxi = {tuple(re.sub(r"#\d+L?", "", c) for c in keys.split(", ")[:-1]) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan) if "taxi_id" in keys}
+    assert by_taxi == {("hour", "taxi_id")}
+
+
 def test_nearest_free_taxi(spark):
     far, outside = (-74.04, 40.99), (-73.0, 40.7)
     rows = [ride(1, 5, False, -20, -10), ride(2, 6, False, -20, -5, end_point=(-73.901, 40.7)), ride(3, 7, False, -50, -31), ride(4, 8, False, -9, -1, end_point=outside),
